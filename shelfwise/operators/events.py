@@ -54,14 +54,15 @@ def _book_ok(v: Column) -> Column:
     return ok
 
 
-def parse_messages(raw: DataFrame) -> DataFrame:
+def parse_messages(raw: DataFrame, dedup: bool = True) -> DataFrame:
     """Deduplicate the log and attach the parsed message and a reject reason.
 
     Rows repeated whole count once (rows with one ``seq`` are copies); a
     message redelivered under a new ``seq`` is a separate event. ``reason`` is
     the first that applies of ``not_json``, ``unknown_type`` and ``bad_field``.
     """
-    raw = raw.dropDuplicates(["seq"])
+    if dedup:
+        raw = raw.dropDuplicates(["seq"])
     trimmed = F.regexp_replace("value", r"\A[ \t\n\r]+|[ \t\n\r]+\z", "")
     wrapped = F.try_parse_json(F.concat(F.lit("["), trimmed, F.lit("]")))
     first = F.variant_get(wrapped, "$[0]", "variant")
@@ -111,9 +112,12 @@ def _typed_event(p: DataFrame) -> DataFrame:
     )
 
 
-def decode_events(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed events and rejected messages ``(seq, ts, value, reason)``."""
-    p = parse_messages(raw)
+def decode_events(raw: DataFrame, dedup: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Typed events and rejected messages ``(seq, ts, value, reason)``.
+
+    ``dedup=False`` skips dropping repeated rows, for input already deduplicated.
+    """
+    p = parse_messages(raw, dedup)
     events = _typed_event(p.where(F.col("reason").isNull()))
     rejects = p.where(F.col("reason").isNotNull()).select("seq", "ts", "value", "reason")
     return events, rejects
