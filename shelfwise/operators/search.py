@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from shelfwise import schemas as S
 from shelfwise.functions import text as X
 from shelfwise.operators.common import top_per
+from shelfwise.sources.workspace import materialize
 
 KEY_LEN = 3
 THRESHOLD_TENTHS = 3
@@ -92,8 +93,10 @@ def _after_space_test(q_lq: Column, pat: Column, wild: Column, text: Column) ->
 
 def match_title_prefix(rows: DataFrame, queries: DataFrame, key: str = "isbn") -> DataFrame:
     """(q, key, is_prefix) for titles starting with q or holding it right after a space."""
-    q = prepare_queries(queries)
-    r = prepare_rows(rows, key)
+    return _prefix_pairs(prepare_queries(queries), prepare_rows(rows, key), key)
+
+
+def _prefix_pairs(q: DataFrame, r: DataFrame, key: str) -> DataFrame:
     cand = _candidates(q, r, _title_keys(r, key), key)
     c = cand.join(q, "q").join(r.select(key, "lt"), key)
     is_prefix = _prefix_test(F.col("lq"), F.col("pat"), F.col("wild"), F.col("lt"))
@@ -104,8 +107,10 @@ def match_title_prefix(rows: DataFrame, queries: DataFrame, key: str = "isbn") -
 
 def match_authors(rows: DataFrame, queries: DataFrame, key: str = "isbn") -> DataFrame:
     """(q, key) for rows where some author contains q, ignoring case."""
-    q = prepare_queries(queries)
-    r = prepare_rows(rows, key)
+    return _author_pairs(prepare_queries(queries), prepare_rows(rows, key), key)
+
+
+def _author_pairs(q: DataFrame, r: DataFrame, key: str) -> DataFrame:
     cand = _candidates(q, r, _author_keys(r, key), key)
     c = cand.join(q, "q").join(r.select(key, "la"), key)
     hit = F.exists(F.col("la"), lambda a: F.when(
@@ -115,24 +120,45 @@ def match_authors(rows: DataFrame, queries: DataFrame, key: str = "isbn") -> Dat
 
 
 def _prefix_tokens(sets: DataFrame, id_col: str, tri_col: str, freq: DataFrame) -> DataFrame:
+    """Prefix trigrams of each set, rarest first, with their 0-based position and the set size."""
     n = F.size(tri_col)
     plen = n - F.expr(f"({THRESHOLD_TENTHS} * size({tri_col}) + 9) div 10") + 1
-    ex = sets.select(id_col, plen.alias("_plen"), F.explode(tri_col).alias("tri")).join(freq, "tri")
+    ex = sets.select(id_col, n.alias("_n"), plen.alias("_plen"), F.explode(tri_col).alias("tri")).join(freq, "tri")
     w = Window.partitionBy(id_col).orderBy("df", "tri")
-    return (ex.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= F.col("_plen"))
-            .select(id_col, "tri"))
+    return (ex.withColumn("_pos", F.row_number().over(w) - 1).where(F.col("_pos") < F.col("_plen"))
+            .select(id_col, "tri", "_pos", "_n"))
+
+
+def _needed_overlap(a: Column, b: Column) -> Column:
+    """Smallest shared count that can reach the threshold for sets of sizes a and b."""
+    return F.floor((F.greatest(a, b) * THRESHOLD_TENTHS + 9) / 10).cast("long")
 
 
 def match_title_fuzzy(rows: DataFrame, queries: DataFrame, key: str = "isbn") -> DataFrame:
-    """(q, key, similarity) for trigram similarity of at least 0.3."""
-    q = prepare_queries(queries).select("q", "qtri")
-    r = prepare_rows(rows, key).select(key, "ttri")
+    """(q, key, similarity) for trigram similarity of at least 0.3.
+
+    Candidates share a trigram inside both sets' prefixes. The prefix bound
+    is first the loose one for any partner size; after the join it is
+    tightened with the pair's sizes: sets sharing at least ``o`` trigrams,
+    with ``o`` the overlap the larger set needs, share one among the first
+    ``|x| - o + 1`` of each.
+    """
+    return _fuzzy_pairs(prepare_queries(queries), prepare_rows(rows, key), key)
+
+
+def _fuzzy_pairs(q: DataFrame, r: DataFrame, key: str) -> DataFrame:
+    q = q.select("q", "qtri")
+    r = r.select(key, "ttri")
     tokens = (r.select(F.explode("ttri").alias("tri"))
               .unionAll(q.select(F.explode("qtri").alias("tri"))))
     freq = tokens.groupBy("tri").agg(F.count("*").alias("df"))
-    qp = _prefix_tokens(q, "q", "qtri", freq)
-    rp = _prefix_tokens(r, key, "ttri", freq)
-    cand = qp.join(rp, "tri").select("q", key).distinct()
+    qp = _prefix_tokens(q, "q", "qtri", freq).withColumnsRenamed({"_pos": "qpos", "_n": "qn"})
+    rp = _prefix_tokens(r, key, "ttri", freq).withColumnsRenamed({"_pos": "rpos", "_n": "rn"})
+    need = _needed_overlap(F.col("qn"), F.col("rn"))
+    cand = (qp.join(rp, "tri")
+            .where((F.col("qpos") < F.col("qn") - need + 1) & (F.col("rpos") < F.col("rn") - need + 1)
+                   & (F.least("qn", "rn") * 10 >= F.greatest("qn", "rn") * THRESHOLD_TENTHS))
+            .select("q", key).distinct())
     c = cand.join(q, "q").join(r, key)
     shared = X.shared_count(F.col("qtri"), F.col("ttri"))
     union = F.size("qtri") + F.size("ttri") - shared
@@ -141,17 +167,27 @@ def match_title_fuzzy(rows: DataFrame, queries: DataFrame, key: str = "isbn") ->
             .select("q", key, (F.col("_sh") / F.col("_un")).cast("double").alias("similarity")))
 
 
+def prepared(rows: DataFrame, queries: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Folded, keyed and trigram-split queries and rows, checkpointed once so the
+    three matchers and the ranking share them instead of recomputing them."""
+    spark = rows.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return (materialize(prepare_queries(queries).repartition(parts, "q"), "search-queries"),
+            materialize(prepare_rows(rows, key).repartition(parts, key), "search-rows"))
+
+
 def matches(rows: DataFrame, queries: DataFrame, key: str = "isbn") -> DataFrame:
     """Every (q, key) matched by prefix, author or fuzzy title, once each, with
     ``is_prefix`` (whole-title prefix) and title similarity."""
-    pre = match_title_prefix(rows, queries, key).select("q", key, "is_prefix")
-    auth = match_authors(rows, queries, key).select("q", key, F.lit(False).alias("is_prefix"))
-    fuzz = match_title_fuzzy(rows, queries, key).select("q", key, F.lit(False).alias("is_prefix"))
+    q, r = prepared(rows, queries, key)
+    pre = materialize(_prefix_pairs(q, r, key).select("q", key, "is_prefix"), "prefix-matches")
+    auth = materialize(_author_pairs(q, r, key).select("q", key, F.lit(False).alias("is_prefix")),
+                       "author-matches")
+    fuzz = materialize(_fuzzy_pairs(q, r, key).select("q", key, F.lit(False).alias("is_prefix")),
+                       "fuzzy-matches")
     pairs = pre.unionByName(auth).unionByName(fuzz).groupBy("q", key).agg(
         F.max("is_prefix").alias("is_prefix"))
-    qt = prepare_queries(queries).select("q", "qtri")
-    rt = prepare_rows(rows, key).select(key, "ttri")
-    return (pairs.join(qt, "q").join(rt, key)
+    return (pairs.join(q.select("q", "qtri"), "q").join(r.select(key, "ttri"), key)
             .select("q", key, "is_prefix", X.similarity(F.col("qtri"), F.col("ttri")).alias("similarity")))
 
 
@@ -200,9 +236,10 @@ def approx_search_count(rows: DataFrame, requests: DataFrame, key: str = "isbn")
     every (text, row) pair for an exact distinct count.
     """
     queries = search_texts(requests)
-    pre = match_title_prefix(rows, queries, key).select("q", key)
-    auth = match_authors(rows, queries, key).select("q", key)
-    fuzz = match_title_fuzzy(rows, queries, key).select("q", key)
+    q, r = prepared(rows, queries, key)
+    pre = materialize(_prefix_pairs(q, r, key).select("q", key), "prefix-matches")
+    auth = materialize(_author_pairs(q, r, key).select("q", key), "author-matches")
+    fuzz = materialize(_fuzzy_pairs(q, r, key).select("q", key), "fuzzy-matches")
     est = (pre.unionByName(auth).unionByName(fuzz)
            .groupBy("q").agg(F.approx_count_distinct(key, 0.01).alias("approx_total")))
     return queries.join(est, "q", "left").select(

@@ -47,3 +47,15 @@ def output_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job``."""
     return f"{output_root(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df, name: str = "stage"):
+    """Write ``df`` once as Parquet under the output folder and read it back.
+
+    This cuts the lineage of long plans and lets several later steps share one
+    computed result (a reliable checkpoint that computes the plan only once).
+    """
+    spark = df.sparkSession
+    path = f"{output_root(spark)}/stages/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
