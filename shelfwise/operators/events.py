@@ -91,33 +91,40 @@ def parse_messages(raw: DataFrame, dedup: bool = True) -> DataFrame:
     return p.withColumn("reason", reason)
 
 
+MESSAGE_SCHEMA = ("type string, crawlId bigint, booksFound int, error string, url string, "
+                  "book struct<isbn:string,title:string,authors:array<string>,url:string,"
+                  "sourceName:string,barcodes:array<struct<value:string,type:string>>>")
+
+
 def _typed_event(p: DataFrame) -> DataFrame:
-    v = F.col("_v")
+    """Typed columns of accepted messages. Their JSON types were checked
+    exactly, so ``from_json`` reads each field without coercion."""
+    j = F.from_json(F.col("value"), MESSAGE_SCHEMA)
     t = F.col("type")
-    book = F.struct(
-        F.variant_get(v, "$.book.isbn", "string").alias("isbn"),
-        F.variant_get(v, "$.book.title", "string").alias("title"),
-        F.variant_get(v, "$.book.authors", "array<string>").alias("authors"),
-        F.variant_get(v, "$.book.url", "string").alias("url"),
-        F.variant_get(v, "$.book.sourceName", "string").alias("source_name"),
-        F.variant_get(v, "$.book.barcodes", "array<struct<value:string,type:string>>").alias("barcodes"),
-    )
-    return p.select(
+    return p.select("seq", "ts", "type", j.alias("_j")).select(
         "seq", "ts", "type",
-        F.variant_get(v, "$.crawlId", "bigint").alias("crawl_id"),
-        F.when(t.isin(*COUNT_TYPES), F.variant_get(v, "$.booksFound", "int")).alias("books_found"),
-        F.when(t.isin("error", "crawl_error"), F.variant_get(v, "$.error", "string")).alias("error"),
-        F.when(t == "crawl_error", F.try_variant_get(v, "$.url", "string")).alias("url"),
-        F.when(t == "book", book).alias("book"),
+        F.col("_j.crawlId").alias("crawl_id"),
+        F.when(t.isin(*COUNT_TYPES), F.col("_j.booksFound")).alias("books_found"),
+        F.when(t.isin("error", "crawl_error"), F.col("_j.error")).alias("error"),
+        F.when(t == "crawl_error", F.col("_j.url")).alias("url"),
+        F.when(t == "book", F.struct(
+            F.col("_j.book.isbn").alias("isbn"), F.col("_j.book.title").alias("title"),
+            F.col("_j.book.authors").alias("authors"), F.col("_j.book.url").alias("url"),
+            F.col("_j.book.sourceName").alias("source_name"),
+            F.col("_j.book.barcodes").alias("barcodes"))).alias("book"),
     )
 
 
-def decode_events(raw: DataFrame, dedup: bool = True) -> tuple[DataFrame, DataFrame]:
+def decode_events(raw: DataFrame, dedup: bool = True, stage=None) -> tuple[DataFrame, DataFrame]:
     """Typed events and rejected messages ``(seq, ts, value, reason)``.
 
-    ``dedup=False`` skips dropping repeated rows, for input already deduplicated.
+    ``dedup=False`` skips dropping repeated rows, for input already
+    deduplicated. ``stage``, when given, materializes the parsed messages so
+    events and rejects share one parse.
     """
-    p = parse_messages(raw, dedup)
+    p = parse_messages(raw, dedup).drop("_v")
+    if stage is not None:
+        p = stage(p)
     events = _typed_event(p.where(F.col("reason").isNull()))
     rejects = p.where(F.col("reason").isNotNull()).select("seq", "ts", "value", "reason")
     return events, rejects

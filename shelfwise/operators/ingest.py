@@ -169,14 +169,19 @@ class IngestResult:
     winners: DataFrame
 
 
+def _same(df: DataFrame) -> DataFrame:
+    return df
+
+
 def ingest_listings(books: DataFrame, barcodes: DataFrame, quarantine: DataFrame,
                     quarantine_barcodes: DataFrame, sources: DataFrame,
-                    listings: DataFrame) -> IngestResult:
+                    listings: DataFrame, stage=_same) -> IngestResult:
     """Apply validated, batched listings to the catalog.
 
     ``listings`` carries ``seq, ts, batch_id`` (optional), the listing fields
     and ``is_valid``. Listings of unknown sources are returned in
-    ``unknown_source`` and take no part.
+    ``unknown_source`` and take no part. ``stage`` may materialize the
+    intermediates (winners, kept invalid listings) that several outputs share.
     """
     listings = with_single_batch(listings)
     unknown = unknown_sources(listings, sources).select("seq", "crawl_id", "source_name", "isbn")
@@ -185,14 +190,14 @@ def ingest_listings(books: DataFrame, barcodes: DataFrame, quarantine: DataFrame
     invalid = known.where(~F.col("is_valid"))
 
     phase0 = dedup_by_priority(valid, sources).withColumn("phase", F.lit(0))
-    kept_invalid = dedup_first_seen(invalid)
+    kept_invalid = stage(dedup_first_seen(invalid))
     promoted = (promote_resolved(kept_invalid, quarantine)
                 .drop("isbn").withColumnRenamed("resolved_isbn", "isbn"))
     phase1 = dedup_by_priority(promoted, sources).withColumn("phase", F.lit(1))
     cols = ["seq", "batch_id", "phase", "priority", *LISTING_FIELDS]
-    winners = phase0.select(*cols).unionByName(phase1.select(*cols))
+    winners = stage(phase0.select(*cols).unionByName(phase1.select(*cols)))
 
-    new_quarantine = upsert_quarantine(quarantine, kept_invalid)
+    new_quarantine = stage(upsert_quarantine(quarantine, kept_invalid))
     return IngestResult(
         books=upsert_books(books, winners, sources),
         barcodes=replace_barcodes(barcodes, winners),

@@ -11,7 +11,7 @@ from shelfwise.operators import ingest as I
 from shelfwise.operators.common import known_sources
 from shelfwise.plans.inputs import batched_listings, decode_to, decoded, listings_of, sources
 from shelfwise.sources.tables import load_catalog, read_table, table_path, write_table
-from shelfwise.sources.workspace import run_folder
+from shelfwise.sources.workspace import materialize, run_folder
 
 
 def decode_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,8 +79,9 @@ def upsert_books(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _ingest(spark: SparkSession, tables_dir: str, out: str) -> I.IngestResult:
     events, _ = decode_to(spark, tables_dir, out)
     cat = load_catalog(spark, tables_dir, with_covers=False)
+    listings = materialize(batched_listings(events), "batched-listings")
     return I.ingest_listings(cat.books, cat.barcodes, cat.quarantine, cat.quarantine_barcodes,
-                             cat.sources, batched_listings(events))
+                             cat.sources, listings, stage=materialize)
 
 
 def ingest_listings(spark: SparkSession, tables_dir: str) -> DataFrame:

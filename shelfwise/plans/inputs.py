@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfwise import schemas as S
 from shelfwise.operators import events as E
 from shelfwise.sources.tables import read_table, table_path, write_table
+from shelfwise.sources.workspace import materialize
 
 EVENT_SCHEMA = ("seq bigint, ts timestamp, type string, crawl_id bigint, books_found int, "
                 "error string, url string, book struct<isbn:string,title:string,"
@@ -22,12 +23,14 @@ def raw_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decoded(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    return E.decode_events(raw_events(spark, tables_dir))
+    """Decoded events (written once and read back, as several steps reuse them) and rejects."""
+    events, rejects = E.decode_events(raw_events(spark, tables_dir))
+    return materialize(events, "events"), rejects
 
 
 def decode_to(spark: SparkSession, tables_dir: str, out: str) -> tuple[DataFrame, DataFrame]:
     """Decode the log once, write events and rejects to ``out`` and read them back."""
-    events, rejects = decoded(spark, tables_dir)
+    events, rejects = E.decode_events(raw_events(spark, tables_dir), stage=lambda p: materialize(p, "parsed"))
     write_table(events, out, "events")
     write_table(rejects, out, "event_rejects")
     return (spark.read.schema(EVENT_SCHEMA).parquet(table_path(out, "events")),
