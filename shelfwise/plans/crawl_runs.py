@@ -158,3 +158,7 @@ def source_crawl_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     events, _ = decoded(spark, tables_dir)
     counts = J.error_counts(_error_log(spark, tables_dir, events)[0])
     return J.source_crawl_summary(_folded(spark, tables_dir, events), counts)
+
+
+# DuckDB statement stating what list_sources returns, over a view named sources.
+LIST_SOURCES_SQL = "SELECT name, enabled FROM sources"

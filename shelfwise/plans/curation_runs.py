@@ -172,3 +172,60 @@ def delete_covers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def orphan_covers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.orphan_covers(_t(spark, tables_dir, "covers"), _t(spark, tables_dir, "books"),
                            _t(spark, tables_dir, "quarantine"))
+
+
+# DuckDB statements stating what some of these jobs return, over views named
+# after the tables; the test suite compares the jobs with them.
+PENDING_QUARANTINE_SQL = """
+SELECT id, invalid_isbn, title, authors, url, source_name, created_at
+FROM quarantine WHERE resolved_isbn IS NULL AND NOT deleted
+"""
+
+QUARANTINE_BACKLOG_SQL = """
+SELECT source_name,
+       count(*) FILTER (WHERE resolved_isbn IS NULL AND NOT deleted) AS pending,
+       count(*) FILTER (WHERE resolved_isbn IS NOT NULL) AS resolved,
+       count(*) FILTER (WHERE deleted) AS deleted,
+       min(created_at) FILTER (WHERE resolved_isbn IS NULL AND NOT deleted) AS oldest_pending
+FROM quarantine GROUP BY source_name
+"""
+
+COVER_MANIFEST_SQL = """
+SELECT isbn, substr(md5(isbn), 1, 2) || '/' || substr(md5(isbn), 3, 2) || '/' || isbn || '.jpg' AS path
+FROM (SELECT isbn FROM books UNION SELECT invalid_isbn FROM quarantine UNION SELECT isbn FROM covers)
+"""
+
+ORPHAN_COVERS_SQL = """
+SELECT c.isbn, c.content_type, octet_length(c.content) AS size
+FROM covers c
+WHERE NOT EXISTS (SELECT 1 FROM books b WHERE b.isbn = c.isbn)
+  AND NOT EXISTS (SELECT 1 FROM quarantine q WHERE q.invalid_isbn = c.isbn)
+"""
+
+LOOKUP_COVERS_SQL = """
+SELECT b.isbn, c.isbn IS NOT NULL AS found,
+       CASE WHEN c.isbn IS NOT NULL THEN coalesce(c.content_type, 'application/octet-stream') END AS content_type,
+       c.content
+FROM books b LEFT JOIN covers c ON c.isbn = b.isbn
+"""
+
+DELETE_COVERS_SQL = """
+SELECT * FROM covers c
+WHERE NOT EXISTS (SELECT 1 FROM book_edits e WHERE e.action = 'delete' AND e.isbn = c.isbn)
+"""
+
+CASCADE_DELETES_SQL = """
+WITH gone_books AS (SELECT isbn FROM books WHERE source_name = 'stackline'),
+     gone_quarantine AS (SELECT id FROM quarantine WHERE source_name = 'stackline'),
+     gone_jobs AS (SELECT id FROM crawl_jobs WHERE source_name = 'stackline' OR status = 'CANCELLED')
+SELECT 'sources' AS table_name, count(*) AS n_rows FROM sources WHERE name <> 'stackline'
+UNION ALL SELECT 'books', count(*) FROM books WHERE source_name <> 'stackline'
+UNION ALL SELECT 'barcodes', count(*) FROM barcodes
+  WHERE source_name <> 'stackline' AND isbn NOT IN (SELECT isbn FROM gone_books)
+UNION ALL SELECT 'quarantine', count(*) FROM quarantine WHERE source_name <> 'stackline'
+UNION ALL SELECT 'quarantine_barcodes', count(*) FROM quarantine_barcodes
+  WHERE source_name <> 'stackline' AND quarantine_id NOT IN (SELECT id FROM gone_quarantine)
+UNION ALL SELECT 'crawl_jobs', count(*) FROM crawl_jobs WHERE id NOT IN (SELECT id FROM gone_jobs)
+UNION ALL SELECT 'crawl_job_errors', count(*) FROM crawl_job_errors
+  WHERE crawl_job_id NOT IN (SELECT id FROM gone_jobs)
+"""

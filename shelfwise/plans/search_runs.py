@@ -87,3 +87,31 @@ def search_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     from shelfwise.operators.curation import pending_quarantine
     pending = pending_quarantine(read_table(spark, tables_dir, "quarantine"))
     return Q.search(pending, search_args(spark, tables_dir, "search"), key="id")
+
+
+# DuckDB statements stating what some of these jobs return, over views named
+# after the tables; the test suite compares the jobs with them.
+LOOKUP_CODES_SQL = """
+SELECT r.seq, r.arg AS code,
+       CASE WHEN b.isbn IS NOT NULL THEN 'isbn' WHEN o.isbn IS NOT NULL THEN 'barcode' ELSE 'none' END
+         AS matched_by,
+       coalesce(b.isbn, o.isbn) AS isbn, t.title
+FROM api_requests r
+LEFT JOIN books b ON b.isbn = r.arg
+LEFT JOIN (SELECT value, min(isbn) AS isbn FROM barcodes
+           WHERE isbn IN (SELECT isbn FROM books) GROUP BY value) o ON o.value = r.arg
+LEFT JOIN books t ON t.isbn = coalesce(b.isbn, o.isbn)
+WHERE r.route = 'code'
+"""
+
+BARCODE_CONFLICTS_SQL = """
+SELECT value, count(DISTINCT isbn) AS n_books, list_sort(list_distinct(list(isbn))) AS isbns
+FROM barcodes GROUP BY value HAVING count(DISTINCT isbn) >= 2
+"""
+
+BOOKS_PAGE_BY_TITLE_SQL = """
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY title ASC NULLS LAST, isbn) AS position,
+         isbn, title, authors, url, source_name
+  FROM books) WHERE position BETWEEN 41 AND 60
+"""
