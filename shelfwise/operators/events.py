@@ -151,13 +151,15 @@ def validate_listings(listings: DataFrame) -> DataFrame:
     return listings.withColumn("is_valid", is_valid_isbn(F.col("isbn")))
 
 
-def assign_batches(events: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
+def assign_batches(events: DataFrame, size: int = BATCH_SIZE, stage=None) -> DataFrame:
     """Cut book events into the batches one shared buffer would form.
 
     The buffer closes at ``size`` books, or at any terminal event when it is
     not empty; the last partial batch counts too. Returns ``(seq, crawl_id,
     batch_id, position)`` per book event, batch ids 0, 1, 2, ... in seq order.
     Running counts use ``ordered_scan``, so no single task sees the whole log.
+    ``stage``, when given, materializes the scanned counts that three later
+    steps share.
     """
     ev = events.where(F.col("type").isin("book", *TERMINAL_TYPES)).select(
         "seq", "crawl_id", (F.col("type") == "book").alias("is_book"))
@@ -165,6 +167,8 @@ def assign_batches(events: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
         ev, "seq",
         sums={"books_upto": F.col("is_book").cast("long"),
               "terms_upto": (~F.col("is_book")).cast("long")})
+    if stage is not None:
+        scanned = stage(scanned)
     books = scanned.where("is_book").select("seq", "crawl_id", F.col("terms_upto").alias("segment"),
                                             "books_upto")
     closers = scanned.where(~F.col("is_book")).select(

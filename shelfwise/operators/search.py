@@ -42,9 +42,11 @@ def prepare_queries(queries: DataFrame) -> DataFrame:
     """Add the folded query, its LIKE pattern, literal-prefix key and trigrams."""
     lq = X.fold_case(F.col("q"))
     literal = F.regexp_replace(F.regexp_extract(lq, r"\A((?:\\.|[^%_\\])*)", 1), r"\\(.)", "$1")
+    inner = F.regexp_replace(F.regexp_extract(lq, r"((?:\\.|[^%_\\])+)", 1), r"\\(.)", "$1")
     return queries.select(
         "q", lq.alias("lq"), X.like_pattern(lq).alias("pat"), X.has_wildcards(F.col("q")).alias("wild"),
-        F.substring(literal, 1, KEY_LEN).alias("qkey"), X.trigrams(F.col("q")).alias("qtri"))
+        F.substring(literal, 1, KEY_LEN).alias("qkey"), F.substring(inner, 1, KEY_LEN).alias("ikey"),
+        X.trigrams(F.col("q")).alias("qtri"))
 
 
 def prepare_rows(rows: DataFrame, key: str) -> DataFrame:
@@ -65,21 +67,37 @@ def _title_keys(rows: DataFrame, key: str) -> DataFrame:
             .select(key, F.expr("substring(lt, p, k)").alias("qkey")).distinct())
 
 
-def _author_keys(rows: DataFrame, key: str) -> DataFrame:
-    a = rows.select(key, F.explode("la").alias("a"))
+def _substring_keys(rows: DataFrame, key: str, texts: Column) -> DataFrame:
+    """Every substring of 1..3 characters of each text in ``texts`` (an array), per row."""
+    a = rows.select(key, F.explode(texts).alias("a"))
     a = a.select(key, "a", F.explode(F.sequence(F.lit(1), F.greatest(F.length("a"), F.lit(1)))).alias("p"))
     a = a.select(key, "a", "p", F.explode(F.sequence(F.lit(1), F.lit(KEY_LEN))).alias("k"))
     return (a.where(F.col("p") + F.col("k") - 1 <= F.length("a"))
             .select(key, F.expr("substring(a, p, k)").alias("qkey")).distinct())
 
 
-def _candidates(q: DataFrame, rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """(query, row) pairs sharing a key, plus every row for queries without one."""
-    keyed = q.where(F.length("qkey") > 0).join(keys, "qkey").select("q", key).distinct()
-    open_q = q.where(F.length("qkey") == 0).select("q", F.lit(0).alias("_all"))
+def _author_keys(rows: DataFrame, key: str) -> DataFrame:
+    return _substring_keys(rows, key, F.col("la"))
+
+
+def _candidates(q: DataFrame, rows: DataFrame, keys: DataFrame, key: str,
+                anywhere: DataFrame | None = None) -> DataFrame:
+    """(query, row) pairs that can match.
+
+    A query with a literal prefix joins on ``keys``. One that begins with a
+    wildcard but holds a literal run joins that run's first characters with
+    ``anywhere`` (substrings at any position; ``keys`` when omitted). Only a
+    pattern with no literal character at all (``%``, ``_%`` ...) is paired
+    with every row, as it matches nearly every row.
+    """
+    anywhere = keys if anywhere is None else anywhere
+    keyed = q.where(F.length("qkey") > 0).join(keys, "qkey").select("q", key)
+    inner = (q.where((F.length("qkey") == 0) & (F.length("ikey") > 0))
+             .select("q", F.col("ikey").alias("qkey")).join(anywhere, "qkey").select("q", key))
+    open_q = q.where(F.length("ikey") == 0).select("q", F.lit(0).alias("_all"))
     everything = rows.select(key, F.lit(0).alias("_all"))
     unkeyed = open_q.join(everything, "_all").select("q", key)
-    return keyed.unionByName(unkeyed)
+    return keyed.unionByName(inner).distinct().unionByName(unkeyed)
 
 
 def _prefix_test(q_lq: Column, pat: Column, wild: Column, text: Column) -> Column:
@@ -97,7 +115,7 @@ def match_title_prefix(rows: DataFrame, queries: DataFrame, key: str = "isbn") -
 
 
 def _prefix_pairs(q: DataFrame, r: DataFrame, key: str) -> DataFrame:
-    cand = _candidates(q, r, _title_keys(r, key), key)
+    cand = _candidates(q, r, _title_keys(r, key), key, _substring_keys(r, key, F.array("lt")))
     c = cand.join(q, "q").join(r.select(key, "lt"), key)
     is_prefix = _prefix_test(F.col("lq"), F.col("pat"), F.col("wild"), F.col("lt"))
     after = _after_space_test(F.col("lq"), F.col("pat"), F.col("wild"), F.col("lt"))

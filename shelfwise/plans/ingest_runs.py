@@ -41,7 +41,7 @@ def validate_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def assign_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     events, _ = decoded(spark, tables_dir)
-    return E.assign_batches(events)
+    return E.assign_batches(events, stage=lambda df: materialize(df, "seq-counts"))
 
 
 def _batched(spark: SparkSession, tables_dir: str) -> DataFrame:

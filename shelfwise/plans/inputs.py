@@ -45,7 +45,7 @@ class Listings:
 
 def batched_listings(events: DataFrame) -> DataFrame:
     listings, _, _ = E.route_events(events)
-    batches = E.assign_batches(events).select("seq", "batch_id")
+    batches = E.assign_batches(events, stage=lambda df: materialize(df, "seq-counts")).select("seq", "batch_id")
     return E.validate_listings(listings).join(batches, "seq")
 
 

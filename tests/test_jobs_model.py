@@ -157,3 +157,18 @@ def test_stale_and_expire(spark, small_dir, world):
         assert expired[i]["status"] == "FAILED"
         assert expired[i]["finished_at"] == as_of
         assert expired[i]["error_message"] == "Job timed out — no heartbeat received"
+
+
+def test_job_report_positions(spark, small_dir, world):
+    _, jobs = world
+    counts = {}
+    for e in _rows(small_dir, "crawl_job_errors"):
+        counts[e["crawl_job_id"]] = counts.get(e["crawl_job_id"], 0) + 1
+    events = world[0]
+    for e in events.values():
+        if e["type"] == "crawl_error" and e["crawl_id"] in jobs:
+            counts[e["crawl_id"]] = counts.get(e["crawl_id"], 0) + 1
+    order = sorted(jobs.values(), key=lambda j: (j["started_at"], j["id"]), reverse=True)
+    want = {j["id"]: (i, counts.get(j["id"], 0)) for i, j in enumerate(order, start=1)}
+    got = {r["id"]: (r["position"], r["error_count"]) for r in crawl_runs.job_report(spark, small_dir).collect()}
+    assert got == want

@@ -60,3 +60,24 @@ def test_search_books_and_counts(spark, small_dir, brute):
     assert {k: v for k, v in want_rank.items() if v} == got_rank
     got_total = {r["query_id"]: r["total"] for r in search_runs.search_count(spark, small_dir).collect()}
     assert got_total == want_total
+
+
+def test_wildcard_queries_on_small_rows(spark):
+    # Made-up titles and queries covering leading wildcards, escapes and literal-free patterns.
+    books = [{"isbn": f"97800000000{i:02d}", "title": t, "authors": a}
+             for i, (t, a) in enumerate([("widget", ["Ann Lee"]), ("red widget", []), ("red-widget", ["b%c"]),
+                                         ("A_B test", ["x\\y"]), ("Ώρα ΟΔΟΣ", ["Σοφία"]), ("", ["Zed"])])]
+    texts = ["wid", "%get", "_idget", "%", "__", "a\\b", "a\\_b", "x\\", "οδοσ", "b\\%c", "%e%", "zed"]
+    from shelfwise.operators import search as Q
+    from shelfwise import schemas as S
+    rows = spark.createDataFrame([(b["isbn"], b["title"], b["authors"]) for b in books],
+                                 "isbn string, title string, authors array<string>")
+    queries = spark.createDataFrame([(t,) for t in texts], "q string")
+    prefix, authors, fuzzy, _ = M.matches(books, texts)
+    got_p = {(r["q"], r["isbn"]): r["is_prefix"] for r in Q.match_title_prefix(rows, queries).collect()}
+    got_a = {(r["q"], r["isbn"]) for r in Q.match_authors(rows, queries).collect()}
+    got_f = {(r["q"], r["isbn"]) for r in Q.match_title_fuzzy(rows, queries).collect()}
+    assert got_p == prefix
+    assert got_a == authors
+    assert got_f == set(fuzzy)
+    assert S.BOOK_COLUMNS[0] == "isbn"
