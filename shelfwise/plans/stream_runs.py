@@ -14,7 +14,7 @@ from shelfwise.operators.common import first_per
 from shelfwise.plans.inputs import decode_to
 from shelfwise.sources import files
 from shelfwise.sources.tables import read_table, table_path, write_table
-from shelfwise.sources.workspace import run_folder
+from shelfwise.sources.workspace import materialize, run_folder
 from shelfwise.streaming import ingest_stream, job_streams
 
 CATALOG_PARTS = ingest_stream.CATALOG_PARTS
@@ -89,7 +89,7 @@ def apply_batches_incrementally(spark: SparkSession, tables_dir: str, state_dir:
         out = f"{state_dir}/versions/batch={k:09d}"
         cat = {name: read_table(spark, prev, name) for name in CATALOG_PARTS}
         res = I.ingest_listings(cat["books"], cat["barcodes"], cat["quarantine"], cat["quarantine_barcodes"],
-                                sources, listings.where(F.col("batch_id") == k))
+                                sources, listings.where(F.col("batch_id") == k), stage=materialize)
         for name in CATALOG_PARTS:
             write_table(getattr(res, name), out, name)
         files.write_text(spark, f"{out}/_COMMITTED", json.dumps({"batch": k}))

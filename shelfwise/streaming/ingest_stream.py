@@ -26,6 +26,7 @@ from shelfwise.operators import ingest as I
 from shelfwise.operators import jobs as J
 from shelfwise.sources import files
 from shelfwise.sources.tables import read_table, table_path, write_table
+from shelfwise.sources.workspace import materialize
 
 CATALOG_PARTS = ("books", "barcodes", "quarantine", "quarantine_barcodes")
 MARKER = "_COMMITTED.json"
@@ -76,7 +77,7 @@ class CatalogStream:
         spark = self.spark
         version, meta = self.committed(before=epoch)
         raw = batch.select("seq", "ts", "value").unionByName(self._pending(version))
-        events, rejects = E.decode_events(raw)
+        events, rejects = E.decode_events(raw, stage=lambda p: materialize(p, "stream-parsed"))
         out = self._version_dir(f"epoch={epoch:012d}")
         write_table(events, out, "events")
         events = spark.read.parquet(table_path(out, "events"))
@@ -88,7 +89,7 @@ class CatalogStream:
         new_errors, _ = J.log_crawl_errors(empty_log, crawl_errors, jobs)
         write_table(new_errors, f"{self.state_dir}/errors", f"epoch={epoch:012d}")
 
-        batches = E.assign_batches(events)
+        batches = materialize(E.assign_batches(events, stage=materialize), "stream-batches")
         stats = self._open_batch(events, batches)
         listings = E.validate_listings(E.route_events(events)[0]).join(batches.select("seq", "batch_id"), "seq")
         closed = listings.where(F.col("batch_id") < stats["first_open"])
@@ -115,7 +116,7 @@ class CatalogStream:
         cat = self._catalog(version)
         sources = read_table(self.spark, self.tables_dir, "sources")
         res = I.ingest_listings(cat["books"], cat["barcodes"], cat["quarantine"], cat["quarantine_barcodes"],
-                                sources, listings)
+                                sources, materialize(listings, "stream-listings"), stage=materialize)
         for name in CATALOG_PARTS:
             write_table(getattr(res, name), out, name)
 
