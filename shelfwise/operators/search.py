@@ -111,12 +111,12 @@ def _after_space_test(q_lq: Column, pat: Column, wild: Column, text: Column) ->
 
 def match_title_prefix(rows: DataFrame, queries: DataFrame, key: str = "isbn") -> DataFrame:
     """(q, key, is_prefix) for titles starting with q or holding it right after a space."""
-    return _prefix_pairs(prepare_queries(queries), prepare_rows(rows, key), key)
+    return _prefix_pairs(*prepared(rows, queries, key), key)
 
 
 def _prefix_pairs(q: DataFrame, r: DataFrame, key: str) -> DataFrame:
     cand = _candidates(q, r, _title_keys(r, key), key, _substring_keys(r, key, F.array("lt")))
-    c = cand.join(q, "q").join(r.select(key, "lt"), key)
+    c = cand.repartition(_parallelism(cand), "q", key).join(q, "q").join(r.select(key, "lt"), key)
     is_prefix = _prefix_test(F.col("lq"), F.col("pat"), F.col("wild"), F.col("lt"))
     after = _after_space_test(F.col("lq"), F.col("pat"), F.col("wild"), F.col("lt"))
     return (c.select("q", key, is_prefix.alias("is_prefix"), after.alias("_after"))
@@ -125,23 +125,30 @@ def _prefix_pairs(q: DataFrame, r: DataFrame, key: str) -> DataFrame:
 
 def match_authors(rows: DataFrame, queries: DataFrame, key: str = "isbn") -> DataFrame:
     """(q, key) for rows where some author contains q, ignoring case."""
-    return _author_pairs(prepare_queries(queries), prepare_rows(rows, key), key)
+    return _author_pairs(*prepared(rows, queries, key), key)
 
 
 def _author_pairs(q: DataFrame, r: DataFrame, key: str) -> DataFrame:
     cand = _candidates(q, r, _author_keys(r, key), key)
-    c = cand.join(q, "q").join(r.select(key, "la"), key)
+    c = cand.repartition(_parallelism(cand), "q", key).join(q, "q").join(r.select(key, "la"), key)
     hit = F.exists(F.col("la"), lambda a: F.when(
         F.col("wild"), F.like(a, F.concat(F.lit("%"), F.col("pat"), F.lit("%"))))
         .otherwise(F.contains(a, F.col("lq"))))
     return c.where(hit).select("q", key)
 
 
+def _parallelism(df: DataFrame) -> int:
+    """Partitions for CPU-heavy steps on small shuffles, which adaptive
+    execution would otherwise merge into a few tasks."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _prefix_tokens(sets: DataFrame, id_col: str, tri_col: str, freq: DataFrame) -> DataFrame:
     """Prefix trigrams of each set, rarest first, with their 0-based position and the set size."""
     n = F.size(tri_col)
     plen = n - F.expr(f"({THRESHOLD_TENTHS} * size({tri_col}) + 9) div 10") + 1
-    ex = sets.select(id_col, n.alias("_n"), plen.alias("_plen"), F.explode(tri_col).alias("tri")).join(freq, "tri")
+    ex = (sets.select(id_col, n.alias("_n"), plen.alias("_plen"), F.explode(tri_col).alias("tri"))
+          .join(freq, "tri").repartition(_parallelism(sets), id_col))
     w = Window.partitionBy(id_col).orderBy("df", "tri")
     return (ex.withColumn("_pos", F.row_number().over(w) - 1).where(F.col("_pos") < F.col("_plen"))
             .select(id_col, "tri", "_pos", "_n"))
@@ -161,7 +168,7 @@ def match_title_fuzzy(rows: DataFrame, queries: DataFrame, key: str = "isbn") ->
     with ``o`` the overlap the larger set needs, share one among the first
     ``|x| - o + 1`` of each.
     """
-    return _fuzzy_pairs(prepare_queries(queries), prepare_rows(rows, key), key)
+    return _fuzzy_pairs(*prepared(rows, queries, key), key)
 
 
 def _fuzzy_pairs(q: DataFrame, r: DataFrame, key: str) -> DataFrame:
@@ -172,12 +179,26 @@ def _fuzzy_pairs(q: DataFrame, r: DataFrame, key: str) -> DataFrame:
     freq = tokens.groupBy("tri").agg(F.count("*").alias("df"))
     qp = _prefix_tokens(q, "q", "qtri", freq).withColumnsRenamed({"_pos": "qpos", "_n": "qn"})
     rp = _prefix_tokens(r, key, "ttri", freq).withColumnsRenamed({"_pos": "rpos", "_n": "rn"})
-    need = _needed_overlap(F.col("qn"), F.col("rn"))
-    cand = (qp.join(rp, "tri")
-            .where((F.col("qpos") < F.col("qn") - need + 1) & (F.col("rpos") < F.col("rn") - need + 1)
-                   & (F.least("qn", "rn") * 10 >= F.greatest("qn", "rn") * THRESHOLD_TENTHS))
-            .select("q", key).distinct())
-    c = cand.join(q, "q").join(r, key)
+    # Two sets reach Jaccard t = 3/10 only if they share at least
+    # ceil(3 (|x| + |y|) / 13) trigrams. A query trigram at position p can
+    # pair only with set sizes rn where that many fit in the rest of the query
+    # and 0.3 |q| <= rn; replicating it over those sizes and joining on
+    # (trigram, size) forms no pair outside the bound.
+    lo = F.expr(f"({THRESHOLD_TENTHS} * qn + 9) div 10")
+    hi = F.expr("(13 * (qn - qpos) - 3 * qn) div 3")
+    qx = qp.select("q", "tri", "qpos", "qn", F.explode(F.sequence(F.greatest(lo, F.lit(1)), hi)).alias("rn"))
+    need = F.expr("(3 * (qn + rn) + 12) div 13")
+    hits = qx.join(rp, ["tri", "rn"]).where(F.col("rpos") < F.col("rn") - need + 1)
+    # Shared trigrams ranked up to a pair's last prefix match all lie in both
+    # prefixes, so the overlap is at most the matches found plus what remains
+    # after that match in the shorter tail.
+    cand = (hits.groupBy("q", key).agg(
+                F.count("*").alias("_m"), F.max("qpos").alias("_qi"), F.max("rpos").alias("_ri"),
+                F.first("qn").alias("qn"), F.first("rn").alias("rn"))
+            .where(F.col("_m") + F.least(F.col("qn") - F.col("_qi") - 1, F.col("rn") - F.col("_ri") - 1)
+                   >= need)
+            .select("q", key))
+    c = cand.repartition(_parallelism(cand), "q", key).join(q, "q").join(r, key)
     shared = X.shared_count(F.col("qtri"), F.col("ttri"))
     union = F.size("qtri") + F.size("ttri") - shared
     return (c.select("q", key, shared.alias("_sh"), union.alias("_un"))
@@ -205,6 +226,7 @@ def matches(rows: DataFrame, queries: DataFrame, key: str = "isbn") -> DataFrame
                        "fuzzy-matches")
     pairs = pre.unionByName(auth).unionByName(fuzz).groupBy("q", key).agg(
         F.max("is_prefix").alias("is_prefix"))
+    pairs = pairs.repartition(_parallelism(pairs), "q", key)
     return (pairs.join(q.select("q", "qtri"), "q").join(r.select(key, "ttri"), key)
             .select("q", key, "is_prefix", X.similarity(F.col("qtri"), F.col("ttri")).alias("similarity")))
 
