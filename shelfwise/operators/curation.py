@@ -21,18 +21,18 @@ from shelfwise.operators.scan import ordered_scan
 PENDING_COLUMNS = ["id", "invalid_isbn", "title", "authors", "url", "source_name", "created_at"]
 
 
-def is_pending(q: DataFrame) -> Column:
+def is_pending() -> Column:
     return F.col("resolved_isbn").isNull() & ~F.col("deleted")
 
 
 def pending_quarantine(quarantine: DataFrame) -> DataFrame:
     """Quarantine rows awaiting a decision: not resolved and not deleted."""
-    return quarantine.where(is_pending(quarantine)).select(*PENDING_COLUMNS)
+    return quarantine.where(is_pending()).select(*PENDING_COLUMNS)
 
 
 def quarantine_backlog(quarantine: DataFrame) -> DataFrame:
     """Per source: pending, resolved and deleted rows, and the oldest pending row."""
-    pending = F.col("resolved_isbn").isNull() & ~F.col("deleted")
+    pending = is_pending()
     return quarantine.groupBy("source_name").agg(
         F.count_if(pending).alias("pending"),
         F.count_if(F.col("resolved_isbn").isNotNull()).alias("resolved"),

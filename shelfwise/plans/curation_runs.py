@@ -102,16 +102,11 @@ def cascade_deletes(spark: SparkSession, tables_dir: str, source: str = "stackli
     removed_jobs = cat.crawl_jobs.where(F.col("status") == job_status).select("id")
     res = U.cascade_deletes(cat.sources, cat.books, cat.barcodes, cat.quarantine, cat.quarantine_barcodes,
                             cat.crawl_jobs, cat.crawl_job_errors, removed_sources, removed_jobs)
-    counts = None
+    counts = []
     for name, df in res.tables().items():
         write_table(df, out, name)
-        n = _read_back(spark, out, name).select(F.lit(name).alias("table_name"),
-                                                F.lit(1).alias("_one")).groupBy("table_name").agg(
-            F.count("_one").alias("n_rows"))
-        n = spark.createDataFrame([(name,)], "table_name string").join(n, "table_name", "left").select(
-            "table_name", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"))
-        counts = n if counts is None else counts.unionByName(n)
-    return counts
+        counts.append((name, _read_back(spark, out, name).count()))
+    return spark.createDataFrame(counts, "table_name string, n_rows bigint")
 
 
 def check_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise import schemas as S
 from shelfwise.operators import events as E
 from shelfwise.sources.tables import read_table, table_path, write_table
 from shelfwise.sources.workspace import materialize
@@ -37,12 +34,6 @@ def decode_to(spark: SparkSession, tables_dir: str, out: str) -> tuple[DataFrame
             spark.read.parquet(table_path(out, "event_rejects")))
 
 
-@dataclass(frozen=True)
-class Listings:
-    events: DataFrame
-    listings: DataFrame  # seq, ts, crawl_id, fields, is_valid, batch_id
-
-
 def batched_listings(events: DataFrame) -> DataFrame:
     listings, _, _ = E.route_events(events)
     batches = E.assign_batches(events, stage=lambda df: materialize(df, "seq-counts")).select("seq", "batch_id")
@@ -62,6 +53,3 @@ def search_args(spark: SparkSession, tables_dir: str, route: str) -> DataFrame:
     req = read_table(spark, tables_dir, "api_requests")
     return req.where(F.col("route") == route).select("seq", "ts", "arg")
 
-
-__all__ = ["S", "decode_to", "decoded", "batched_listings", "listings_of", "raw_events",
-           "sources", "search_args"]
