@@ -231,12 +231,15 @@ def classify_crawl_requests(requests: DataFrame, sources: DataFrame, jobs: DataF
     return named_out.unionByName(all_out)
 
 
-def open_jobs(jobs: DataFrame, accepted: DataFrame) -> tuple[DataFrame, DataFrame]:
+def open_jobs(jobs: DataFrame, accepted: DataFrame,
+              dispatch_failures: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Add a RUNNING job with count 0 per accepted row ``(seq, ts, source_name)``.
 
     New ids follow the largest existing id in ``(seq, source_name)`` order.
     Accepted rows number at most one per source, so ranking them is small.
-    Returns all jobs and the new ones.
+    ``dispatch_failures`` ``(seq, source_name, message)`` marks jobs whose
+    command could not be sent: they are FAILED with that message and no
+    finish time. Returns all jobs and the new ones.
     """
     max_id = jobs.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
     ranked = top_per(accepted.withColumn("_all", F.lit(0)), ["_all"],
@@ -248,6 +251,12 @@ def open_jobs(jobs: DataFrame, accepted: DataFrame) -> tuple[DataFrame, DataFram
         F.lit(None).cast("string").alias("error_message"),
         F.lit(None).cast("timestamp").alias("last_heartbeat_at"),
         F.col("seq").alias("request_seq"))
+    if dispatch_failures is not None:
+        fails = dispatch_failures.select(F.col("seq").alias("request_seq"), "source_name",
+                                         F.col("message").alias("_fail"))
+        new = (new.join(fails, ["request_seq", "source_name"], "left")
+               .withColumn("status", F.when(F.col("_fail").isNotNull(), F.lit("FAILED")).otherwise(F.col("status")))
+               .withColumn("error_message", F.coalesce("_fail", "error_message")).drop("_fail"))
     return jobs.select(*S.JOB_COLUMNS).unionByName(new.select(*S.JOB_COLUMNS)), new
 
 

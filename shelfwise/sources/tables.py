@@ -122,3 +122,25 @@ def export_catalog(books: DataFrame, path: str, fmt: str = "parquet") -> DataFra
         writer = writer.option("header", "true").option("escape", '"')
     writer.save(path)
     return flat
+
+
+IMAGE_EXTENSIONS = {"jpg": "image/jpeg", "jpeg": "image/jpeg", "png": "image/png", "gif": "image/gif",
+                    "webp": "image/webp"}
+
+
+def cover_uploads_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Cover uploads from a folder of image files named ``<isbn>.<extension>``.
+
+    Uses Spark's ``binaryFile`` source. The declared type comes from the
+    extension (null when unknown), ``ts`` is the file's modification time and
+    ``seq`` its microseconds, so a later file wins. Spark skips empty files and
+    names starting with a dot, so empty uploads must come through a table.
+    """
+    files = spark.read.format("binaryFile").load(folder)
+    name = F.element_at(F.split(F.col("path"), "/"), -1)
+    ext = F.lower(F.regexp_extract(name, r"\.([^.]*)\z", 1))
+    mapping = F.create_map(*[F.lit(x) for kv in IMAGE_EXTENSIONS.items() for x in kv])
+    return files.select(
+        F.unix_micros("modificationTime").alias("seq"), F.col("modificationTime").alias("ts"),
+        F.regexp_replace(name, r"\.[^.]*\z", "").alias("isbn"),
+        F.element_at(mapping, ext).alias("content_type"), "content")

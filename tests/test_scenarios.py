@@ -139,3 +139,24 @@ def test_stale_bounds_are_strict(spark):
         (5, "e", T0, None, "SUCCESS", 0, None, None)], S.CRAWL_JOBS)
     got = sorted(r["id"] for r in J.stale_jobs(jobs, F.lit(as_of)).collect())
     assert got == [2, 3]
+
+
+def test_dispatch_failures_fail_new_jobs(spark):
+    jobs = spark.createDataFrame([(5, "shop_a", T0, None, "SUCCESS", 3, None, None)], S.CRAWL_JOBS)
+    accepted = spark.createDataFrame([(10, T0, "shop_b"), (11, T0, "shop_c")], "seq long, ts timestamp, source_name string")
+    fails = spark.createDataFrame([(11, "shop_c", "queue down")], "seq long, source_name string, message string")
+    _, new = J.open_jobs(jobs, accepted, fails)
+    got = {r["id"]: (r["source_name"], r["status"], r["error_message"], r["finished_at"]) for r in new.collect()}
+    assert got == {6: ("shop_b", "RUNNING", None, None), 7: ("shop_c", "FAILED", "queue down", None)}
+
+
+def test_cover_uploads_from_files(spark, tmp_path):
+    from shelfwise.operators.covers import ingest_covers
+    from shelfwise.sources.tables import cover_uploads_from_files
+    # Made-up image bytes for the test.
+    (tmp_path / "9780306406157.png").write_bytes(b"\x89PNG fake")
+    (tmp_path / "9780140449136.svg").write_bytes(b"<svg/>")
+    uploads = cover_uploads_from_files(spark, str(tmp_path))
+    covers, rejects = ingest_covers(empty(spark, "covers"), uploads)
+    assert {r["isbn"]: r["content_type"] for r in covers.collect()} == {"9780306406157": "image/png"}
+    assert {r["isbn"]: r["reason"] for r in rejects.collect()} == {"9780140449136": "no_type"}
