@@ -9,6 +9,7 @@ from shelfwise import schemas as S
 from shelfwise.operators import events as E
 from shelfwise.operators import ingest as I
 from shelfwise.operators import jobs as J
+from shelfwise.sources.workspace import materialize
 
 T0 = dt.datetime(2026, 3, 2)
 SOURCES = [("manual", 0, False), ("shop_a", 10, True), ("shop_b", 15, True), ("shop_c", 20, True),
@@ -36,13 +37,16 @@ def empty(spark, name):
 
 
 def ingest(spark, messages, books=None, quarantine=None):
-    events, _ = E.decode_events(log(spark, messages))
+    """Run the ingest operators, staging shared steps as the ingest job does."""
+    events, _ = E.decode_events(log(spark, messages), stage=materialize)
+    events = materialize(events)
     listings, _, _ = E.route_events(events)
-    batched = E.validate_listings(listings).join(E.assign_batches(events).select("seq", "batch_id"), "seq")
+    batches = E.assign_batches(events, stage=materialize).select("seq", "batch_id")
+    batched = materialize(E.validate_listings(listings).join(batches, "seq"))
     sources = spark.createDataFrame(SOURCES, S.SOURCES)
     return I.ingest_listings(books if books is not None else empty(spark, "books"), empty(spark, "barcodes"),
                              quarantine if quarantine is not None else empty(spark, "quarantine"),
-                             empty(spark, "quarantine_barcodes"), sources, batched)
+                             empty(spark, "quarantine_barcodes"), sources, batched, stage=materialize)
 
 
 def winner(res, isbn):
