@@ -157,9 +157,13 @@ def job_errors(errors: DataFrame, job_ids: DataFrame) -> DataFrame:
         "id", "crawl_job_id", "message", "url", "occurred_at")
 
 
-def job_change_feed(events: DataFrame, jobs: DataFrame, errors: DataFrame) -> DataFrame:
+def job_change_feed(events: DataFrame, jobs: DataFrame, errors: DataFrame,
+                    opened: DataFrame | None = None) -> DataFrame:
     """Progress notices for any crawl id, and an update per terminal event of a known job.
 
+    With ``opened`` (new jobs from ``open_jobs``, with ``request_seq``), a
+    ``crawl-job-started`` notice is added per new job under its request's seq.
+
     An update carries the job's status and count as folded up to and including
     its event, and its stored errors plus crawl errors logged before it.
     Running values per job come from ``ordered_scan``, which bounds the work
@@ -187,7 +191,14 @@ def job_change_feed(events: DataFrame, jobs: DataFrame, errors: DataFrame) -> Da
                        _status_of(F.col("type")).alias("status"),
                        F.coalesce("count_so_far", "stored_books").alias("books_found"),
                        (F.coalesce("n_errors", F.lit(0)) + F.col("errors_before")).alias("error_count")))
-    return progress.unionByName(updates)
+    feed = progress.unionByName(updates)
+    if opened is not None:
+        started = opened.select(
+            F.col("request_seq").alias("seq"), F.lit("crawl-job-started").alias("kind"),
+            F.col("id").alias("crawl_id"), F.col("status"), F.col("books_found"),
+            F.lit(None).cast("long").alias("error_count"))
+        feed = feed.unionByName(started)
+    return feed
 
 
 def idle_sources(sources: DataFrame, jobs: DataFrame) -> DataFrame:

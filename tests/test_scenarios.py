@@ -164,3 +164,17 @@ def test_cover_uploads_from_files(spark, tmp_path):
     covers, rejects = ingest_covers(empty(spark, "covers"), uploads)
     assert {r["isbn"]: r["content_type"] for r in covers.collect()} == {"9780306406157": "image/png"}
     assert {r["isbn"]: r["reason"] for r in rejects.collect()} == {"9780140449136": "no_type"}
+
+
+def test_feed_announces_opened_jobs(spark):
+    msgs = [json.dumps({"type": "progress", "crawlId": 6, "booksFound": 2}),
+            json.dumps({"type": "completed", "crawlId": 6, "booksFound": 5})]
+    events, _ = E.decode_events(log(spark, msgs))
+    jobs = spark.createDataFrame([(6, "shop_b", T0, None, "RUNNING", 0, None, None)], S.CRAWL_JOBS)
+    accepted = spark.createDataFrame([(100, T0, "shop_c")], "seq long, ts timestamp, source_name string")
+    _, new = J.open_jobs(jobs, accepted)
+    feed = J.job_change_feed(events, jobs, empty(spark, "crawl_job_errors"), opened=new)
+    got = sorted((r["seq"], r["kind"], r["crawl_id"], r["status"], r["books_found"], r["error_count"])
+                 for r in feed.collect())
+    assert got == [(1, "crawl-job-progress", 6, None, 2, None), (2, "crawl-job-updated", 6, "SUCCESS", 5, 0),
+                   (100, "crawl-job-started", 7, "RUNNING", 0, None)]
