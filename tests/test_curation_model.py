@@ -162,3 +162,36 @@ def test_approve_corrections(spark, small_dir):
     got_cov = {r["isbn"]: (r["content_type"], bytes(r["content"]), r["stored_at"])
                for r in spark.read.parquet(table_path(run, "covers")).collect()}
     assert got_cov == {k: (v[0], bytes(v[1]), v[2]) for k, v in covers.items()}
+
+
+def test_ingest_covers(spark, small_dir):
+    covers = {c["isbn"]: (c["content_type"], bytes(c["content"]), c["stored_at"]) for c in _rows(small_dir, "covers")}
+    for e in sorted(_rows(small_dir, "book_edits"), key=lambda r: r["seq"]):
+        content = e["content"]
+        if content is None or len(content) == 0 or e["content_type"] not in IMAGES:
+            continue
+        covers[e["isbn"]] = (e["content_type"], bytes(content), e["ts"])
+    got = {r["isbn"]: (r["content_type"], bytes(r["content"]), r["stored_at"])
+           for r in curation_runs.ingest_covers(spark, small_dir).collect()}
+    assert got == covers
+
+
+def test_discard_quarantine(spark, small_dir):
+    q = {r["id"]: r for r in _rows(small_dir, "quarantine")}
+    covers = {c["isbn"] for c in _rows(small_dir, "covers")}
+    want = {}
+    for r in sorted((r for r in _rows(small_dir, "api_requests") if r["route"] == "discard"), key=lambda r: r["seq"]):
+        a = r["arg"]
+        qid = int(a) if a is not None and a.isascii() and a.isdigit() else None
+        if qid is not None and qid in q:
+            want[r["seq"]] = (qid, "discarded")
+            q[qid]["deleted"] = True
+            covers.discard(q[qid]["invalid_isbn"])
+        else:
+            want[r["seq"]] = (qid, "not_found")
+    got = {r["seq"]: (r["quarantine_id"], r["outcome"]) for r in curation_runs.discard_quarantine(spark, small_dir).collect()}
+    assert got == want
+    run = _latest_run(spark, "discard_quarantine")
+    assert {r["id"]: r["deleted"] for r in spark.read.parquet(table_path(run, "quarantine")).collect()} == \
+        {k: v["deleted"] for k, v in q.items()}
+    assert {r["isbn"] for r in spark.read.parquet(table_path(run, "covers")).collect()} == covers
