@@ -172,3 +172,28 @@ def test_job_report_positions(spark, small_dir, world):
     want = {j["id"]: (i, counts.get(j["id"], 0)) for i, j in enumerate(order, start=1)}
     got = {r["id"]: (r["position"], r["error_count"]) for r in crawl_runs.job_report(spark, small_dir).collect()}
     assert got == want
+
+
+def test_idle_sources_and_summary(spark, small_dir, world):
+    events, jobs = world
+    sources = _rows(small_dir, "sources")
+    running = {j["source_name"] for j in jobs.values() if j["status"] == "RUNNING"}
+    want_idle = {s["name"]: s["priority"] for s in sources if s["enabled"] and s["name"] not in running}
+    assert {r["name"]: r["priority"] for r in crawl_runs.idle_sources(spark, small_dir).collect()} == want_idle
+    errors = {}
+    for e in _rows(small_dir, "crawl_job_errors"):
+        errors[e["crawl_job_id"]] = errors.get(e["crawl_job_id"], 0) + 1
+    for e in events.values():
+        if e["type"] == "crawl_error" and e["crawl_id"] in jobs:
+            errors[e["crawl_id"]] = errors.get(e["crawl_id"], 0) + 1
+    want = {}
+    for j in jobs.values():
+        w = want.setdefault(j["source_name"], [0, 0, 0, 0, 0, 0, 0])
+        w[0] += 1
+        w[1 + ["RUNNING", "SUCCESS", "FAILED", "CANCELLED"].index(j["status"])] += 1
+        w[5] += j["books_found"] or 0
+        w[6] += errors.get(j["id"], 0)
+    got = {r["source_name"]: [r["jobs"], r["running"], r["succeeded"], r["failed"], r["cancelled"],
+                              r["books_found"], r["errors"]]
+           for r in crawl_runs.source_crawl_summary(spark, small_dir).collect()}
+    assert got == want
