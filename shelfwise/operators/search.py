@@ -236,14 +236,8 @@ def rank_matches(m: DataFrame, key: str = "isbn", k: int = PAGE_SIZE) -> DataFra
     return top_per(m, ["q"], [F.col("is_prefix").desc(), F.col("similarity").desc(), F.col(key)], k)
 
 
-def search(rows: DataFrame, requests: DataFrame, key: str = "isbn", k: int = PAGE_SIZE) -> DataFrame:
-    """Ranked results per request ``(seq, arg)``: ``query_id, rank, key, is_prefix, similarity``.
-
-    Rankings are computed once per distinct text and joined back to the
-    requests; a null or blank text lists the first ``k`` rows by key.
-    """
-    queries = search_texts(requests)
-    ranked = rank_matches(matches(rows, queries, key), key, k)
+def _ranked_requests(m: DataFrame, rows: DataFrame, requests: DataFrame, key: str, k: int) -> DataFrame:
+    ranked = rank_matches(m, key, k)
     req = requests.select(F.col("seq").alias("query_id"), F.col("arg").alias("q"))
     hits = req.where(~X.is_blank(F.col("q"))).join(ranked, "q").select(
         "query_id", F.col("rank").cast("int").alias("rank"), key, "is_prefix", "similarity")
@@ -257,10 +251,8 @@ def search(rows: DataFrame, requests: DataFrame, key: str = "isbn", k: int = PAG
     return hits.unionByName(blank)
 
 
-def search_count(rows: DataFrame, requests: DataFrame, key: str = "isbn") -> DataFrame:
-    """Total matches per request, whatever the page; every row for a blank text."""
-    queries = search_texts(requests)
-    totals = matches(rows, queries, key).groupBy("q").agg(F.count("*").alias("total"))
+def _request_totals(m: DataFrame, rows: DataFrame, requests: DataFrame) -> DataFrame:
+    totals = m.groupBy("q").agg(F.count("*").alias("total"))
     n_rows = rows.agg(F.count("*")).scalar()
     req = requests.select(F.col("seq").alias("query_id"), F.col("arg").alias("q"))
     return (req.join(totals, "q", "left")
@@ -268,6 +260,27 @@ def search_count(rows: DataFrame, requests: DataFrame, key: str = "isbn") -> Dat
                     .otherwise(F.coalesce("total", F.lit(0))).cast("long").alias("total")))
 
 
+def search(rows: DataFrame, requests: DataFrame, key: str = "isbn", k: int = PAGE_SIZE) -> DataFrame:
+    """Ranked results per request ``(seq, arg)``: ``query_id, rank, key, is_prefix, similarity``.
+
+    Rankings are computed once per distinct text and joined back to the
+    requests; a null or blank text lists the first ``k`` rows by key.
+    """
+    return _ranked_requests(matches(rows, search_texts(requests), key), rows, requests, key, k)
+
+
+def search_count(rows: DataFrame, requests: DataFrame, key: str = "isbn") -> DataFrame:
+    """Total matches per request, whatever the page; every row for a blank text."""
+    return _request_totals(matches(rows, search_texts(requests), key), rows, requests)
+
+
+def search_with_totals(rows: DataFrame, requests: DataFrame, key: str = "isbn",
+                       k: int = PAGE_SIZE) -> tuple[DataFrame, DataFrame]:
+    """The ranked page and the totals of every request from one computed match set."""
+    m = materialize(matches(rows, search_texts(requests), key), "search-matches")
+    return _ranked_requests(m, rows, requests, key, k), _request_totals(m, rows, requests)
+
+
 def approx_search_count(rows: DataFrame, requests: DataFrame, key: str = "isbn") -> DataFrame:
     """Estimated matches per distinct non-blank text.
 

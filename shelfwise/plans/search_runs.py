@@ -46,9 +46,8 @@ def book_search_page(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First result page of every search, with barcodes and the total match count."""
     books = _books(spark, tables_dir)
     requests = search_args(spark, tables_dir, "search")
-    page = Q.search(books, requests)
+    page, totals = Q.search_with_totals(books, requests)
     full = Q.attach_barcodes(books, read_table(spark, tables_dir, "barcodes"))
-    totals = Q.search_count(books, requests)
     return (page.join(full, "isbn").join(totals, "query_id")
             .select("query_id", "rank", "isbn", "title", "authors", "barcodes", "total"))
 
