@@ -29,7 +29,7 @@ BLOCK_WORDS = 256
 SHARD_SLOTS = 4096
 MAX_REPEATS = 3
 ROUNDS = 20
-RUN_SLOTS = 1 << 16
+RUN_SLOTS = 1 << 12
 
 
 def permuted(index: Column, size: Column, *keys: Column) -> Column:
@@ -76,7 +76,11 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3),
 
 
 def _slots(targets: DataFrame, block_words: int, shard_slots: int, seed: int) -> DataFrame:
-    """One row per slot of the mix: its place, and the block and words that fill it."""
+    """One row per slot of the mix: its place, and the block and words that fill it.
+
+    Made from a few rows, this looks small to Spark's planner but grows with the
+    corpus, so joins with it need a hint against a broadcast.
+    """
     blocks = F.ceil(F.col("size") / block_words)
     passes = F.floor(F.col("target") / F.col("size")).cast("long")
     rest = F.round("target").cast("long") - F.col("passes") * F.col("size")
@@ -90,7 +94,8 @@ def _slots(targets: DataFrame, block_words: int, shard_slots: int, seed: int) ->
     runs = plan.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slots") - 1,
                                                  F.lit(RUN_SLOTS).cast("long"))).alias("run"))
     last = F.least(F.col("run") + RUN_SLOTS, F.col("slots")) - 1
-    slots = runs.repartition("source", "run").select("*", F.explode(F.sequence("run", last)).alias("nth"))
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slots = runs.repartition(tasks, "name", "run").select("*", F.explode(F.sequence("run", last)).alias("nth"))
     turn = F.expr("nth div blocks")
     in_turn = F.pmod("nth", "blocks")
     block = permuted(in_turn, F.col("blocks"), F.lit(seed), F.col("name"), turn)
@@ -159,7 +164,7 @@ def mix(docs: DataFrame, *, block_words: int = BLOCK_WORDS, shard_slots: int = S
     slots = _slots(source_targets(_sizes(sized)), block_words, shard_slots, seed)
     used = F.least("to_word", "slot_words") - F.col("from_word")
     text = F.array_join(F.slice("fragment", F.lit(1), used.cast("int")), "")
-    return (_fragments(sized, block_words, seed).join(slots, ["name", "block"])
+    return (_fragments(sized, block_words, seed).join(slots.hint("merge"), ["name", "block"])
             .where(used > 0)
             .select("shard", "slot", "from_word", "doc_id", "source", "lang", text.alias("text")))
 
@@ -177,7 +182,7 @@ def words_taken(docs: DataFrame, *, block_words: int = BLOCK_WORDS, shard_slots:
     slots = (_slots(targets, block_words, shard_slots, seed)
              .groupBy("name", "block", "slot_words").agg(F.count("*").alias("uses")))
     used = F.greatest(F.least("to_word", "slot_words") - F.col("from_word"), F.lit(0)) * F.col("uses")
-    taken = (_fragments(sized, block_words, seed).join(slots, ["name", "block"], "left")
+    taken = (_fragments(sized, block_words, seed).join(slots.hint("merge"), ["name", "block"], "left")
              .groupBy("doc_id", "name", "size").agg(F.coalesce(F.sum(used), F.lit(0)).cast("long").alias("taken")))
     per_source = targets.select("name", F.col("size").alias("source_size"), "target")
     return taken.join(per_source, "name").select("doc_id", "size", "source_size", "target", "taken")
