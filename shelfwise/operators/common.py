@@ -55,7 +55,3 @@ def distinct_barcodes(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return (df.select(*keys, F.explode("barcodes").alias("_bc"))
             .select(*keys, F.col("_bc.value").alias("value"), F.col("_bc.type").alias("type"))
             .dropDuplicates([*keys, "value", "type"]))
-
-
-def empty_like(df: DataFrame) -> DataFrame:
-    return df.limit(0)

@@ -296,14 +296,16 @@ def _violations(df: DataFrame, table: str, rule: str, key_cols: list[str]) -> Da
 
 
 def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per broken not-null, key, status or reference rule: ``(table_name, rule, row_key)``."""
+    """One row per broken not-null, key, status or reference rule: ``(table_name, rule, row_key)``.
+
+    A row with several null columns breaks the not-null rule once for each.
+    """
     parts = []
     for table, cols in REQUIRED.items():
         df = tables[table]
-        any_null = None
-        for c in cols:
-            any_null = F.col(c).isNull() if any_null is None else any_null | F.col(c).isNull()
-        parts.append(_violations(df.where(any_null), table, "not_null", ROW_KEY[table]))
+        nulls = F.filter(F.array(*[F.col(c).isNull() for c in cols]), lambda is_null: is_null)
+        broken = df.withColumn("_null", F.explode(nulls))
+        parts.append(_violations(broken, table, "not_null", ROW_KEY[table]))
     for table, keysets in KEYS.items():
         for key in keysets:
             extra = (tables[table].groupBy(*key).agg(F.count("*").alias("_n")).where("_n > 1")

@@ -64,11 +64,14 @@ def parse_messages(raw: DataFrame, dedup: bool = True) -> DataFrame:
     if dedup:
         raw = raw.dropDuplicates(["seq"])
     trimmed = F.regexp_replace("value", r"\A[ \t\n\r]+|[ \t\n\r]+\z", "")
-    wrapped = F.try_parse_json(F.concat(F.lit("["), trimmed, F.lit("]")))
+    # The parser stops at the first array that closes, so a mark that the message
+    # cannot contain by chance must come right after its object.
+    mark = F.xxhash64(trimmed)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), trimmed, F.lit(","), mark.cast("string"), F.lit("]")))
     first = F.variant_get(wrapped, "$[0]", "variant")
     one_object = (trimmed.startswith("{") & trimmed.endswith("}")
                   & wrapped.isNotNull()
-                  & F.variant_get(wrapped, "$[1]", "variant").isNull()
+                  & F.coalesce(F.try_variant_get(wrapped, "$[1]", "bigint") == mark, F.lit(False))
                   & F.coalesce(F.schema_of_variant(first).startswith("OBJECT"), F.lit(False)))
     p = raw.select("seq", "ts", "value", F.when(one_object, first).alias("_v"))
     v = F.col("_v")

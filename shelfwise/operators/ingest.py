@@ -99,15 +99,28 @@ def replace_barcodes(barcodes: DataFrame, winners: DataFrame) -> DataFrame:
     return kept.select("isbn", "source_name", "value", "type").unionByName(fresh)
 
 
+def quarantine_id_shift(quarantine: DataFrame, kept_invalid: DataFrame) -> int | None:
+    """What new quarantine rows add to their first listing's ``seq`` to get their id.
+
+    New ids start above the largest stored one. None without invalid listings.
+    """
+    first = kept_invalid.agg(F.min("seq")).scalar().alias("first")
+    largest = quarantine.agg(F.coalesce(F.max("id"), F.lit(0))).scalar().alias("largest")
+    row = quarantine.sparkSession.range(1).select(first, largest).first()
+    return None if row["first"] is None else row["largest"] + 1 - row["first"]
+
+
 def upsert_quarantine(quarantine: DataFrame, kept_invalid: DataFrame,
-                      first_seq_base=None) -> DataFrame:
+                      id_shift: int | None = None) -> DataFrame:
     """Upsert kept invalid listings into quarantine, one row per (bad ISBN, source).
 
     Existing rows keep id, created_at, resolved_isbn and deleted and take
     title, authors and url from their listing of the latest batch. New rows
     also get created_at from their earliest listing and a new id: the largest
     stored id plus the rank of the pair's first ``seq`` above the smallest
-    ``seq`` of the input, which is unique without a global sort.
+    ``seq`` of the input, which is unique without a global sort. A caller that
+    applies its input in parts passes the first part's ``quarantine_id_shift``
+    to all, so that ids don't depend on the parts.
     """
     latest = first_per(kept_invalid.select("isbn", "source_name", "batch_id", "title", "authors", "url"),
                        ["isbn", "source_name"], [F.col("batch_id").desc()])
@@ -118,9 +131,10 @@ def upsert_quarantine(quarantine: DataFrame, kept_invalid: DataFrame,
     q = quarantine.alias("q")
     t = touched.alias("t")
     joined = q.join(t, ["invalid_isbn", "source_name"], "full_outer")
-    max_id = quarantine.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    base = first_seq_base if first_seq_base is not None else kept_invalid.agg(F.min("seq")).scalar()
-    new_id = max_id + 1 + (F.col("t.first_seq") - base)
+    if id_shift is None:
+        id_shift = (quarantine.agg(F.coalesce(F.max("id"), F.lit(0))).scalar() + 1
+                    - kept_invalid.agg(F.min("seq")).scalar())
+    new_id = F.col("t.first_seq") + id_shift
     is_new = F.col("q.id").isNull()
     touched_row = F.col("t.first_seq").isNotNull()
     return joined.select(
@@ -175,13 +189,16 @@ def _same(df: DataFrame) -> DataFrame:
 
 def ingest_listings(books: DataFrame, barcodes: DataFrame, quarantine: DataFrame,
                     quarantine_barcodes: DataFrame, sources: DataFrame,
-                    listings: DataFrame, stage=_same) -> IngestResult:
+                    listings: DataFrame, stage=_same, id_shift: int | None = None,
+                    on_shift=None) -> IngestResult:
     """Apply validated, batched listings to the catalog.
 
     ``listings`` carries ``seq, ts, batch_id`` (optional), the listing fields
     and ``is_valid``. Listings of unknown sources are returned in
     ``unknown_source`` and take no part. ``stage`` may materialize the
     intermediates (winners, kept invalid listings) that several outputs share.
+    ``id_shift`` goes to ``upsert_quarantine``; where it is None, ``on_shift``
+    is told the shift that this input sets.
     """
     listings = with_single_batch(listings)
     unknown = unknown_sources(listings, sources).select("seq", "crawl_id", "source_name", "isbn")
@@ -197,7 +214,10 @@ def ingest_listings(books: DataFrame, barcodes: DataFrame, quarantine: DataFrame
     cols = ["seq", "batch_id", "phase", "priority", *LISTING_FIELDS]
     winners = stage(phase0.select(*cols).unionByName(phase1.select(*cols)))
 
-    new_quarantine = stage(upsert_quarantine(quarantine, kept_invalid))
+    if id_shift is None and on_shift is not None:
+        id_shift = quarantine_id_shift(quarantine, kept_invalid)
+        on_shift(id_shift)
+    new_quarantine = stage(upsert_quarantine(quarantine, kept_invalid, id_shift))
     return IngestResult(
         books=upsert_books(books, winners, sources),
         barcodes=replace_barcodes(barcodes, winners),

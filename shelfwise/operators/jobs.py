@@ -18,11 +18,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise import schemas as S
-from shelfwise.operators.common import top_per
 from shelfwise.operators.events import COUNT_TYPES, TERMINAL_TYPES
 from shelfwise.operators.numbering import number_rows
 from shelfwise.operators.scan import ordered_scan
@@ -158,14 +157,15 @@ def job_errors(errors: DataFrame, job_ids: DataFrame) -> DataFrame:
 
 
 def job_change_feed(events: DataFrame, jobs: DataFrame, errors: DataFrame,
-                    opened: DataFrame | None = None) -> DataFrame:
+                    opened: DataFrame | None = None, counted: DataFrame | None = None) -> DataFrame:
     """Progress notices for any crawl id, and an update per terminal event of a known job.
 
     With ``opened`` (new jobs from ``open_jobs``, with ``request_seq``), a
     ``crawl-job-started`` notice is added per new job under its request's seq.
 
     An update carries the job's status and count as folded up to and including
-    its event, and its stored errors plus crawl errors logged before it.
+    its event, and its stored errors plus crawl errors logged before it. A caller
+    that has the stored errors counted passes the ``error_counts`` as ``counted``.
     Running values per job come from ``ordered_scan``, which bounds the work
     of a job with very many events.
     """
@@ -182,7 +182,8 @@ def job_change_feed(events: DataFrame, jobs: DataFrame, errors: DataFrame,
         relevant, "seq", keys=("crawl_id",),
         sums={"errors_before": (F.col("type") == "crawl_error").cast("long")},
         lasts={"count_so_far": F.when(F.col("type").isin(*COUNT_TYPES), F.col("books_found"))})
-    stored_errors = error_counts(errors).select(F.col("crawl_job_id").alias("crawl_id"), "n_errors")
+    counted = error_counts(errors) if counted is None else counted
+    stored_errors = counted.select(F.col("crawl_job_id").alias("crawl_id"), "n_errors")
     stored = jobs.select(F.col("id").alias("crawl_id"), F.col("books_found").alias("stored_books"))
     updates = (scanned.where(F.col("type").isin(*TERMINAL_TYPES))
                .join(stored, "crawl_id", "left")
@@ -253,8 +254,7 @@ def open_jobs(jobs: DataFrame, accepted: DataFrame,
     finish time. Returns all jobs and the new ones.
     """
     max_id = jobs.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    ranked = top_per(accepted.withColumn("_all", F.lit(0)), ["_all"],
-                     [F.col("seq"), F.col("source_name")], 1 << 30, rank_col="_rank")
+    ranked = accepted.withColumn("_rank", F.row_number().over(Window.orderBy("seq", "source_name")))
     new = ranked.select(
         (max_id + F.col("_rank")).cast("long").alias("id"), "source_name",
         F.col("ts").alias("started_at"), F.lit(None).cast("timestamp").alias("finished_at"),

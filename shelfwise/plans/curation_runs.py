@@ -110,8 +110,7 @@ def cascade_deletes(spark: SparkSession, tables_dir: str, source: str = "stackli
 
 
 def check_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cat = load_catalog(spark, tables_dir, with_covers=False)
-    return U.check_constraints(cat.tables())
+    return U.check_constraints({name: read_table(spark, tables_dir, name) for name in U.REQUIRED})
 
 
 def load_catalog_books(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -43,16 +43,14 @@ def stream_job_change_feed(spark: SparkSession, tables_dir: str, state_dir: str
     state_dir = state_dir or run_folder(spark, "stream_job_change_feed")
     job_streams.start_job_change_feed(spark, table_path(tables_dir, "crawl_events"), tables_dir,
                                       state_dir).awaitTermination()
-    return spark.read.schema(job_streams.FEED_SCHEMA).parquet(f"{state_dir}/feed")
+    return job_streams.read_feed(spark, state_dir)
 
 
 def stream_job_state(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Latest live state per job after the stream, including event-time timeouts."""
+    """Latest state per job after the stream, with silent jobs timed out by event time."""
     state_dir = state_dir or run_folder(spark, "stream_job_state")
-    job_streams.start_job_state(spark, table_path(tables_dir, "crawl_events"),
-                                table_path(tables_dir, "crawl_jobs"), state_dir).awaitTermination()
-    states = spark.read.schema(job_streams.JOB_STATE_SCHEMA).parquet(f"{state_dir}/states")
-    return first_per(states, ["crawl_id"], [F.col("version").desc()])
+    job_streams.start_job_state(spark, table_path(tables_dir, "crawl_events"), state_dir).awaitTermination()
+    return job_streams.job_states(spark, tables_dir, state_dir)
 
 
 def apply_batches_incrementally(spark: SparkSession, tables_dir: str, state_dir: str | None = None,

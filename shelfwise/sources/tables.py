@@ -7,8 +7,7 @@ and column pruning and filter pushdown reach the scan.
 
 from __future__ import annotations
 
-import os
-from dataclasses import dataclass, fields, replace
+from dataclasses import dataclass, fields
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,11 +20,6 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Cast each column to its declared type, keeping the declared order."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
 def read_table(spark: SparkSession, folder: str, name: str,
                schema: T.StructType | None = None) -> DataFrame:
     """Read one table with its declared schema (no inference)."""
@@ -33,14 +27,6 @@ def read_table(spark: SparkSession, folder: str, name: str,
     return spark.read.schema(schema).parquet(table_path(folder, name))
 
 
-def read_table_or_empty(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table, or give an empty one when the folder holds none."""
-    path = table_path(folder, name)
-    if path.startswith("/") and not os.path.exists(path):
-        return spark.createDataFrame([], S.TABLES[name])
-    return read_table(spark, folder, name)
-
-
 def write_table(df: DataFrame, folder: str, name: str, mode: str = "overwrite") -> str:
     path = table_path(folder, name)
     df.write.mode(mode).parquet(path)
@@ -60,9 +46,6 @@ class Catalog:
     crawl_job_errors: DataFrame
     covers: DataFrame | None = None
 
-    def with_tables(self, **changes: DataFrame) -> "Catalog":
-        return replace(self, **changes)
-
     def tables(self) -> dict[str, DataFrame]:
         out = {f.name: getattr(self, f.name) for f in fields(self)}
         return {k: v for k, v in out.items() if v is not None}
@@ -94,11 +77,6 @@ def load_catalog(spark: SparkSession, folder: str, with_covers: bool = True) ->
     )
 
 
-def write_catalog(catalog: Catalog, folder: str) -> None:
-    for name, df in catalog.tables().items():
-        write_table(_conform(df, S.TABLES[name]), folder, name)
-
-
 def authors_json(col: Column) -> Column:
     """Compact JSON array text of an author list; null or empty gives ``[]``.
 

@@ -24,12 +24,14 @@ from shelfwise import schemas as S
 from shelfwise.operators import events as E
 from shelfwise.operators import ingest as I
 from shelfwise.operators import jobs as J
+from shelfwise.operators.common import unknown_sources
 from shelfwise.sources import files
 from shelfwise.sources.tables import read_table, table_path, write_table
 from shelfwise.sources.workspace import materialize
 
 CATALOG_PARTS = ("books", "barcodes", "quarantine", "quarantine_barcodes")
 MARKER = "_COMMITTED.json"
+REJECTS = "seq long, ts timestamp, value string, reason string"
 
 
 class CatalogStream:
@@ -81,22 +83,33 @@ class CatalogStream:
         out = self._version_dir(f"epoch={epoch:012d}")
         write_table(events, out, "events")
         events = spark.read.parquet(table_path(out, "events"))
-        write_table(rejects, f"{self.state_dir}/rejects", f"epoch={epoch:012d}")
 
         _, _, crawl_errors = E.route_events(events)
         jobs = read_table(spark, self.tables_dir, "crawl_jobs")
         empty_log = spark.createDataFrame([], S.CRAWL_JOB_ERRORS)
-        new_errors, _ = J.log_crawl_errors(empty_log, crawl_errors, jobs)
+        new_errors, of_unknown_jobs = J.log_crawl_errors(empty_log, crawl_errors, jobs)
         write_table(new_errors, f"{self.state_dir}/errors", f"epoch={epoch:012d}")
 
+        # Pending rows were judged by the trigger that read them.
+        fresh = batch.select("seq", "ts", "value")
+        sources = read_table(spark, self.tables_dir, "sources")
+        of_unknown_sources = unknown_sources(E.route_events(events)[0], sources)
+        reasons = (of_unknown_jobs.select("seq", F.lit("unknown_job").alias("reason"))
+                   .union(of_unknown_sources.select("seq", F.lit("unknown_source").alias("reason"))))
+        rejects = (rejects.select("seq", "ts", "value", "reason").join(fresh.select("seq"), "seq", "left_semi")
+                   .unionByName(fresh.join(reasons, "seq")))
+        write_table(rejects, f"{self.state_dir}/rejects", f"epoch={epoch:012d}")
+
         batches = materialize(E.assign_batches(events, stage=materialize), "stream-batches")
         stats = self._open_batch(events, batches)
         listings = E.validate_listings(E.route_events(events)[0]).join(batches.select("seq", "batch_id"), "seq")
         closed = listings.where(F.col("batch_id") < stats["first_open"])
         pending_seqs = batches.where(F.col("batch_id") >= stats["first_open"]).select("seq")
-        self._apply(version, closed.withColumn("batch_id", F.col("batch_id") + meta["next_batch"]), out)
+        shift = self._apply(version, closed.withColumn("batch_id", F.col("batch_id") + meta["next_batch"]), out,
+                            meta.get("id_shift"))
         write_table(raw.join(pending_seqs, "seq", "left_semi").dropDuplicates(["seq"]), out, "pending_events")
-        meta = {"next_batch": meta["next_batch"] + stats["first_open"], "epoch": epoch}
+        meta = {"next_batch": meta["next_batch"] + stats["first_open"], "epoch": epoch,
+                "id_shift": shift}
         files.write_text(spark, f"{out}/{MARKER}", json.dumps(meta))
 
     @staticmethod
@@ -112,13 +125,17 @@ class CatalogStream:
         closed = n >= E.BATCH_SIZE or closer > 0
         return {"first_open": bid + 1 if closed else bid}
 
-    def _apply(self, version: str | None, listings: DataFrame, out: str) -> None:
+    def _apply(self, version: str | None, listings: DataFrame, out: str, id_shift: int | None) -> int | None:
+        """Write the next catalog version; returns the shift of new quarantine ids, set by the first invalid listing."""
+        shifts = [id_shift]
         cat = self._catalog(version)
         sources = read_table(self.spark, self.tables_dir, "sources")
         res = I.ingest_listings(cat["books"], cat["barcodes"], cat["quarantine"], cat["quarantine_barcodes"],
-                                sources, materialize(listings, "stream-listings"), stage=materialize)
+                                sources, materialize(listings, "stream-listings"), stage=materialize,
+                                id_shift=id_shift, on_shift=shifts.append)
         for name in CATALOG_PARTS:
             write_table(getattr(res, name), out, name)
+        return shifts[-1]
 
     # -- end of stream --------------------------------------------------------------
     def finish(self) -> str:
@@ -129,9 +146,13 @@ class CatalogStream:
         events, _ = E.decode_events(pending)
         listings = E.validate_listings(E.route_events(events)[0]).withColumn(
             "batch_id", F.lit(meta["next_batch"]).cast("long"))
-        self._apply(version, listings, out)
+        self._apply(version, listings, out, meta.get("id_shift"))
         return out
 
+    def rejects(self) -> DataFrame:
+        """Messages that changed nothing, with the reason: undecodable, or of an unknown source or job."""
+        return self.spark.read.schema(REJECTS).parquet(f"{self.state_dir}/rejects/*.parquet")
+
     def error_log(self) -> DataFrame:
         stored = read_table(self.spark, self.tables_dir, "crawl_job_errors")
         if not files.exists(self.spark, f"{self.state_dir}/errors"):

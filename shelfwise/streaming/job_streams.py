@@ -2,47 +2,35 @@
 
 All three read the crawler log as a stream with an explicit schema, drop
 whole repeated rows with a streaming ``dropDuplicates`` on ``seq`` and keep
-their progress in a checkpoint, so a restart neither loses nor repeats rows.
-Per-job state is kept with ``applyInPandasWithState``; within a micro-batch a
-job's events are handled as one pandas frame with vectorised running values.
+their progress in a checkpoint. The feed and the job state run the batch
+operators on each micro-batch. What earlier events leave behind per job is a
+small table, written once per micro-batch from the one before, so a retried
+micro-batch writes the same rows again and a restart neither loses nor repeats
+any.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from shelfwise import schemas as S
 from shelfwise.operators import events as E
 from shelfwise.operators import jobs as J
+from shelfwise.operators.common import first_per
+from shelfwise.sources import files
 from shelfwise.sources.tables import read_table
-from shelfwise.streaming.ingest_stream import crawl_event_stream, table_stream
-
-import shelfwise
-
-# Ship this package's code with the pandas functions, so Python workers need
-# no installed copy of it (a cluster may still ship it with --py-files).
-cloudpickle.register_pickle_by_value(shelfwise)
-
-# Plain values used inside the pandas functions (module objects would be
-# imported by name on the workers).
-_COUNT_TYPES = list(E.COUNT_TYPES)
-_TERMINAL_TYPES = list(E.TERMINAL_TYPES)
-_STATUS = dict(E.TERMINAL_STATUS)
-_TIMEOUT_MESSAGE = J.TIMEOUT_MESSAGE
-_MESSAGE_LIMIT = J.ERROR_MESSAGE_LIMIT
-_HEARTBEAT_TIMEOUT = J.HEARTBEAT_TIMEOUT
-_START_TIMEOUT = J.START_TIMEOUT
+from shelfwise.sources.workspace import materialize
+from shelfwise.streaming.ingest_stream import crawl_event_stream
 
 FEED_SCHEMA = ("seq long, kind string, crawl_id long, status string, books_found int, "
                "error_count long")
-FEED_STATE = "count int, has_count boolean, errors long"
+#: What the feed carries on: the last count and the number of crawl errors per crawl id.
+FEED_CARRY = "crawl_id long, books_found int, n_errors long"
+#: The events that decide a job's state, and the latest time seen.
+DECIDING = "seq long, ts timestamp, type string, crawl_id long, books_found int, error string, latest timestamp"
 
 
 def _decoded_stream(spark: SparkSession, events_path: str, max_files: int | None) -> DataFrame:
@@ -50,6 +38,24 @@ def _decoded_stream(spark: SparkSession, events_path: str, max_files: int | None
     return events
 
 
+def _epoch_folder(folder: str, epoch: int) -> str:
+    return f"{folder}/{epoch:012d}"
+
+
+def _before(spark: SparkSession, folder: str, epoch: int | None, schema: str) -> DataFrame:
+    """The table that the last micro-batch before ``epoch`` (None: the last of all) left in ``folder``."""
+    done = [name for name in files.list_names(spark, folder)
+            if files.exists(spark, f"{folder}/{name}/_SUCCESS") and (epoch is None or int(name) < epoch)]
+    if not done:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{folder}/{max(done)}")
+
+
+def _start(events: DataFrame, process: Callable[[DataFrame, int], None], state_dir: str) -> StreamingQuery:
+    return (events.writeStream.foreachBatch(process).option("checkpointLocation", f"{state_dir}/checkpoint")
+            .trigger(availableNow=True).start())
+
+
 def start_error_counts(spark: SparkSession, events_path: str, tables_dir: str, state_dir: str,
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Running crawl-error counts per known job; each trigger rewrites the small count table."""
@@ -74,169 +80,89 @@ def error_counts_after_stream(spark: SparkSession, tables_dir: str, state_dir: s
     return both.groupBy("crawl_job_id").agg(F.sum("n_errors").cast("long").alias("n_errors"))
 
 
-def _feed_rows(key, frames, state):
-    """Feed rows of one job for one trigger, continuing its saved running values."""
-    pdf = pd.concat(list(frames), ignore_index=True).sort_values("seq")
-    if state.exists:
-        count, has_count, errors = state.get
-    else:
-        count, has_count, errors = None, False, 0
-    t = pdf["type"]
-    counts = pdf["books_found"].where(t.isin(_COUNT_TYPES))
-    seeded = counts.copy()
-    if has_count and len(seeded):
-        first = seeded.index[0]
-        if pd.isna(seeded.loc[first]):
-            seeded.loc[first] = count
-    running = seeded.ffill()
-    is_err = (t == "crawl_error").astype("int64")
-    errors_before = errors + is_err.cumsum() - is_err
-    known = pdf["known"].fillna(False).astype(bool)
-    stored_books = pdf["stored_books"]
-    stored_errors = pdf["stored_errors"].fillna(0).astype("int64")
-    terminal = t.isin(_TERMINAL_TYPES) & known
-    status = t.map(_STATUS)
-    progress = t == "progress"
-    out = pd.DataFrame({
-        "seq": pdf["seq"],
-        "kind": ["crawl-job-progress" if p else "crawl-job-updated" for p in progress],
-        "crawl_id": pdf["crawl_id"],
-        "status": status.where(terminal),
-        "books_found": pdf["books_found"].where(progress, running.fillna(stored_books)),
-        "error_count": (stored_errors + errors_before).where(terminal),
-    })[progress | terminal]
-    last_count = running.iloc[-1] if len(running) else None
-    if last_count is not None and not pd.isna(last_count):
-        count, has_count = int(last_count), True
-    state.update((count, has_count, int(errors + is_err.sum())))
-    out["books_found"] = out["books_found"].astype("Int32")
-    out["error_count"] = out["error_count"].astype("Int64")
-    yield out
-
-
 def start_job_change_feed(spark: SparkSession, events_path: str, tables_dir: str, state_dir: str,
                           max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Append the notification feed to ``<state_dir>/feed`` (Parquet, exactly once)."""
+    """Append the notification feed to ``state_dir``; ``read_feed`` gives its rows."""
     state_dir = state_dir.rstrip("/")
-    events = _decoded_stream(spark, events_path, max_files_per_trigger)
-    jobs = read_table(spark, tables_dir, "crawl_jobs").select(
-        F.col("id").alias("crawl_id"), F.col("books_found").alias("stored_books"), F.lit(True).alias("known"))
-    stored_errors = J.error_counts(read_table(spark, tables_dir, "crawl_job_errors")).select(
-        F.col("crawl_job_id").alias("crawl_id"), F.col("n_errors").alias("stored_errors"))
-    relevant = (events.where(F.col("type").isin("progress", "crawl_error", *E.TERMINAL_TYPES))
-                .select("seq", "crawl_id", "type", "books_found")
-                .join(jobs, "crawl_id", "left").join(stored_errors, "crawl_id", "left"))
-    feed = relevant.groupBy("crawl_id").applyInPandasWithState(
-        _feed_rows, FEED_SCHEMA, FEED_STATE, "append", GroupStateTimeout.NoTimeout)
-    return (feed.writeStream.format("parquet").outputMode("append")
-            .option("path", f"{state_dir}/feed")
-            .option("checkpointLocation", f"{state_dir}/checkpoint")
-            .trigger(availableNow=True).start())
-
 
-JOB_STATE_SCHEMA = ("crawl_id long, source_name string, started_at timestamp, finished_at timestamp, "
-                    "status string, books_found int, error_message string, last_heartbeat_at timestamp, "
-                    "timed_out boolean, version long")
-JOB_STATE = ("source_name string, started_at timestamp, finished_at timestamp, status string, "
-             "books_found int, error_message string, last_heartbeat_at timestamp, "
-             "status_seq long, count_seq long, message_seq long, heartbeat_seq long, version long")
-
-
-def _plain(v):
-    """A state value as a plain Python object (None for NaN/NaT)."""
-    if v is None:
-        return None
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        return v
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime()
-    if hasattr(v, "item"):
-        return v.item()
-    return v
-
-
-def _job_state_rows(key, frames, state, heartbeat_timeout: dt.timedelta = _HEARTBEAT_TIMEOUT,
-                    start_timeout: dt.timedelta = _START_TIMEOUT):
-    """Fold one job's new events into its state; time it out when event time passes
-    its deadline while it is still RUNNING."""
-    cols = ["source_name", "started_at", "finished_at", "status", "books_found", "error_message",
-            "last_heartbeat_at", "status_seq", "count_seq", "message_seq", "heartbeat_seq", "version"]
-    st = dict(zip(cols, state.get)) if state.exists else None
-    if state.hasTimedOut:
-        if st is None or st["status"] != "RUNNING":
-            return
-        deadline = pd.Timestamp(state.getCurrentWatermarkMs(), unit="ms")
-        st.update(status="FAILED", finished_at=deadline.to_pydatetime(), error_message=_TIMEOUT_MESSAGE,
-                  version=st["version"] + 1)
-        state.update(tuple(_plain(st[c]) for c in cols))
-        yield pd.DataFrame([{**{c: st[c] for c in cols[:7]}, "crawl_id": key[0], "timed_out": True,
-                             "version": st["version"]}])
-        return
-    pdf = pd.concat(list(frames), ignore_index=True).sort_values("seq")
-    starts = pdf[pdf["type"] == "start"]
-    if st is None:
-        if starts.empty:
-            return
-        s0 = starts.iloc[0]
-        st = {"source_name": s0["source_name"], "started_at": s0["started_at"],
-              "finished_at": s0["finished_at"], "status": s0["status"], "books_found": s0["stored_books"],
-              "error_message": s0["error_message"], "last_heartbeat_at": s0["last_heartbeat_at"],
-              "status_seq": -1, "count_seq": -1, "message_seq": -1, "heartbeat_seq": -1, "version": 0}
-    ev = pdf[pdf["type"] != "start"]
-    t = ev["type"]
-    terminal = ev[t.isin(_TERMINAL_TYPES)]
-    if len(terminal) and terminal["seq"].iloc[-1] > st["status_seq"]:
-        last = terminal.iloc[-1]
-        st["status"] = _STATUS[last["type"]]
-        st["finished_at"], st["status_seq"] = last["ts"], last["seq"]
-    counted = ev[t.isin(_COUNT_TYPES)]
-    if len(counted) and counted["seq"].iloc[-1] > st["count_seq"]:
-        st["books_found"], st["count_seq"] = int(counted["books_found"].iloc[-1]), counted["seq"].iloc[-1]
-    errors = ev[t == "error"]
-    if len(errors) and errors["seq"].iloc[-1] > st["message_seq"]:
-        st["error_message"] = errors["error"].iloc[-1][:_MESSAGE_LIMIT]
-        st["message_seq"] = errors["seq"].iloc[-1]
-    beats = ev[t == "heartbeat"]
-    if len(beats) and beats["seq"].iloc[-1] > st["heartbeat_seq"]:
-        st["last_heartbeat_at"], st["heartbeat_seq"] = beats["ts"].iloc[-1], beats["seq"].iloc[-1]
-    st["version"] += 1
-    state.update(tuple(_plain(st[c]) for c in cols))
-    if st["status"] == "RUNNING":
-        hb = st["last_heartbeat_at"]
-        base = pd.Timestamp(hb) + heartbeat_timeout if hb is not None and not pd.isna(hb) \
-            else pd.Timestamp(st["started_at"]) + start_timeout
-        deadline_ms = int(base.value // 1_000_000) + 1
-        state.setTimeoutTimestamp(max(deadline_ms, state.getCurrentWatermarkMs() + 1))
-    yield pd.DataFrame([{**{c: st[c] for c in cols[:7]}, "crawl_id": key[0], "timed_out": False,
-                         "version": st["version"]}])
-
-
-def start_job_state(spark: SparkSession, events_path: str, jobs_path: str, state_dir: str,
-                    lateness: str = "30 minutes") -> StreamingQuery:
-    """Live job state: job starts and crawler events, folded per job with an event-time
-    timeout that fails a RUNNING job once the watermark passes its silence deadline."""
+    def process(batch: DataFrame, epoch: int) -> None:
+        events = materialize(batch, "feed-events")
+        carried = _before(spark, f"{state_dir}/carried", epoch, FEED_CARRY)
+        earlier = carried.select("crawl_id", F.col("books_found").alias("counted"))
+        jobs = read_table(spark, tables_dir, "crawl_jobs")
+        jobs = (jobs.join(earlier, F.col("id") == F.col("crawl_id"), "left")
+                .withColumn("books_found", F.coalesce("counted", "books_found")).drop("crawl_id", "counted"))
+        errors = read_table(spark, tables_dir, "crawl_job_errors")
+        counted = (J.error_counts(errors).union(carried.select("crawl_id", "n_errors"))
+                   .groupBy("crawl_job_id").agg(F.sum("n_errors").alias("n_errors")))
+        feed = J.job_change_feed(events, jobs, errors, counted=counted)
+        feed.write.mode("overwrite").parquet(_epoch_folder(f"{state_dir}/feed", epoch))
+
+        has_count = F.col("type").isin(*E.COUNT_TYPES)
+        here = events.groupBy("crawl_id").agg(
+            F.max_by("books_found", F.when(has_count, F.col("seq"))).alias("last_count"),
+            F.count_if(F.col("type") == "crawl_error").alias("errors_here"))
+        (carried.join(here, "crawl_id", "full_outer")
+         .select("crawl_id", F.coalesce("last_count", "books_found").alias("books_found"),
+                 (F.coalesce("n_errors", F.lit(0)) + F.coalesce("errors_here", F.lit(0))).alias("n_errors"))
+         .write.mode("overwrite").parquet(_epoch_folder(f"{state_dir}/carried", epoch)))
+
+    events = _decoded_stream(spark, events_path, max_files_per_trigger).where(
+        F.col("type").isin("progress", "crawl_error", *E.TERMINAL_TYPES))
+    return _start(events.select("seq", "crawl_id", "type", "books_found"), process, state_dir)
+
+
+def read_feed(spark: SparkSession, state_dir: str) -> DataFrame:
+    """All feed rows so far."""
+    return spark.read.schema(FEED_SCHEMA).parquet(f"{state_dir.rstrip('/')}/feed/*")
+
+
+def _deciding(events: DataFrame) -> DataFrame:
+    """Of each crawl id, the last event that ended it, counted, failed, beat and told progress.
+
+    All others are overwritten by these, whatever the order they come in.
+    """
+    t = F.col("type")
+    roles = F.array_compact(F.array(
+        F.when(t.isin(*E.TERMINAL_TYPES), F.lit("end")), F.when(t.isin(*E.COUNT_TYPES), F.lit("count")),
+        F.when(t == "error", F.lit("error")), F.when(t == "heartbeat", F.lit("beat")),
+        F.when(t == "progress", F.lit("progress"))))
+    last = first_per(events.withColumn("role", F.explode(roles)), ["crawl_id", "role"], [F.col("seq").desc()])
+    return last.drop("role").dropDuplicates(["seq"])
+
+
+def start_job_state(spark: SparkSession, events_path: str, state_dir: str,
+                    max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep the events that decide each job's state, a handful per job, in ``state_dir``.
+
+    Events of jobs that aren't known yet are kept as well, and late events
+    count, since nothing is final before ``job_states`` reads it.
+    """
     state_dir = state_dir.rstrip("/")
-    events = _decoded_stream(spark, events_path, None).where(
-        F.col("type").isin("progress", "heartbeat", *E.TERMINAL_TYPES))
-    ev = events.select(
-        "seq", "ts", "crawl_id", "type", "books_found", "error",
-        F.lit(None).cast("string").alias("source_name"), F.lit(None).cast("timestamp").alias("started_at"),
-        F.lit(None).cast("timestamp").alias("finished_at"), F.lit(None).cast("string").alias("status"),
-        F.lit(None).cast("int").alias("stored_books"), F.lit(None).cast("string").alias("error_message"),
-        F.lit(None).cast("timestamp").alias("last_heartbeat_at"))
-    jobs = table_stream(spark, jobs_path, S.CRAWL_JOBS)
-    starts = jobs.select(
-        F.lit(-1).cast("long").alias("seq"), F.col("started_at").alias("ts"), F.col("id").alias("crawl_id"),
-        F.lit("start").alias("type"), F.lit(None).cast("int").alias("books_found"),
-        F.lit(None).cast("string").alias("error"), "source_name", "started_at", "finished_at", "status",
-        F.col("books_found").alias("stored_books"), "error_message", "last_heartbeat_at")
-    unioned = ev.unionByName(starts).withWatermark("ts", lateness)
-    out = unioned.groupBy("crawl_id").applyInPandasWithState(
-        _job_state_rows, JOB_STATE_SCHEMA, JOB_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    return (out.writeStream.format("parquet").outputMode("append")
-            .option("path", f"{state_dir}/states")
-            .option("checkpointLocation", f"{state_dir}/checkpoint")
-            .trigger(availableNow=True).start())
+
+    def process(batch: DataFrame, epoch: int) -> None:
+        earlier = _before(spark, f"{state_dir}/deciding", epoch, DECIDING)
+        both = materialize(earlier.unionByName(batch.withColumn("latest", F.col("ts"))), "job-events")
+        latest = both.agg(F.max("latest")).scalar()
+        (_deciding(both.where("type IS NOT NULL")).withColumn("latest", latest)
+         .write.mode("overwrite").parquet(_epoch_folder(f"{state_dir}/deciding", epoch)))
+
+    events = _decoded_stream(spark, events_path, max_files_per_trigger)
+    return _start(events.select("seq", "ts", "type", "crawl_id", "books_found", "error"), process, state_dir)
+
+
+def job_states(spark: SparkSession, tables_dir: str, state_dir: str) -> DataFrame:
+    """The state of every job by the events so far, with ``timed_out``.
+
+    A running job that was silent for too long at the latest event time shows as
+    failed. That is worked out when asked, so a later sign of life undoes it.
+    """
+    deciding = _before(spark, f"{state_dir.rstrip('/')}/deciding", None, DECIDING)
+    folded = materialize(J.fold_job_events(read_table(spark, tables_dir, "crawl_jobs"), deciding), "jobs")
+    latest = deciding.agg(F.max("latest")).first()[0]
+    as_of = F.lit(latest).cast("timestamp")
+    states, _ = J.expire_stale_jobs(folded, J.latest_progress(deciding), as_of)
+    late = J.stale_jobs(folded, as_of).select("id", F.lit(True).alias("late"))
+    return (states.join(late, "id", "left")
+            .select(F.col("id").alias("crawl_id"), *[c for c in states.columns if c != "id"],
+                    F.coalesce("late", F.lit(False)).alias("timed_out")))

@@ -6,7 +6,12 @@ import time
 import pyarrow.parquet as pq
 import pytest
 
+from pyspark.sql import functions as F
+
+from shelfwise.operators import events as events_of
+from shelfwise.operators import jobs as jobs_of
 from shelfwise.plans import crawl_runs, ingest_runs, stream_runs
+from shelfwise.sources.tables import read_table
 from shelfwise.streaming import ingest_stream, job_streams
 
 
@@ -59,19 +64,43 @@ def test_stream_feed_equals_batch_after_restart(spark, small_dir, split_log, tmp
     q.awaitTermination()
     q = job_streams.start_job_change_feed(spark, split_log, small_dir, state, max_files_per_trigger=1)
     q.awaitTermination()
-    got = sorted(map(tuple, spark.read.schema(job_streams.FEED_SCHEMA).parquet(f"{state}/feed").collect()))
+    got = sorted(map(tuple, job_streams.read_feed(spark, state).collect()))
     want = sorted(map(tuple, crawl_runs.job_change_feed(spark, small_dir).collect()))
     assert got == want
 
 
-def test_stream_job_state_folds_events(spark, small_dir, tmp_path):
-    states = {r["crawl_id"]: r for r in stream_runs.stream_job_state(spark, small_dir, str(tmp_path / "js")).collect()}
-    folded = {r["id"]: r for r in crawl_runs.fold_job_events(spark, small_dir).collect()}
-    assert set(states) == set(folded)
-    for i, f in folded.items():
-        s = states[i]
-        if not s["timed_out"]:
-            assert (s["status"], s["books_found"], s["last_heartbeat_at"]) == \
-                (f["status"], f["books_found"], f["last_heartbeat_at"])
-        else:
-            assert s["status"] == "FAILED"
+def _timed_out_by_batch(spark, tables):
+    """Folded jobs, with silent ones failed at the log's latest time."""
+    events, _ = events_of.decode_events(read_table(spark, tables, "crawl_events"))
+    latest = F.lit(events.agg(F.max("ts")).first()[0])
+    folded = crawl_runs.fold_job_events(spark, tables)
+    return jobs_of.expire_stale_jobs(folded, jobs_of.latest_progress(events), latest)[0]
+
+
+@pytest.mark.parametrize("files_at_once", [None, 1])
+def test_stream_job_state_equals_batch(spark, small_dir, split_log, tmp_path, files_at_once):
+    state = str(tmp_path / "js")
+    job_streams.start_job_state(spark, split_log, state, files_at_once).awaitTermination()
+    states = job_streams.job_states(spark, small_dir, state)
+    assert "Python" not in states._jdf.queryExecution().toString()
+    want = _timed_out_by_batch(spark, small_dir)
+    assert sorted(map(repr, states.drop("timed_out").collect())) == \
+        sorted(map(repr, want.withColumnRenamed("id", "crawl_id").collect()))
+
+
+def test_stream_ingest_equals_batch_in_every_table(spark, small_dir, split_log, tmp_path):
+    state = str(tmp_path / "all")
+    query, job = ingest_stream.start_stream_ingest(spark, split_log, small_dir, state, max_files_per_trigger=2)
+    query.awaitTermination()
+    final = job.finish()
+    batch = {"quarantine": ingest_runs.upsert_quarantine, "barcodes": ingest_runs.replace_barcodes,
+             "quarantine_barcodes": ingest_runs.replace_quarantine_barcodes}
+    for name, run in batch.items():
+        want = run(spark, small_dir)
+        got = spark.read.parquet(f"{final}/{name}.parquet").select(*want.columns)
+        assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect())), name
+    reasons = job.rejects().groupBy("reason").count().collect()
+    counts = {r["reason"]: r["count"] for r in reasons}
+    assert counts.get("unknown_source", 0) == ingest_runs.unknown_source_listings(spark, small_dir).count()
+    undecodable = sum(n for reason, n in counts.items() if not reason.startswith("unknown_") or reason == "unknown_type")
+    assert undecodable == ingest_runs.event_rejects(spark, small_dir).count()
