@@ -28,6 +28,14 @@ def top_per(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int,
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 
 
+def in_order(sort: Sequence[tuple[str, bool]]) -> list[Column]:
+    """Sort columns from pairs of a name and whether it ascends.
+
+    Nulls come last in an ascending column and first in a descending one.
+    """
+    return [F.col(name).asc_nulls_last() if up else F.col(name).desc_nulls_first() for name, up in sort]
+
+
 def priority_of(sources: DataFrame) -> DataFrame:
     """``(source_name, priority)`` for exact, case-sensitive source names."""
     return sources.select(F.col("name").alias("source_name"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfwise import schemas as S
 from shelfwise.functions.isbn import is_valid_isbn
-from shelfwise.operators.scan import ordered_scan
+from shelfwise.operators.scan import ordered_scan, range_cuts
 
 EVENT_TYPES = ("book", "progress", "heartbeat", "crawl_error", "completed", "error", "cancelled")
 COUNT_TYPES = ("progress", "completed", "cancelled")
@@ -160,30 +160,21 @@ def assign_batches(events: DataFrame, size: int = BATCH_SIZE, stage=None) -> Dat
     The buffer closes at ``size`` books, or at any terminal event when it is
     not empty; the last partial batch counts too. Returns ``(seq, crawl_id,
     batch_id, position)`` per book event, batch ids 0, 1, 2, ... in seq order.
-    Running counts use ``ordered_scan``, so no single task sees the whole log.
-    ``stage``, when given, materializes the scanned counts that three later
-    steps share.
+    Every running value comes from ``ordered_scan``, so neither the log nor a
+    long stretch without a terminal event lands in a single task. ``stage``,
+    when given, materializes the scans that the next ones build on.
     """
+    stage = stage or (lambda df: df)
+    is_book = F.col("is_book")
     ev = events.where(F.col("type").isin("book", *TERMINAL_TYPES)).select(
         "seq", "crawl_id", (F.col("type") == "book").alias("is_book"))
-    scanned = ordered_scan(
-        ev, "seq",
-        sums={"books_upto": F.col("is_book").cast("long"),
-              "terms_upto": (~F.col("is_book")).cast("long")})
-    if stage is not None:
-        scanned = stage(scanned)
-    books = scanned.where("is_book").select("seq", "crawl_id", F.col("terms_upto").alias("segment"),
-                                            "books_upto")
-    closers = scanned.where(~F.col("is_book")).select(
-        F.col("terms_upto").alias("segment"), F.col("books_upto").alias("base"))
-    placed = (books.join(closers, "segment", "left")
-              .withColumn("position", F.col("books_upto") - F.coalesce("base", F.lit(0)))
-              .withColumn("sub", F.expr(f"(position - 1) div {size}")))
-    segments = placed.groupBy("segment").agg(
-        F.expr(f"(max(position) + {size - 1}) div {size}").alias("n_batches"))
-    offsets = ordered_scan(segments, "segment", sums={"first_batch": F.col("n_batches")},
-                           inclusive=False)
-    return (placed.join(offsets.select("segment", "first_batch"), "segment")
-            .select("seq", "crawl_id", (F.col("first_batch") + F.col("sub")).alias("batch_id"),
-                    F.col("position").cast("int").alias("position"))
-            .withColumn("position", F.expr(f"cast((position - 1) % {size} + 1 as int)")))
+    cuts = range_cuts(ev, "seq")
+    counted = stage(ordered_scan(ev, "seq", sums={"books_upto": is_book.cast("long")}, cuts=cuts))
+    flushed = F.when(~is_book, F.col("books_upto"))
+    since = stage(ordered_scan(counted, "seq", lasts={"base": flushed}, inclusive=False, cuts=cuts)
+                  .withColumn("position", F.col("books_upto") - F.coalesce("base", F.lit(0))))
+    cut_here = F.when(~is_book, F.expr(f"(position + {size - 1}) div {size}"))
+    numbered = ordered_scan(since, "seq", sums={"first_batch": cut_here}, cuts=cuts)
+    return numbered.where(is_book).select(
+        "seq", "crawl_id", F.expr(f"first_batch + (position - 1) div {size}").alias("batch_id"),
+        F.expr(f"cast((position - 1) % {size} + 1 as int)").alias("position"))

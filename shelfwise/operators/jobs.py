@@ -17,11 +17,13 @@ the events is combined map-side.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise import schemas as S
+from shelfwise.operators.common import in_order, top_per
 from shelfwise.operators.events import COUNT_TYPES, TERMINAL_TYPES
 from shelfwise.operators.numbering import number_rows
 from shelfwise.operators.scan import ordered_scan
@@ -139,13 +141,17 @@ def error_counts(errors: DataFrame) -> DataFrame:
     return errors.groupBy("crawl_job_id").agg(F.count("*").alias("n_errors"))
 
 
-def job_report(jobs: DataFrame, counts: DataFrame) -> DataFrame:
-    """Jobs with their error count (0 if none), numbered newest start first."""
+def with_error_counts(jobs: DataFrame, counts: DataFrame) -> DataFrame:
+    """Jobs with their ``error_count``, 0 if they have none."""
     c = counts.select(F.col("crawl_job_id").alias("_cid"), "n_errors")
-    j = (jobs.join(c, jobs["id"] == c["_cid"], "left")
-         .withColumn("error_count", F.coalesce("n_errors", F.lit(0)).cast("long"))
-         .drop("_cid", "n_errors"))
-    numbered = number_rows(j, [F.col("started_at").desc(), F.col("id").desc()])
+    return (jobs.join(c, jobs["id"] == c["_cid"], "left")
+            .withColumn("error_count", F.coalesce("n_errors", F.lit(0)).cast("long"))
+            .drop("_cid", "n_errors"))
+
+
+def job_report(jobs: DataFrame, counts: DataFrame) -> DataFrame:
+    """Jobs with their error count, numbered newest start first."""
+    numbered = number_rows(with_error_counts(jobs, counts), [F.col("started_at").desc(), F.col("id").desc()])
     return numbered.select("position", *S.JOB_COLUMNS, "error_count")
 
 
@@ -156,6 +162,19 @@ def job_errors(errors: DataFrame, job_ids: DataFrame) -> DataFrame:
         "id", "crawl_job_id", "message", "url", "occurred_at")
 
 
+def job_errors_page(errors: DataFrame, job_ids: DataFrame, sort: Sequence[tuple[str, bool]], page: int,
+                    size: int) -> DataFrame:
+    """One page (from 0) of each job's errors in the caller's order.
+
+    ``position`` counts a job's errors from 1. ``sort`` holds pairs of a column
+    and whether it ascends; ties go by id, then message.
+    """
+    first = top_per(job_errors(errors, job_ids), ["crawl_job_id"],
+                    [*in_order(sort), F.col("id"), F.col("message")], (page + 1) * size, "position")
+    return first.where(F.col("position") > page * size).select(
+        "crawl_job_id", F.col("position").cast("long").alias("position"), "id", "message", "url", "occurred_at")
+
+
 def job_change_feed(events: DataFrame, jobs: DataFrame, errors: DataFrame,
                     opened: DataFrame | None = None, counted: DataFrame | None = None) -> DataFrame:
     """Progress notices for any crawl id, and an update per terminal event of a known job.

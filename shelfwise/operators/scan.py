@@ -2,7 +2,8 @@
 
 A running sum over ``seq`` for a whole table, or for one key that holds a
 large share of the rows, would put every row through a single window task.
-Instead rows are cut into ranges of the order column. Each range computes its
+Instead rows are cut into ranges of the order column that hold about equally
+many rows, whatever gaps the column has. Each range computes its
 local running values with a window; a per-range summary (one row per key and
 range) gives the carry from earlier ranges with a small window; the carry is
 joined back. Every window partition is bounded by one range of one key.
@@ -10,53 +11,59 @@ joined back. Every window partition is bounded by one range of one key.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET = "_range"
 
 
-def _bucket_count(df: DataFrame) -> int:
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(64, parts * 16)
+def range_cuts(df: DataFrame, order: str, n_ranges: int | None = None) -> list[float]:
+    """Values of ``order`` that cut ``df`` into ranges of about equally many rows."""
+    if n_ranges is None:
+        n_ranges = max(64, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")) * 16)
+    shares = [i / n_ranges for i in range(1, n_ranges)]
+    return sorted(set(df.approxQuantile(order, shares, 0.25 / n_ranges)))
+
+
+def with_range(df: DataFrame, order: str, cuts: Sequence[float]) -> DataFrame:
+    """Add the number of the range that each row's ``order`` falls into."""
+    if not cuts:
+        return df.withColumn(BUCKET, F.lit(0.0))
+    splits = [float("-inf"), *cuts, float("inf")]
+    return Bucketizer(splits=splits, inputCol=order, outputCol=BUCKET).transform(df)
 
 
 def ordered_scan(df: DataFrame, order: str, *, keys: tuple[str, ...] = (),
                  sums: dict[str, Column] | None = None,
                  lasts: dict[str, Column] | None = None,
-                 inclusive: bool = True, n_buckets: int | None = None) -> DataFrame:
+                 inclusive: bool = True, cuts: Sequence[float] | None = None) -> DataFrame:
     """Add running sums and last non-null values over ``order`` within ``keys``.
 
     ``sums`` maps a new column name to a numeric expression; ``lasts`` maps a
     new column name to an expression whose latest non-null value (by
     ``order``) is wanted. With ``inclusive`` the current row counts, else only
-    strictly earlier rows. ``order`` must be unique within ``keys`` and
-    integral.
+    strictly earlier rows. ``order`` must be unique within ``keys``, integral
+    and never null. Several scans of the same rows can share their
+    ``range_cuts``.
     """
     sums = sums or {}
     lasts = lasts or {}
-    bounds = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi")).first()
-    lo, hi = bounds["lo"], bounds["hi"]
-    if lo is None:
-        lo, hi = 0, 0
-    nb = n_buckets or _bucket_count(df)
-    width = max(1, (int(hi) - int(lo)) // nb + 1)
-
+    ranged = with_range(df, order, range_cuts(df, order) if cuts is None else cuts)
     vals = {f"_s_{n}": c for n, c in sums.items()}
     vals.update({f"_l_{n}": c for n, c in lasts.items()})
-    d = df.select("*", *[c.alias(n) for n, c in vals.items()],
-                  F.expr(f"(`{order}` - {int(lo)}) div {width}").alias(BUCKET))
+    ranged = ranged.select("*", *[c.alias(n) for n, c in vals.items()])
 
     frame_end = Window.currentRow if inclusive else -1
     local = Window.partitionBy(*keys, BUCKET).orderBy(order).rowsBetween(
         Window.unboundedPreceding, frame_end)
-    d = d.select("*",
-                 *[F.sum(f"_s_{n}").over(local).alias(f"_ls_{n}") for n in sums],
-                 *[F.last(f"_l_{n}", ignorenulls=True).over(local).alias(f"_ll_{n}") for n in lasts])
+    d = ranged.select("*",
+                      *[F.sum(f"_s_{n}").over(local).alias(f"_ls_{n}") for n in sums],
+                      *[F.last(f"_l_{n}", ignorenulls=True).over(local).alias(f"_ll_{n}") for n in lasts])
 
-    summary = df.select(*keys, order, *[c.alias(n) for n, c in vals.items()],
-                        F.expr(f"(`{order}` - {int(lo)}) div {width}").alias(BUCKET))
-    summary = summary.groupBy(*keys, BUCKET).agg(
+    summary = ranged.groupBy(*keys, BUCKET).agg(
         *[F.sum(f"_s_{n}").alias(f"_ts_{n}") for n in sums],
         *[F.max_by(f"_l_{n}", F.when(F.col(f"_l_{n}").isNotNull(), F.col(order))).alias(f"_tl_{n}")
           for n in lasts])

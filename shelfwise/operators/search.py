@@ -4,31 +4,35 @@ Queries are compared with rows of a searched table (books keyed by ``isbn``,
 or pending quarantine rows keyed by ``id``) without forming every
 (query, row) pair:
 
-* Prefix and author matches join on short keys. A title yields, at its start
-  and after each space, its next 1..3 characters; an author yields every
-  substring of 1..3 characters. A query's key is the first (up to 3)
-  characters of its literal prefix. Candidates are then checked exactly.
-  Only queries that begin with a wildcard have no key; they are checked
-  against every row, as their result may be every row.
+* A title or author that matches holds every literal stretch of the query. So
+  prefix and author matches join on the query's rarest piece of 3 characters,
+  counted over the searched rows: a common beginning such as "the" brings up
+  only rows that also hold the rarest part. Queries without a literal stretch
+  of 3 characters join on the 1 or 2 that they have. Candidates are then
+  checked exactly. Only patterns without any literal character are checked
+  against every row, as their result is nearly every row.
 * Fuzzy matches use prefix filtering (Bayardo, Ma and Srikant, WWW 2007):
   with trigrams ordered rarest first, two sets with Jaccard similarity of at
   least t share a trigram among the first ``|x| - ceil(t |x|) + 1`` of each.
   Candidates from those prefixes are checked with the exact similarity, so
-  the result is exact while common trigrams never pair every title with
-  every query.
+  the result is exact. Common trigrams come last in that order, so they
+  pair few texts, though at so low a threshold not none.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise import schemas as S
 from shelfwise.functions import text as X
-from shelfwise.operators.common import top_per
+from shelfwise.operators.common import in_order, top_per
+from shelfwise.operators.numbering import number_rows
 from shelfwise.sources.workspace import materialize
 
-KEY_LEN = 3
+PIECE = 3
 THRESHOLD_TENTHS = 3
 PAGE_SIZE = 20
 
@@ -38,15 +42,30 @@ def search_texts(args: DataFrame) -> DataFrame:
     return args.where(~X.is_blank(F.col("arg"))).select(F.col("arg").alias("q")).distinct()
 
 
+def _substrings(texts: Column, lengths: list[int]) -> Column:
+    """Distinct substrings of the given lengths of all ``texts``; shorter ones at their ends."""
+    def of(text: Column) -> Column:
+        places = F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1)))
+        return F.flatten(F.transform(places, lambda i: F.array(*[F.substring(text, i, F.lit(n)) for n in lengths])))
+
+    return F.array_distinct(F.flatten(F.transform(texts, of)))
+
+
 def prepare_queries(queries: DataFrame) -> DataFrame:
-    """Add the folded query, its LIKE pattern, literal-prefix key and trigrams."""
+    """Add the folded query, its LIKE pattern, literal pieces and trigrams.
+
+    ``start`` is the literal text before the first wildcard, ``inner`` the
+    first literal stretch.
+    """
     lq = X.fold_case(F.col("q"))
     literal = F.regexp_replace(F.regexp_extract(lq, r"\A((?:\\.|[^%_\\])*)", 1), r"\\(.)", "$1")
-    inner = F.regexp_replace(F.regexp_extract(lq, r"((?:\\.|[^%_\\])+)", 1), r"\\(.)", "$1")
+    stretches = F.transform(F.regexp_extract_all(lq, F.lit(r"(?:\\.|[^%_\\])+"), F.lit(0)),
+                            lambda s: F.regexp_replace(s, r"\\(.)", "$1"))
+    pieces = F.filter(_substrings(stretches, [PIECE]), lambda p: F.length(p) == PIECE)
     return queries.select(
         "q", lq.alias("lq"), X.like_pattern(lq).alias("pat"), X.has_wildcards(F.col("q")).alias("wild"),
-        F.substring(literal, 1, KEY_LEN).alias("qkey"), F.substring(inner, 1, KEY_LEN).alias("ikey"),
-        X.trigrams(F.col("q")).alias("qtri"))
+        literal.alias("start"), F.coalesce(F.get(stretches, F.lit(0)), F.lit("")).alias("inner"),
+        pieces.alias("pieces"), X.trigrams(F.col("q")).alias("qtri"))
 
 
 def prepare_rows(rows: DataFrame, key: str) -> DataFrame:
@@ -58,46 +77,41 @@ def prepare_rows(rows: DataFrame, key: str) -> DataFrame:
                        X.trigrams(F.col("title")).alias("ttri"))
 
 
-def _title_keys(rows: DataFrame, key: str) -> DataFrame:
-    starts = F.filter(F.sequence(F.lit(1), F.greatest(F.length("lt"), F.lit(1))),
-                      lambda i: (i == 1) | (F.substring(F.col("lt"), i - 1, 1) == " "))
-    keyed = rows.select(key, F.col("lt"), F.explode(starts).alias("p"))
-    keyed = keyed.select(key, F.explode(F.sequence(F.lit(1), F.lit(KEY_LEN))).alias("k"), "p", "lt")
-    return (keyed.where(F.col("p") + F.col("k") - 1 <= F.length("lt"))
-            .select(key, F.expr("substring(lt, p, k)").alias("qkey")).distinct())
+def _word_starts() -> Column:
+    """The first and the first two characters at a title's start and after each space."""
+    places = F.filter(F.sequence(F.lit(1), F.greatest(F.length("lt"), F.lit(1))),
+                      lambda i: (i == 1) | (F.substring(F.col("lt"), i - 1, F.lit(1)) == " "))
+    return F.array_distinct(F.flatten(F.transform(
+        places, lambda i: F.array(*[F.substring(F.col("lt"), i, F.lit(n)) for n in (1, 2)]))))
 
 
-def _substring_keys(rows: DataFrame, key: str, texts: Column) -> DataFrame:
-    """Every substring of 1..3 characters of each text in ``texts`` (an array), per row."""
-    a = rows.select(key, F.explode(texts).alias("a"))
-    a = a.select(key, "a", F.explode(F.sequence(F.lit(1), F.greatest(F.length("a"), F.lit(1)))).alias("p"))
-    a = a.select(key, "a", "p", F.explode(F.sequence(F.lit(1), F.lit(KEY_LEN))).alias("k"))
-    return (a.where(F.col("p") + F.col("k") - 1 <= F.length("a"))
-            .select(key, F.expr("substring(a, p, k)").alias("qkey")).distinct())
+def _candidates(q: DataFrame, rows: DataFrame, texts: Column, key: str, starts: Column | None = None) -> DataFrame:
+    """(query, row) pairs that can match one of a row's ``texts``, each once.
 
-
-def _author_keys(rows: DataFrame, key: str) -> DataFrame:
-    return _substring_keys(rows, key, F.col("la"))
-
-
-def _candidates(q: DataFrame, rows: DataFrame, keys: DataFrame, key: str,
-                anywhere: DataFrame | None = None) -> DataFrame:
-    """(query, row) pairs that can match.
-
-    A query with a literal prefix joins on ``keys``. One that begins with a
-    wildcard but holds a literal run joins that run's first characters with
-    ``anywhere`` (substrings at any position; ``keys`` when omitted). Only a
-    pattern with no literal character at all (``%``, ``_%`` ...) is paired
-    with every row, as it matches nearly every row.
+    A query that begins with 1 or 2 literal characters and has no longer
+    stretch joins on ``starts``, where given: the places it can begin at.
     """
-    anywhere = keys if anywhere is None else anywhere
-    keyed = q.where(F.length("qkey") > 0).join(keys, "qkey").select("q", key)
-    inner = (q.where((F.length("qkey") == 0) & (F.length("ikey") > 0))
-             .select("q", F.col("ikey").alias("qkey")).join(anywhere, "qkey").select("q", key))
-    open_q = q.where(F.length("ikey") == 0).select("q", F.lit(0).alias("_all"))
-    everything = rows.select(key, F.lit(0).alias("_all"))
-    unkeyed = open_q.join(everything, "_all").select("q", key)
-    return keyed.unionByName(inner).distinct().unionByName(unkeyed)
+    held = rows.select(key, F.explode(_substrings(texts, [PIECE])).alias("piece"))
+    asked = q.select("q", F.explode("pieces").alias("piece"))
+    common = held.join(asked.select("piece").distinct(), "piece", "left_semi").groupBy("piece").count()
+    rarest = (asked.join(common, "piece", "left").groupBy("q")
+              .agg(F.min(F.struct(F.coalesce("count", F.lit(0)).alias("n"), "piece")).alias("least"))
+              .select("q", "least.piece"))
+    by_piece = rarest.join(held, "piece").select("q", key)
+
+    short = q.where((F.size("pieces") == 0) & (F.length("inner") > 0))
+    anywhere = rows.select(key, F.explode(_substrings(texts, [1, 2])).alias("part"))
+    if starts is None:
+        by_part = short.select("q", F.substring("inner", 1, 2).alias("part")).join(anywhere, "part")
+    else:
+        begins = rows.select(key, F.explode(starts).alias("part"))
+        by_part = (short.where(F.length("start") > 0).select("q", F.substring("start", 1, 2).alias("part"))
+                   .join(begins, "part").select("q", key)
+                   .union(short.where(F.length("start") == 0).select("q", F.substring("inner", 1, 2).alias("part"))
+                          .join(anywhere, "part").select("q", key)))
+    open_q = q.where(F.length("inner") == 0).select("q", F.lit(0).alias("_all"))
+    unkeyed = open_q.join(rows.select(key, F.lit(0).alias("_all")), "_all")
+    return by_piece.union(by_part.select("q", key)).union(unkeyed.select("q", key))
 
 
 def _prefix_test(q_lq: Column, pat: Column, wild: Column, text: Column) -> Column:
@@ -115,7 +129,7 @@ def match_title_prefix(rows: DataFrame, queries: DataFrame, key: str = "isbn") -
 
 
 def _prefix_pairs(q: DataFrame, r: DataFrame, key: str) -> DataFrame:
-    cand = _candidates(q, r, _title_keys(r, key), key, _substring_keys(r, key, F.array("lt")))
+    cand = _candidates(q, r, F.array("lt"), key, _word_starts())
     c = cand.repartition(_parallelism(cand), "q", key).join(q, "q").join(r.select(key, "lt"), key)
     is_prefix = _prefix_test(F.col("lq"), F.col("pat"), F.col("wild"), F.col("lt"))
     after = _after_space_test(F.col("lq"), F.col("pat"), F.col("wild"), F.col("lt"))
@@ -129,7 +143,7 @@ def match_authors(rows: DataFrame, queries: DataFrame, key: str = "isbn") -> Dat
 
 
 def _author_pairs(q: DataFrame, r: DataFrame, key: str) -> DataFrame:
-    cand = _candidates(q, r, _author_keys(r, key), key)
+    cand = _candidates(q, r, F.col("la"), key)
     c = cand.repartition(_parallelism(cand), "q", key).join(q, "q").join(r.select(key, "la"), key)
     hit = F.exists(F.col("la"), lambda a: F.when(
         F.col("wild"), F.like(a, F.concat(F.lit("%"), F.col("pat"), F.lit("%"))))
@@ -154,11 +168,6 @@ def _prefix_tokens(sets: DataFrame, id_col: str, tri_col: str, freq: DataFrame)
             .select(id_col, "tri", "_pos", "_n"))
 
 
-def _needed_overlap(a: Column, b: Column) -> Column:
-    """Smallest shared count that can reach the threshold for sets of sizes a and b."""
-    return F.floor((F.greatest(a, b) * THRESHOLD_TENTHS + 9) / 10).cast("long")
-
-
 def match_title_fuzzy(rows: DataFrame, queries: DataFrame, key: str = "isbn") -> DataFrame:
     """(q, key, similarity) for trigram similarity of at least 0.3.
 
@@ -215,17 +224,20 @@ def prepared(rows: DataFrame, queries: DataFrame, key: str) -> tuple[DataFrame,
             materialize(prepare_rows(rows, key).repartition(parts, key), "search-rows"))
 
 
-def matches(rows: DataFrame, queries: DataFrame, key: str = "isbn") -> DataFrame:
-    """Every (q, key) matched by prefix, author or fuzzy title, once each, with
-    ``is_prefix`` (whole-title prefix) and title similarity."""
-    q, r = prepared(rows, queries, key)
+def _matched(q: DataFrame, r: DataFrame, key: str) -> DataFrame:
+    """Every (q, key) that prefix, author or fuzzy title match, once each, with ``is_prefix``."""
     pre = materialize(_prefix_pairs(q, r, key).select("q", key, "is_prefix"), "prefix-matches")
     auth = materialize(_author_pairs(q, r, key).select("q", key, F.lit(False).alias("is_prefix")),
                        "author-matches")
     fuzz = materialize(_fuzzy_pairs(q, r, key).select("q", key, F.lit(False).alias("is_prefix")),
                        "fuzzy-matches")
-    pairs = pre.unionByName(auth).unionByName(fuzz).groupBy("q", key).agg(
-        F.max("is_prefix").alias("is_prefix"))
+    return pre.unionByName(auth).unionByName(fuzz).groupBy("q", key).agg(F.max("is_prefix").alias("is_prefix"))
+
+
+def matches(rows: DataFrame, queries: DataFrame, key: str = "isbn") -> DataFrame:
+    """Every matching (q, key) with ``is_prefix`` (whole-title prefix) and title similarity."""
+    q, r = prepared(rows, queries, key)
+    pairs = _matched(q, r, key)
     pairs = pairs.repartition(_parallelism(pairs), "q", key)
     return (pairs.join(q.select("q", "qtri"), "q").join(r.select(key, "ttri"), key)
             .select("q", key, "is_prefix", X.similarity(F.col("qtri"), F.col("ttri")).alias("similarity")))
@@ -271,7 +283,39 @@ def search(rows: DataFrame, requests: DataFrame, key: str = "isbn", k: int = PAG
 
 def search_count(rows: DataFrame, requests: DataFrame, key: str = "isbn") -> DataFrame:
     """Total matches per request, whatever the page; every row for a blank text."""
-    return _request_totals(matches(rows, search_texts(requests), key), rows, requests)
+    q, r = prepared(rows, search_texts(requests), key)
+    return _request_totals(_matched(q, r, key), rows, requests)
+
+
+def search_pages(rows: DataFrame, requests: DataFrame, sort: Sequence[tuple[str, bool]], page: int, size: int,
+                 key: str = "isbn") -> DataFrame:
+    """One page (from 0) of every request's results, by relevance and in the caller's order.
+
+    Returns ``query_id``, ``sorted_by`` (``relevance`` or ``caller``),
+    ``position`` from 1 over the whole result, and ``key``. ``sort`` holds pairs
+    of a column and whether it ascends; ``key`` breaks ties. Rows are placed in
+    the caller's order once for all requests, so matches carry a number instead
+    of the sorted columns. A blank text finds every row, by key.
+    """
+    stop = (page + 1) * size
+    found = materialize(matches(rows, search_texts(requests), key), "search-matches")
+    columns = dict.fromkeys([key, *[name for name, _ in sort]])
+    placed = materialize(number_rows(rows.select(*columns), [*in_order(sort), F.col(key)], "place")
+                         .select(key, "place"), "places")
+    by_key = (rows.select(key).orderBy(key).limit(stop)
+              .withColumn("position", F.row_number().over(Window.orderBy(key))))
+    no_text = F.lit(None).cast("string").alias("q")
+    pages = [
+        rank_matches(found, key, stop).select("q", F.lit("relevance").alias("sorted_by"), F.col("rank"), key),
+        top_per(found.select("q", key).join(placed, key), ["q"], [F.col("place")], stop)
+        .select("q", F.lit("caller"), "rank", key),
+        by_key.select(no_text, F.lit("relevance"), "position", key),
+        placed.where(F.col("place") <= stop).select(no_text, F.lit("caller"), "place", key)]
+    every = pages[0].union(pages[1]).union(pages[2]).union(pages[3]).where(F.col("rank") > page * size)
+    text = F.when(~X.is_blank(F.col("arg")), F.col("arg"))
+    asked = requests.select(F.col("seq").alias("query_id"), text.alias("asked"))
+    return (asked.join(every, F.col("asked").eqNullSafe(F.col("q")))
+            .select("query_id", "sorted_by", F.col("rank").cast("long").alias("position"), key))
 
 
 def search_with_totals(rows: DataFrame, requests: DataFrame, key: str = "isbn",
@@ -334,11 +378,13 @@ def barcode_conflicts(barcodes: DataFrame) -> DataFrame:
             .where(F.col("n_books") >= 2))
 
 
-def paginate(rows: DataFrame, sort_col: str, page: int, size: int, key: str = "isbn",
-             ascending: bool = True) -> DataFrame:
-    """One page of rows in the caller's order (nulls last ascending, first
-    descending), ties broken by ``key``, with 1-based ``position``."""
-    order = F.col(sort_col).asc_nulls_last() if ascending else F.col(sort_col).desc_nulls_first()
-    page_rows = rows.orderBy(order, F.col(key)).offset(page * size).limit(size)
-    w = Window.orderBy(order, F.col(key))
+def paginate(rows: DataFrame, sort: Sequence[tuple[str, bool]], page: int, size: int,
+             key: str = "isbn") -> DataFrame:
+    """One page (from 0) of rows in the caller's order, with ``position`` from 1.
+
+    ``sort`` holds pairs of a column and whether it ascends; ``key`` breaks ties.
+    """
+    order = [*in_order(sort), F.col(key)]
+    page_rows = rows.orderBy(*order).offset(page * size).limit(size)
+    w = Window.orderBy(*order)
     return page_rows.withColumn("position", (F.row_number().over(w) + page * size).cast("long"))

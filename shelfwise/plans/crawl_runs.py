@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 from shelfwise import schemas as S
 from shelfwise.operators import events as E
 from shelfwise.operators import jobs as J
+from shelfwise.operators.search import paginate
 from shelfwise.plans.inputs import decode_to, decoded, raw_events, search_args, sources
 from shelfwise.sources.tables import read_table, table_path, write_table
-from shelfwise.sources.workspace import run_folder
+from shelfwise.sources.workspace import materialize, output_root, run_folder
 
 
 def _jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,6 +96,22 @@ def job_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return J.job_errors(_error_log(spark, tables_dir, events)[0], failed)
 
 
+def jobs_page(spark: SparkSession, tables_dir: str, page: int = 1, size: int = 10,
+              sort: Sequence[tuple[str, bool]] = (("source_name", True), ("finished_at", False))) -> DataFrame:
+    """One page of the job list with error counts, in the caller's order."""
+    events, _ = decoded(spark, tables_dir)
+    counts = J.error_counts(_error_log(spark, tables_dir, events)[0])
+    jobs = J.with_error_counts(_folded(spark, tables_dir, events), counts)
+    return paginate(jobs, sort, page, size, key="id").select("position", *S.JOB_COLUMNS, "error_count")
+
+
+def job_errors_page(spark: SparkSession, tables_dir: str, page: int = 1, size: int = 10,
+                    sort: Sequence[tuple[str, bool]] = (("url", True), ("occurred_at", False))) -> DataFrame:
+    """One page of every job's errors, in the caller's order."""
+    return J.job_errors_page(_error_log(spark, tables_dir)[0], _jobs(spark, tables_dir).select("id"),
+                             sort, page, size)
+
+
 def job_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     events, _ = decoded(spark, tables_dir)
     return J.job_change_feed(events, _jobs(spark, tables_dir),
@@ -123,12 +141,16 @@ def open_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _open(spark, tables_dir)[1]
 
 
+def _dispatch(spark: SparkSession, new_jobs: DataFrame) -> DataFrame:
+    """Append a command per new job to the outbound folder that crawlers read; returns those commands."""
+    commands = materialize(J.crawl_commands(new_jobs), "commands")
+    write_table(commands, f"{output_root(spark)}/outbound", "crawl_commands", mode="append")
+    return commands
+
+
 def crawl_commands(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Commands for newly opened jobs, appended to the outbound command folder."""
-    out = run_folder(spark, "crawl_commands")
-    commands = J.crawl_commands(_open(spark, tables_dir)[2])
-    write_table(commands, out, "crawl_commands", mode="append")
-    return spark.read.parquet(table_path(out, "crawl_commands"))
+    """Open jobs for accepted requests and send a command for each."""
+    return _dispatch(spark, _open(spark, tables_dir)[2])
 
 
 def trigger_crawls(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,7 +161,7 @@ def trigger_crawls(spark: SparkSession, tables_dir: str) -> DataFrame:
         new.select(F.col("request_seq").alias("seq"), "source_name", F.col("id").alias("crawl_id")),
         ["seq", "source_name"], "left")
     write_table(all_jobs, out, "crawl_jobs")
-    write_table(J.crawl_commands(new), out, "crawl_commands", mode="append")
+    _dispatch(spark, new)
     write_table(outcomes, out, "crawl_request_outcomes")
     return spark.read.parquet(table_path(out, "crawl_request_outcomes"))
 

@@ -9,7 +9,8 @@ from shelfwise import schemas as S
 from shelfwise.operators import covers as C
 from shelfwise.operators import curation as U
 from shelfwise.plans.inputs import search_args, sources
-from shelfwise.sources.tables import load_catalog, read_table, table_path, write_table
+from shelfwise.sources.tables import FLAT_BOOKS, import_books, load_catalog, read_table, table_path, write_table
+from shelfwise.sources.tables import export_catalog as export
 from shelfwise.sources.workspace import run_folder
 
 
@@ -120,12 +121,18 @@ def load_catalog_books(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_catalog(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Write books with authors as JSON text to a flat target and return the rows written."""
-    from shelfwise.sources.tables import export_catalog as export
     out = run_folder(spark, "export_catalog")
     export(_t(spark, tables_dir, "books"), f"{out}/books_export", fmt)
     return spark.read.format(fmt).load(f"{out}/books_export")
 
 
+def import_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the books to a flat target and read them back from there."""
+    flat = f"{run_folder(spark, 'import_catalog')}/books_export"
+    export(_t(spark, tables_dir, "books"), flat)
+    return import_books(spark.read.schema(FLAT_BOOKS).parquet(flat))
+
+
 def ingest_covers(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_folder(spark, "ingest_covers")
     uploads = _edits(spark, tables_dir).where(F.col("content").isNotNull())

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import search as Q
+from shelfwise.operators.curation import pending_quarantine
 from shelfwise.plans.inputs import search_args
 from shelfwise.sources.tables import read_table
 
@@ -52,9 +55,18 @@ def book_search_page(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("query_id", "rank", "isbn", "title", "authors", "barcodes", "total"))
 
 
-def paginate(spark: SparkSession, tables_dir: str, sort_col: str = "title", page: int = 2,
-             size: int = 20) -> DataFrame:
-    rows = Q.paginate(_books(spark, tables_dir), sort_col, page, size)
+def books_page_by_relevance(spark: SparkSession, tables_dir: str, page: int = 1, size: int = 20,
+                            sort: Sequence[tuple[str, bool]] = (("source_name", True), ("title", False))) -> DataFrame:
+    """A page of every search's books, by relevance and in the caller's order."""
+    books = _books(spark, tables_dir)
+    found = Q.search_pages(books, search_args(spark, tables_dir, "search"), sort, page, size)
+    return found.join(books, "isbn").select(
+        "query_id", "sorted_by", "position", "isbn", "title", "authors", "url", "source_name")
+
+
+def paginate(spark: SparkSession, tables_dir: str, sort: Sequence[tuple[str, bool]] = (("title", True),),
+             page: int = 2, size: int = 20) -> DataFrame:
+    rows = Q.paginate(_books(spark, tables_dir), sort, page, size)
     return rows.select("position", "isbn", "title", "authors", "url", "source_name")
 
 
@@ -81,11 +93,18 @@ def barcode_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.barcode_conflicts(read_table(spark, tables_dir, "barcodes"))
 
 
+def _pending(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pending_quarantine(read_table(spark, tables_dir, "quarantine"))
+
+
 def search_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ranked search over pending quarantine rows, top 20 per request."""
-    from shelfwise.operators.curation import pending_quarantine
-    pending = pending_quarantine(read_table(spark, tables_dir, "quarantine"))
-    return Q.search(pending, search_args(spark, tables_dir, "search"), key="id")
+    return Q.search(_pending(spark, tables_dir), search_args(spark, tables_dir, "search"), key="id")
+
+
+def search_quarantine_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pending quarantine rows that each search finds in all."""
+    return Q.search_count(_pending(spark, tables_dir), search_args(spark, tables_dir, "search"), key="id")
 
 
 # DuckDB statements stating what some of these jobs return, over views named

@@ -15,7 +15,7 @@ from shelfwise.plans.inputs import decode_to
 from shelfwise.sources import files
 from shelfwise.sources.tables import read_table, table_path, write_table
 from shelfwise.sources.workspace import materialize, run_folder
-from shelfwise.streaming import ingest_stream, job_streams
+from shelfwise.streaming import ingest_stream, job_streams, url_stream
 
 CATALOG_PARTS = ingest_stream.CATALOG_PARTS
 
@@ -32,6 +32,13 @@ def stream_ingest(spark: SparkSession, tables_dir: str, state_dir: str | None =
     return spark.read.schema(S.BOOKS).parquet(table_path(final, "books"))
 
 
+def stream_known_urls(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Every URL already crawled, after the stream has read the whole log."""
+    state_dir = state_dir or run_folder(spark, "stream_known_urls")
+    url_stream.start_known_urls(spark, table_path(tables_dir, "crawl_events"), tables_dir, state_dir).awaitTermination()
+    return url_stream.known_urls(spark, tables_dir, state_dir)
+
+
 def stream_error_counts(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     state_dir = state_dir or run_folder(spark, "stream_error_counts")
     job_streams.start_error_counts(spark, table_path(tables_dir, "crawl_events"), tables_dir,

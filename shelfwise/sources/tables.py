@@ -102,6 +102,15 @@ def export_catalog(books: DataFrame, path: str, fmt: str = "parquet") -> DataFra
     return flat
 
 
+FLAT_BOOKS = "isbn string, title string, authors_json string, url string, source_name string"
+
+
+def import_books(flat: DataFrame) -> DataFrame:
+    """Books from their flat form: authors as a list again, empty where the text is null."""
+    authors = F.coalesce(F.from_json("authors_json", S.AUTHORS), F.array().cast(S.AUTHORS))
+    return flat.select("isbn", "title", authors.alias("authors"), "url", "source_name")
+
+
 IMAGE_EXTENSIONS = {"jpg": "image/jpeg", "jpeg": "image/jpeg", "png": "image/png", "gif": "image/gif",
                     "webp": "image/webp"}
 
