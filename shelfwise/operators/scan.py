@@ -29,11 +29,11 @@ def range_cuts(df: DataFrame, order: str, n_ranges: int | None = None) -> list[f
 
 
 def with_range(df: DataFrame, order: str, cuts: Sequence[float]) -> DataFrame:
-    """Add the number of the range that each row's ``order`` falls into."""
+    """Add the number of the range that each row's ``order`` falls into; nulls have one of their own."""
     if not cuts:
         return df.withColumn(BUCKET, F.lit(0.0))
     splits = [float("-inf"), *cuts, float("inf")]
-    return Bucketizer(splits=splits, inputCol=order, outputCol=BUCKET).transform(df)
+    return Bucketizer(splits=splits, inputCol=order, outputCol=BUCKET, handleInvalid="keep").transform(df)
 
 
 def ordered_scan(df: DataFrame, order: str, *, keys: tuple[str, ...] = (),
@@ -45,8 +45,8 @@ def ordered_scan(df: DataFrame, order: str, *, keys: tuple[str, ...] = (),
     ``sums`` maps a new column name to a numeric expression; ``lasts`` maps a
     new column name to an expression whose latest non-null value (by
     ``order``) is wanted. With ``inclusive`` the current row counts, else only
-    strictly earlier rows. ``order`` must be unique within ``keys``, integral
-    and never null. Several scans of the same rows can share their
+    strictly earlier rows. ``order`` must be unique within ``keys`` and
+    integral. Several scans of the same rows can share their
     ``range_cuts``.
     """
     sums = sums or {}

@@ -83,6 +83,8 @@ def test_ranges_hold_few_rows_whatever_the_gaps(spark):
     seqs = spark.range(20_000).select(F.when(F.col("id") == 0, F.lit(1 << 50)).otherwise(F.col("id")).alias("seq"))
     ranged = with_range(seqs, "seq", range_cuts(seqs, "seq", 50))
     assert ranged.groupBy(BUCKET).count().agg(F.max("count")).first()[0] < 1000
+    unknown = spark.createDataFrame([(None,), (5,)], "seq long")
+    assert with_range(unknown, "seq", [1.0, 3.0]).select(BUCKET).distinct().count() == 2
 
 
 def test_batches_with_a_far_off_message(spark):
