@@ -51,3 +51,18 @@ def is_valid_isbn(col: Column) -> Column:
     return (F.when(d.rlike(r"\A[0-9]{10}\z"), _weighted_sum(d, w10) % 11 == 0)
              .when(d.rlike(r"\A[0-9]{13}\z"), _weighted_sum(d, w13) % 10 == 0)
              .otherwise(F.lit(False)))
+
+
+def intended_isbn(col: Column) -> Column:
+    """The 13-digit ISBN that a badly written one stands for, or null.
+
+    Everything but ASCII digits and X is ignored. Thirteen digits must pass the
+    check; an ISBN-10, whose check digit may be X for 10, is given its 13-digit form.
+    """
+    kept = F.regexp_replace(F.translate(col, "x", "X"), "[^0-9X]", "")
+    last = F.when(kept.endswith("X"), F.lit(10)).otherwise(F.ascii(F.substring(kept, 10, 1)) - F.lit(48))
+    is_ten = kept.rlike(r"\A[0-9]{9}[0-9X]\z") & ((_weighted_sum(kept, list(range(10, 1, -1))) + last) % 11 == 0)
+    body = F.concat(F.lit("978"), F.substring(kept, 1, 9))
+    check = F.pmod(-_weighted_sum(body, [1, 3] * 6), F.lit(10))
+    return (F.when(kept.rlike(r"\A[0-9]{13}\z") & is_valid_isbn(kept), kept)
+             .when(is_ten, F.concat(body, check.cast("string"))))

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise import schemas as S
-from shelfwise.functions.isbn import is_valid_isbn
+from shelfwise.functions.isbn import intended_isbn, is_valid_isbn
+from shelfwise.functions.text import trigrams
 from shelfwise.operators import covers as C
 from shelfwise.operators.common import distinct_barcodes, first_per, with_priority
 from shelfwise.operators.scan import ordered_scan
@@ -40,6 +41,31 @@ def quarantine_backlog(quarantine: DataFrame) -> DataFrame:
         F.min(F.when(pending, F.col("created_at"))).alias("oldest_pending"))
 
 
+def _works(rows: DataFrame, key: str) -> DataFrame:
+    """``key`` with each author and a digest of the title's trigrams; equal sets have a similarity of 1."""
+    grams = trigrams(F.col("title"))
+    return (rows.select(key, grams.alias("grams"), F.explode(F.array_distinct("authors")).alias("author"))
+            .where(F.size("grams") > 0)
+            .select(key, "author", F.sha2(F.array_join(F.array_sort("grams"), ""), 256).alias("title_key")))
+
+
+def suggest_corrections(quarantine: DataFrame, books: DataFrame) -> DataFrame:
+    """Valid ISBNs that pending quarantine rows may have meant, one row per suggestion.
+
+    ``by_form``: the bad ISBN is a good one written with other characters or as
+    an ISBN-10. ``by_book``: a stored book shares an author and has the same
+    title but for case, punctuation and word order.
+    """
+    pending = pending_quarantine(quarantine).select(F.col("id").alias("quarantine_id"), "invalid_isbn", "title", "authors")
+    by_form = pending.select("quarantine_id", intended_isbn(F.col("invalid_isbn")).alias("suggested_isbn"),
+                             F.lit(True).alias("by_form"), F.lit(False).alias("by_book"))
+    same = _works(pending, "quarantine_id").join(
+        _works(books.where(is_valid_isbn(F.col("isbn"))), "isbn"), ["author", "title_key"])
+    by_book = same.select("quarantine_id", "isbn", F.lit(False), F.lit(True))
+    return (by_form.where("suggested_isbn IS NOT NULL").union(by_book).groupBy("quarantine_id", "suggested_isbn")
+            .agg(F.max("by_form").alias("by_form"), F.max("by_book").alias("by_book")))
+
+
 def id_arg(arg: Column) -> Column:
     """A request argument as an id: one or more ASCII digits and nothing else."""
     return F.when(arg.rlike(r"\A[0-9]+\z"), F.expr("try_cast(arg AS BIGINT)"))

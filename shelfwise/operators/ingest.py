@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from shelfwise import schemas as S
 from shelfwise.operators.common import (distinct_barcodes, first_per, known_sources,
                                         unknown_sources, with_priority)
+from shelfwise.operators.scan import ordered_scan
 
 LISTING_FIELDS = ["isbn", "title", "authors", "url", "source_name", "barcodes"]
 
@@ -69,6 +70,16 @@ def _book_candidates(books: DataFrame, sources: DataFrame) -> DataFrame:
                          F.lit(-1).cast("long").alias("batch_id"), F.lit(0).alias("phase"))
 
 
+def batch_winners(valid: DataFrame, kept_invalid: DataFrame, quarantine: DataFrame, sources: DataFrame) -> DataFrame:
+    """The listings that each batch offers to the books: valid ones (phase 0), then promoted ones (phase 1)."""
+    phase0 = dedup_by_priority(valid, sources).withColumn("phase", F.lit(0))
+    promoted = (promote_resolved(kept_invalid, quarantine)
+                .drop("isbn").withColumnRenamed("resolved_isbn", "isbn"))
+    phase1 = dedup_by_priority(promoted, sources).withColumn("phase", F.lit(1))
+    cols = ["seq", "crawl_id", "batch_id", "phase", "priority", *LISTING_FIELDS]
+    return phase0.select(*cols).unionByName(phase1.select(*cols))
+
+
 def upsert_books(books: DataFrame, winners: DataFrame, sources: DataFrame) -> DataFrame:
     """Merge per-batch winners (``batch_id``, ``phase``, ``priority``) into books.
 
@@ -84,6 +95,31 @@ def upsert_books(books: DataFrame, winners: DataFrame, sources: DataFrame) -> Da
     return best.select(*S.BOOK_COLUMNS)
 
 
+def book_history(books: DataFrame, winners: DataFrame, sources: DataFrame, stage=lambda df: df) -> DataFrame:
+    """Every version that a book had while batches applied, and the listing that supplied it.
+
+    A stored book is version 0, without a listing. Each batch that leaves a book
+    with another title, authors, URL or source adds a version, counted from 1. A
+    listing is written over the book unless an earlier one had a lower priority
+    number. Running values come from ``ordered_scan``, so an ISBN that nearly all
+    batches list is not one task's work. ``stage`` may materialize its inputs.
+    """
+    fields = ["title", "authors", "url", "source_name"]
+    stored = _book_candidates(books, sources).select(
+        "*", F.lit(None).cast("long").alias("seq"), F.lit(None).cast("long").alias("crawl_id"))
+    offers = stored.unionByName(winners.select(*stored.columns)).withColumn("step", F.col("batch_id") * 2 + F.col("phase"))
+    ranked = ordered_scan(stage(offers), "step", keys=("isbn",), mins={"least": F.col("priority")})
+    written = first_per(ranked.where("priority = least"), ["isbn", "batch_id"], [F.col("phase").desc()])
+    content = F.sha2(F.to_json(F.struct(*fields)), 256)
+    seen = ordered_scan(stage(written.withColumn("content", content)), "step", keys=("isbn",),
+                        lasts={"before": F.col("content")}, inclusive=False)
+    changed = stage(seen.where("before IS NULL OR before <> content"))
+    numbered = ordered_scan(changed, "step", keys=("isbn",), sums={"version": (F.col("batch_id") >= 0).cast("long")})
+    listed = F.col("batch_id") >= 0
+    return numbered.select("isbn", "version", F.when(listed, F.col("batch_id")).alias("batch_id"), "seq", "crawl_id",
+                           F.when(listed, F.col("phase") == 1).alias("promoted"), *fields)
+
+
 def replace_barcodes(barcodes: DataFrame, winners: DataFrame) -> DataFrame:
     """Replace the barcode set of every ``(isbn, source_name)`` that has a winner.
 
@@ -206,13 +242,8 @@ def ingest_listings(books: DataFrame, barcodes: DataFrame, quarantine: DataFrame
     valid = known.where("is_valid")
     invalid = known.where(~F.col("is_valid"))
 
-    phase0 = dedup_by_priority(valid, sources).withColumn("phase", F.lit(0))
     kept_invalid = stage(dedup_first_seen(invalid))
-    promoted = (promote_resolved(kept_invalid, quarantine)
-                .drop("isbn").withColumnRenamed("resolved_isbn", "isbn"))
-    phase1 = dedup_by_priority(promoted, sources).withColumn("phase", F.lit(1))
-    cols = ["seq", "batch_id", "phase", "priority", *LISTING_FIELDS]
-    winners = stage(phase0.select(*cols).unionByName(phase1.select(*cols)))
+    winners = stage(batch_winners(valid, kept_invalid, quarantine, sources))
 
     if id_shift is None and on_shift is not None:
         id_shift = quarantine_id_shift(quarantine, kept_invalid)

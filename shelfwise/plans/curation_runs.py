@@ -35,6 +35,11 @@ def quarantine_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return U.quarantine_backlog(_t(spark, tables_dir, "quarantine"))
 
 
+def suggest_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Corrected ISBNs to approve for pending quarantine rows."""
+    return U.suggest_corrections(_t(spark, tables_dir, "quarantine"), _t(spark, tables_dir, "books"))
+
+
 def approve_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply approved corrections; writes books, barcodes, quarantine, its barcodes and covers."""
     out = run_folder(spark, "approve_corrections")

@@ -99,6 +99,15 @@ def ingest_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(S.BOOKS).parquet(table_path(out, "books"))
 
 
+def book_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every book during the ingest, with the listing and crawl job behind it."""
+    src, quarantine = sources(spark, tables_dir), read_table(spark, tables_dir, "quarantine")
+    listings = materialize(known_sources(_batched(spark, tables_dir), src), "batched-listings")
+    kept_invalid = I.dedup_first_seen(listings.where(~F.col("is_valid")))
+    winners = I.batch_winners(listings.where("is_valid"), kept_invalid, quarantine, src)
+    return I.book_history(read_table(spark, tables_dir, "books"), winners, src, stage=materialize)
+
+
 def replace_barcodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_folder(spark, "replace_barcodes")
     res = _ingest(spark, tables_dir, out)
