@@ -45,8 +45,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Place all tokens in as few training sequences as possible."""
-    return runs.pack_documents(docs)
+    """Place all tokens in as few training sequences as possible; returns their ids with their places."""
+    return runs.training_sequences(docs)
 
 
 STAGES = [

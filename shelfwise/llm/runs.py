@@ -16,6 +16,7 @@ from shelfwise.llm import language, merkle, mixing, neighbours, packing, pseudon
 from shelfwise.llm.documents import EMBEDDINGS, LABELS, read_corpus, read_documents
 from shelfwise.llm.jaccard import similar_documents as find_similar
 from shelfwise.llm.tokens import tokenize
+from shelfwise.sources.workspace import materialize
 
 SEQUENCE_TOKENS = 2048
 SHARDS = 16
@@ -41,16 +42,26 @@ def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, tables: str) -> DataFrame:
     """Place every document's tokens in training sequences of 2048."""
-    return pack_documents(read_documents(spark, tables))
-
-
-def pack_documents(docs: DataFrame) -> DataFrame:
-    """Where each piece of each document goes; a checksum stands for its token ids."""
-    pieces = tokenize(docs, tokenizer_file(), SEQUENCE_TOKENS).select(
+    pieces = tokenize(read_documents(spark, tables), tokenizer_file(), SEQUENCE_TOKENS).select(
         "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return packing.pack(pieces, SEQUENCE_TOKENS)
 
 
+def training_sequences(docs: DataFrame) -> DataFrame:
+    """The token ids of all texts, placed in training sequences of 2048.
+
+    One row per piece of a text: ``row_id`` (its row of ``docs``, as a
+    ``doc_id`` may have several), ``piece``, ``doc_id``, ``start``, ``length``,
+    ``sequence_id``, ``offset`` and ``ids`` (binary, little-endian unsigned
+    32-bit). A sequence is the ids of its rows by ``offset``.
+    """
+    rows = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row_id"))
+    # Written once, so that row ids are the same for both sides of the join.
+    pieces = materialize(tokenize(rows, tokenizer_file(), SEQUENCE_TOKENS, keep=("row_id", "doc_id")), "tokens")
+    placed = packing.pack(pieces.drop("ids"), SEQUENCE_TOKENS)
+    return placed.join(pieces.select("row_id", "piece", "ids"), ["row_id", "piece"])
+
+
 def hide_personal_data(spark: SparkSession, tables: str) -> DataFrame:
     """All texts with pseudonyms for personal data, and the number of values replaced."""
     docs = read_documents(spark, tables).select("doc_id", "text")

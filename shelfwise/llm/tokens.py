@@ -87,13 +87,14 @@ def _word_ids(tokenizer_json: str) -> WordIds:
     return WordIds(tokenizer_json)
 
 
-def tokenize(docs: DataFrame, tokenizer_file: str, length: int, end_id: int = 0) -> DataFrame:
+def tokenize(docs: DataFrame, tokenizer_file: str, length: int, end_id: int = 0,
+             keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Cut each document's ids, with ``end_id`` after them, into pieces of at most ``length``.
 
-    Returns ``doc_id``, ``piece`` (from 0), ``start`` (ids of the document
+    Returns the columns in ``keep``, ``piece`` (from 0), ``start`` (ids of the document
     before it), ``length`` and ``ids`` (binary, little-endian unsigned 32-bit).
     A null or empty text has the end id alone. Texts are encoded whole, and
-    repeated rows each give their pieces. Only ``doc_id`` and ``text`` are read.
+    repeated rows each give their pieces.
     """
     tokenizer_json = Path(tokenizer_file).read_text(encoding="utf-8")
 
@@ -104,12 +105,12 @@ def tokenize(docs: DataFrame, tokenizer_file: str, length: int, end_id: int = 0)
             for at in range(0, len(batch), ROWS_AT_ONCE):
                 part = batch.iloc[at:at + ROWS_AT_ONCE]
                 rows = []
-                for doc_id, text in zip(part["doc_id"].astype(object), part["text"]):
+                for *kept, text in zip(*[part[c].astype(object) for c in keep], part["text"]):
                     ids = words.of(text or "") + end
                     for piece, start in enumerate(range(0, len(ids) // 4, length)):
                         own = ids[start * 4:(start + length) * 4]
-                        rows.append((doc_id, piece, start, len(own) // 4, own))
-                yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
+                        rows.append((*kept, piece, start, len(own) // 4, own))
+                yield pd.DataFrame(rows, columns=[*keep, "piece", "start", "length", "ids"])
 
-    return docs.select("doc_id", "text").mapInPandas(
-        cut, "doc_id long, piece int, start long, length long, ids binary")
+    kept = "".join(f"{c} {docs.schema[c].dataType.simpleString()}, " for c in keep)
+    return docs.select(*keep, "text").mapInPandas(cut, f"{kept}piece int, start long, length long, ids binary")
