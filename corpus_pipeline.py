@@ -40,8 +40,8 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, tables: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Mix sources to their target weights; one row per piece of a document in the mix."""
-    return mixing.mix(docs).withColumn("n_chars", F.length("text").cast("long")).select(*DOCUMENTS.names)
+    """Mix sources to their target weights; one row per document, or run of its words, in each pass."""
+    return mixing.mix_documents(docs).withColumn("n_chars", F.length("text").cast("long")).select(*DOCUMENTS.names)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -102,8 +102,9 @@ def _slots(targets: DataFrame, block_words: int, shard_slots: int, seed: int) ->
     place = permuted(F.col("before") + F.col("nth"), F.col("all_slots"), F.lit(seed))
     words = F.when(turn < F.col("passes"), block_words).otherwise(
         F.least(F.lit(block_words), F.col("rest") - in_turn * block_words))
-    return (slots.select("name", block.alias("block"), words.alias("slot_words"), place.alias("place"))
-            .select("name", "block", "slot_words", F.expr(f"place div {shard_slots}").alias("shard"),
+    return (slots.select("name", turn.alias("turn"), block.alias("block"), words.alias("slot_words"),
+                         place.alias("place"))
+            .select("name", "turn", "block", "slot_words", F.expr(f"place div {shard_slots}").alias("shard"),
                     F.pmod("place", F.lit(shard_slots)).alias("slot")))
 
 
@@ -118,7 +119,8 @@ def _fragments(sized: DataFrame, block_words: int, seed: int) -> DataFrame:
     """Cut documents at block borders, once all of a source lie end to end.
 
     Cuts the text as well where the input has one. A document without words
-    gives one row with a null block.
+    gives one row with a null block. ``start`` is a document's place among the
+    words of its source.
     """
     kept = sized.columns
     with_text = "text" in kept
@@ -147,9 +149,20 @@ def _fragments(sized: DataFrame, block_words: int, seed: int) -> DataFrame:
             parts.append(taken.alias("fragment"))
         return F.struct(*parts)
 
+    kept = [*kept, "start"]
     return placed.select(*kept, F.explode_outer(F.transform(covered, cut)).alias("cut")).select(*kept, "cut.*")
 
 
+def _pieces(docs: DataFrame, block_words: int, shard_slots: int, seed: int) -> DataFrame:
+    """All pieces of documents in slots, with the pass (``turn``) that takes them."""
+    sized = _sized(docs.select("doc_id", "text", "lang", "source"))
+    slots = _slots(source_targets(_sizes(sized)), block_words, shard_slots, seed)
+    used = F.least("to_word", "slot_words") - F.col("from_word")
+    text = F.array_join(F.slice("fragment", F.lit(1), used.cast("int")), "")
+    return (_fragments(sized, block_words, seed).join(slots.hint("merge"), ["name", "block"])
+            .where(used > 0).withColumns({"text": text, "used": used}))
+
+
 def mix(docs: DataFrame, *, block_words: int = BLOCK_WORDS, shard_slots: int = SHARD_SLOTS,
         seed: int = 23) -> DataFrame:
     """The mixed corpus: one row per piece of a document in a slot.
@@ -160,13 +173,27 @@ def mix(docs: DataFrame, *, block_words: int = BLOCK_WORDS, shard_slots: int = S
     ``MAX_REPEATS`` times. Null sources form one source; an empty table gives
     no rows.
     """
-    sized = _sized(docs.select("doc_id", "text", "lang", "source"))
-    slots = _slots(source_targets(_sizes(sized)), block_words, shard_slots, seed)
-    used = F.least("to_word", "slot_words") - F.col("from_word")
-    text = F.array_join(F.slice("fragment", F.lit(1), used.cast("int")), "")
-    return (_fragments(sized, block_words, seed).join(slots.hint("merge"), ["name", "block"])
-            .where(used > 0)
-            .select("shard", "slot", "from_word", "doc_id", "source", "lang", text.alias("text")))
+    return _pieces(docs, block_words, shard_slots, seed).select(
+        "shard", "slot", "from_word", "doc_id", "source", "lang", "text")
+
+
+def mix_documents(docs: DataFrame, *, block_words: int = BLOCK_WORDS, shard_slots: int = SHARD_SLOTS,
+                  seed: int = 23) -> DataFrame:
+    """The words of ``mix``, with documents as whole as each pass takes them.
+
+    Neighbouring pieces that one pass over a source takes from a document are
+    one row: ``doc_id``, ``source``, ``lang`` and ``text``. So a full pass gives
+    each document whole, and only a last, partial pass cuts some.
+    """
+    document = ["name", "start", "turn"]  # documents with words differ in where they start
+    at = F.col("block") * block_words + F.col("from_word")
+    in_order = Window.partitionBy(*document).orderBy("at")
+    pieces = _pieces(docs, block_words, shard_slots, seed).withColumn("at", at)
+    apart = F.coalesce(F.col("at") != F.lag(F.col("at") + F.col("used")).over(in_order), F.lit(True))
+    runs = pieces.withColumn("apart", apart.cast("int")).withColumn("run", F.sum("apart").over(in_order))
+    texts = F.transform(F.sort_array(F.collect_list(F.struct("at", "text"))), lambda piece: piece["text"])
+    return (runs.groupBy(*document, "run", "doc_id", "source", "lang").agg(F.array_join(texts, "").alias("text"))
+            .select("doc_id", "source", "lang", "text"))
 
 
 def words_taken(docs: DataFrame, *, block_words: int = BLOCK_WORDS, shard_slots: int = SHARD_SLOTS,

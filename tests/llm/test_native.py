@@ -78,6 +78,21 @@ def test_mix_meets_targets(spark, rows):
     assert mixed == Counter({r["doc_id"]: r["taken"] for r in taken if r["taken"]})
 
 
+def test_full_passes_keep_documents_whole(spark):
+    # "a" is wanted less than once and "b" more than once.
+    rows = [(i, " ".join(f"{i}.{n}" for n in range(20 + i)), "ab"[i % 2]) for i in range(40)]
+    rows.append((1, " ".join(f"again.{n}" for n in range(50)), "b"))
+    docs = _docs(spark, rows)
+    mixed = [(r["doc_id"], r["source"], r["text"].strip()) for r in mixing.mix_documents(docs, block_words=16).collect()]
+    pieces = mixing.mix(docs, block_words=16).collect()
+    assert Counter(w for *_, text in mixed for w in text.split()) == Counter(w for r in pieces for w in r["text"].split())
+    whole = Counter(mixed)
+    assert all(whole[i, source, text] >= 1 for i, text, source in rows if source == "b")
+    texts = {(i, source): [t for j, t, _ in rows if j == i] for i, _, source in rows}
+    assert all(any(text in t for t in texts[i, source]) for i, source, text in mixed)
+    assert len(mixed) < len(pieces)
+
+
 def test_half_edited_texts(spark, rows):
     own = sorted({i: t or "" for i, t, _ in rows if i is not None}.items(), reverse=True)
     got = {r["doc_id"]: r for r in merkle.half_edited(_docs(spark, rows).dropDuplicates(["doc_id"])).collect()}
