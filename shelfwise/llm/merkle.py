@@ -1,7 +1,9 @@
 """Document fingerprints that say whether and where two texts differ.
 
 A text is a tree: sections (parted by an empty line) of paragraphs (lines) of
-pieces (up to 64 characters). Each node is the SHA-256 of its children's
+pieces, which end where the text itself says so: after punctuation and after
+words with certain last letters. So an edit changes the pieces it touches and
+leaves those behind it as they were. Each node is the SHA-256 of its children's
 hashes, up to one root per text. Equal roots mean equal texts; where roots
 differ, following the unequal branches down leads to the edited pieces without
 reading the texts again.
@@ -13,7 +15,10 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-PIECE = r"(?s).{1,64}"
+#: Last letters of words that end a piece, for lines with little punctuation; common ones in several alphabets.
+LAST_LETTERS = "diyςйяםתةن"
+#: The length limit holds only where no such place is found.
+PIECE = rf"(?s).{{1,256}}?(?:\p{{P}}++|(?<=[{LAST_LETTERS}])\s++|\z)|.{{1,256}}"
 CHUNK_ROWS = 128
 MAX_CHUNKS = 100_000
 

@@ -107,6 +107,27 @@ def test_half_edited_texts(spark, rows):
     assert len(set(prints.values())) == len(prints)
 
 
+def test_near_copies_share_most_pieces(spark):
+    rng = random.Random(6)
+    words = ["and", "of", "many", "the", "said", "ships,", "sea", "wind.", "old", "harbour"]
+    line = rng.choices(words, k=200)
+    edited = ["An", "unusually", *line[1:100], "lighthouse", *line[101:]]
+    bare = [w.strip(",.") for w in line]
+    texts = [" ".join(t) for t in (line, edited, bare, ["longer", *bare])]
+    got = merkle.fingerprints(_docs(spark, [(i, t, "s") for i, t in enumerate(texts)])).orderBy("doc_id").collect()
+    pieces = [{p for section in r["pieces"] for line in section for p in line} for r in got]
+    for a, b in ((0, 1), (2, 3)):
+        assert 2 * len(pieces[a] & pieces[b]) >= 0.8 * (len(pieces[a]) + len(pieces[b]))
+
+
+def test_pieces_cover_their_line(spark):
+    from pyspark.sql import functions as F
+    lines = ["x" * 1000, "x" * 300 + "d  , .", "a\r", "\U0001f600" * 600 + "。ab", "?!" * 400, " ", "d ", ""]
+    pieces = F.regexp_extract_all("text", F.lit(merkle.PIECE), F.lit(0))
+    for r in _docs(spark, [(i, t, "s") for i, t in enumerate(lines)]).select("text", pieces.alias("p")).collect():
+        assert "".join(r["p"]) == r["text"] and all(r["p"])
+
+
 def test_edits_are_located(spark):
     old = merkle.fingerprints(_docs(spark, [(1, "a\nb\n\nc\nd", "s"), (2, "same", "s")]))
     new = merkle.fingerprints(_docs(spark, [(1, "a\nb\n\nc\nX\ne", "s"), (2, "same", "s")]))
