@@ -80,9 +80,13 @@ def _card(found: str, key: bytes) -> str | None:
     return _refill(found, body + _check_digit(body))
 
 
+#: One to three digits before a separator, or else as the international numbering plan has them.
+_COUNTRY = re.compile(r"\+(?:\d{1,3}(?=\D)|[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})")
+
+
 def _phone(found: str, key: bytes) -> str:
     """The country code stays."""
-    country = re.match(r"\+\d+[ .-]", found)
+    country = _COUNTRY.match(found)
     kept = country.end() if country else 0
     return found[:kept] + _refill(found[kept:], _number(_digits(found[kept:]), key, "phone"))
 
@@ -108,17 +112,26 @@ def _ip_address(found: str, key: bytes) -> str | None:
 
 
 def _date(found: str, key: bytes) -> str | None:
-    """ISO dates and day-first dates from 1900 to 2099."""
+    """ISO dates, day-first dates and, where a slashed date can't be one, month-first dates from 1900 to 2099."""
     numbers = [int(n) for n in re.findall(r"\d+", found)]
     iso = found[4] == "-"
     year, month, day = numbers if iso else reversed(numbers)
+    month_first = found[2] == "/" and month > 12
+    if month_first:
+        month, day = day, month
     try:
         at = (datetime.date(year, month, day) - FIRST_DAY).days
     except ValueError:
         return None
     if not 0 <= at < DAYS:
         return None
-    fresh = FIRST_DAY + datetime.timedelta(permute(at, DAYS, key, "date"))
+    while True:
+        at = permute(at, DAYS, key, "date")
+        fresh = FIRST_DAY + datetime.timedelta(at)
+        if not month_first:
+            break
+        if fresh.day > 12:  # else it would read as day-first
+            return f"{fresh:%m/%d/%Y}"
     return fresh.isoformat() if iso else f"{fresh:%d}{found[2]}{fresh:%m}{found[2]}{fresh:%Y}"
 
 
@@ -158,8 +171,8 @@ FORMATS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
     "hex_key": (r"\b[0-9a-f]{32,128}\b", _hex_key),
     "password": (r"(?<=[Pp]assword=)\w{4,}", lambda found, key: _letters(found, key, "password")),
     "card": (r"(?<![\w.-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?![\w-])", _card),
-    "phone": (r"(?<![\w+])(?:\+\d{1,3}[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)"
-              r"|(?<!\w)\+\d{1,3}(?:[ .-]\d{2,5}){2,5}(?!\w)", _phone),
+    "phone": (r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)"
+              r"|(?<!\w)\+\(?\d(?:[ .()/-]{0,3}\d){7,14}(?!\w)", _phone),
     "social_security": (r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])", _social_security),
     "date": (r"(?<![\w-])\d{4}-\d\d-\d\d(?![\d-])"
              r"|(?<![\w./])(?:\d\d\.\d\d\.|\d\d/\d\d/)\d{4}(?![\d/])", _date),
