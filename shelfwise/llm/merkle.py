@@ -86,7 +86,17 @@ def edited_paragraphs(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def _chunks(docs: DataFrame) -> DataFrame:
-    """Add ``chunk``: ranges of ``doc_id`` that hold about equally many rows."""
+    """Add ``chunk``, ranges of ``doc_id`` that hold about equally many rows, and ``rank``, the order within.
+
+    Rows without an id are ranked by a hash of their text, in chunks below all others.
+    """
+    unnamed = docs.where("doc_id IS NULL").withColumn("rank", F.xxhash64("text"))
+    parts = min(MAX_CHUNKS, max(1, unnamed.count() // CHUNK_ROWS))
+    unnamed = unnamed.withColumn("chunk", (-1 - F.pmod("rank", F.lit(parts))).cast("double"))
+    return _id_ranges(docs.where("doc_id IS NOT NULL")).withColumn("rank", F.col("doc_id")).unionByName(unnamed)
+
+
+def _id_ranges(docs: DataFrame) -> DataFrame:
     parts = min(MAX_CHUNKS, max(1, docs.count() // CHUNK_ROWS))
     cuts = docs.approxQuantile("doc_id", [i / parts for i in range(1, parts)], 0.1 / parts) if parts > 1 else []
     splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
@@ -98,13 +108,12 @@ def _chunks(docs: DataFrame) -> DataFrame:
 def with_next_text(docs: DataFrame) -> DataFrame:
     """Add ``next_text``: the text of the next document in descending ``doc_id``.
 
-    After the last comes the first again. Rows are cut into ranges of ids, each
+    Rows without an id come last, and after them the first again. Rows are cut into ranges of ids, each
     with a guest: the first row of the range that follows. So the texts are
-    shuffled once and no task sees more than a range. Rows without an id are
-    left out.
+    shuffled once and no task sees more than a range.
     """
-    rows = _chunks(docs.where("doc_id IS NOT NULL").select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
-    heads = rows.groupBy("chunk").agg(F.max("doc_id").alias("head"))
+    rows = _chunks(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
+    heads = rows.groupBy("chunk").agg(F.max("rank").alias("head"))
     down = Window.orderBy(F.col("chunk").desc())
     first_of_all = Window.partitionBy()
     hosts = heads.select(
@@ -114,9 +123,10 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     placed = rows.join(F.broadcast(hosts), F.col("chunk") == F.col("of"))
     own = F.struct(F.col("chunk").alias("at"), F.lit(False).alias("guest"))
     guest = F.struct(F.col("host").alias("at"), F.lit(True).alias("guest"))
-    seats = F.when(F.col("doc_id") == F.col("head"), F.array(own, guest)).otherwise(F.array(own))
-    seated = placed.select("doc_id", "text", F.explode(seats).alias("seat")).select("doc_id", "text", "seat.*")
-    order = Window.partitionBy("at").orderBy("guest", F.col("doc_id").desc(), "text")
+    seats = F.when(F.col("rank") == F.col("head"), F.array(own, guest)).otherwise(F.array(own))
+    seated = placed.select("doc_id", "text", "rank", F.explode(seats).alias("seat")).select(
+        "doc_id", "text", "rank", "seat.*")
+    order = Window.partitionBy("at").orderBy("guest", F.col("rank").desc(), "text")
     return (seated.withColumn("next_text", F.lead("text").over(order))
             .where(~F.col("guest")).select("doc_id", "text", "next_text"))
 

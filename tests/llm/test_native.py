@@ -94,7 +94,7 @@ def test_full_passes_keep_documents_whole(spark):
 
 
 def test_half_edited_texts(spark, rows):
-    own = sorted({i: t or "" for i, t, _ in rows if i is not None}.items(), reverse=True)
+    own = sorted({i: t or "" for i, t, _ in rows if i is not None}.items(), reverse=True) + [(None, "no id")]
     got = {r["doc_id"]: r for r in merkle.half_edited(_docs(spark, rows).dropDuplicates(["doc_id"])).collect()}
     assert len(got) == len(own)
     for (i, text), (_, after) in zip(own, own[1:] + own[:1]):
@@ -107,6 +107,13 @@ def test_half_edited_texts(spark, rows):
     assert len(set(prints.values())) == len(prints)
 
 
+def test_texts_without_an_id_have_fingerprints(spark):
+    texts = [*(f"text {i}" for i in range(300)), "text 7", None]
+    got = merkle.half_edited(_docs(spark, [(None, t, "s") for t in texts] + [(1, "one", "s")])).collect()
+    assert len(got) == len(texts) + 1 and len({r["fingerprint"] for r in got}) == len(texts)
+    assert all(r["edited_sha256"] for r in got)
+
+
 def test_near_copies_share_most_pieces(spark):
     rng = random.Random(6)
     words = ["and", "of", "many", "the", "said", "ships,", "sea", "wind.", "old", "harbour"]
