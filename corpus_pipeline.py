@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm import mixing, pseudonyms, quality, runs
 from shelfwise.llm.documents import DOCUMENTS, LABELS, read_corpus, read_documents
-from shelfwise.llm.jaccard import similar_documents
-from shelfwise.operators.common import first_per
+from shelfwise.llm.jaccard import distinct_documents
 from shelfwise.sources.workspace import materialize
 
 
@@ -28,10 +27,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
 
     Documents without an id are not compared and stay.
     """
-    classes = similar_documents(docs)
-    chosen = classes.where("doc_id = class_id").select("doc_id")
-    kept = first_per(docs.join(chosen, "doc_id", "left_semi"), ["doc_id"], [F.col("text")])
-    return kept.union(docs.where("doc_id IS NULL")).select(*DOCUMENTS.names)
+    return distinct_documents(docs).select(*DOCUMENTS.names)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

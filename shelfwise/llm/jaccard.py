@@ -20,10 +20,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.components import connected_components
+from shelfwise.operators.common import first_per
 from shelfwise.sources.workspace import materialize
 
 SHINGLE_WORDS = 5
@@ -220,6 +221,11 @@ def _exact_links(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.concat(out) if out else pd.DataFrame(columns=["id", "links", "tie"])
 
 
+def _copy_of() -> Column:
+    """What equal texts have in common."""
+    return F.unhex(F.md5(F.coalesce("text", F.lit(""))))
+
+
 def similar_documents(docs: DataFrame) -> DataFrame:
     """The class and number of links of every document.
 
@@ -232,8 +238,30 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     copies, each with its row. Rows without a ``doc_id`` are not compared: their
     class is null and they have no links.
     """
-    copy_of = F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("copy_of")
-    rows = docs.select("doc_id", copy_of, _word_hashes("text").alias("words")).where("doc_id IS NOT NULL")
+    marked, found = _classes(docs)
+    compared = marked.select("doc_id", "copy_of").join(found, "copy_of").select("doc_id", "class_id", "n_links")
+    unnamed = docs.where("doc_id IS NULL").select(
+        "doc_id", F.lit(None).cast("long").alias("class_id"), F.lit(0).cast("long").alias("n_links"))
+    return compared.union(unnamed)
+
+
+def distinct_documents(docs: DataFrame) -> DataFrame:
+    """One document of each class of similar ones: the one with the smallest ``doc_id``.
+
+    Texts that share a ``doc_id`` without being similar are in different classes,
+    so each class keeps its own. Rows without a ``doc_id`` all stay.
+    """
+    _, found = _classes(docs)
+    chosen = found.groupBy("class").agg(F.min(F.struct("first_id", "copy_of")).alias("kept")).select(
+        F.col("kept.first_id").alias("doc_id"), "kept.copy_of")
+    key = ["doc_id", "copy_of"]
+    kept = docs.withColumn("copy_of", _copy_of()).join(chosen, key, "left_semi")
+    return first_per(kept, key, [F.col("doc_id")]).select(*docs.columns).union(docs.where("doc_id IS NULL"))
+
+
+def _classes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows with an id and what their text is a ``copy_of``; and of each text the class and number of links."""
+    rows = docs.select("doc_id", _copy_of().alias("copy_of"), _word_hashes("text").alias("words")).where("doc_id IS NOT NULL")
     words = F.coalesce("words", F.array().cast("array<long>")).alias("words")
     marked = materialize(rows.select("doc_id", "copy_of", words).mapInPandas(
         _sketches, "doc_id long, copy_of binary, sketch binary, marks binary"), "sketches")
@@ -259,9 +287,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     named = classes.join(sets.select("id", "doc_id"), "id").groupBy("root").agg(F.min("doc_id").alias("class_id"))
     found = (sets.select("copy_of", "id", "doc_id", "copies").join(links, "id", "left")
              .join(classes.join(named, "root"), "id", "left")
-             .select("copy_of", F.coalesce("class_id", "doc_id").alias("class_id"),
+             .select("copy_of", F.col("doc_id").alias("first_id"), F.coalesce("root", "id").alias("class"),
+                     F.coalesce("class_id", "doc_id").alias("class_id"),
                      (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
-    compared = marked.select("doc_id", "copy_of").join(found, "copy_of").select("doc_id", "class_id", "n_links")
-    unnamed = docs.where("doc_id IS NULL").select(
-        "doc_id", F.lit(None).cast("long").alias("class_id"), F.lit(0).cast("long").alias("n_links"))
-    return compared.union(unnamed)
+    return marked, found
