@@ -200,17 +200,19 @@ def words_taken(docs: DataFrame, *, block_words: int = BLOCK_WORDS, shard_slots:
                 seed: int = 23) -> DataFrame:
     """How many words the mix takes from each document, repeats counted.
 
-    One row per document, also for those that the mix leaves out: ``doc_id``,
+    One row per row of ``docs``, also for those that the mix leaves out: ``doc_id``,
     ``size``, its source's ``source_size`` and ``target``, and ``taken``.
     """
-    sized = materialize(_sized(docs.select("doc_id", "text", "source")).drop("text"), "sized")
+    # Ids may be missing or shared, so each row gets a key; written once, it stays the same.
+    sized = materialize(_sized(docs.select("doc_id", "text", "source")).drop("text")
+                        .withColumn("row_id", F.monotonically_increasing_id()), "sized")
     targets = source_targets(_sizes(sized))
     # Uses of a block are few; adding them up first leaves one row per block and length.
     slots = (_slots(targets, block_words, shard_slots, seed)
              .groupBy("name", "block", "slot_words").agg(F.count("*").alias("uses")))
     used = F.greatest(F.least("to_word", "slot_words") - F.col("from_word"), F.lit(0)) * F.col("uses")
     taken = (_fragments(sized, block_words, seed).join(slots.hint("merge"), ["name", "block"], "left")
-             .groupBy("doc_id", "name", "size").agg(F.coalesce(F.sum(used), F.lit(0)).cast("long").alias("taken")))
+             .groupBy("row_id", "doc_id", "name", "size").agg(F.coalesce(F.sum(used), F.lit(0)).cast("long").alias("taken")))
     per_source = targets.select("name", F.col("size").alias("source_size"), "target")
     return taken.join(per_source, "name").select("doc_id", "size", "source_size", "target", "taken")
 

@@ -60,7 +60,7 @@ def _targets(sizes):
 def test_mix_meets_targets(spark, rows):
     docs = _docs(spark, rows)
     taken = mixing.words_taken(docs, block_words=16).collect()
-    assert len(taken) == len(rows) - 1  # the repeated row is one document, taken twice
+    assert len(taken) == len(rows)
     size = Counter()
     for _, text, source in rows:
         size[source] += len((text or "").split())
@@ -69,13 +69,16 @@ def test_mix_meets_targets(spark, rows):
     for r in taken:
         source = next(s for i, t, s in rows if i == r["doc_id"])
         assert r["target"] == pytest.approx(want[source]) and r["source_size"] == size[source]
-        assert r["taken"] <= 3 * r["size"] * (2 if r["doc_id"] == 302 else 1)
+        assert r["taken"] <= 3 * r["size"]
         by_source[source] += r["taken"]
     assert all(abs(by_source[s] - want[s]) <= 16 for s in want)
     mixed = Counter()
     for r in mixing.mix(docs, block_words=16).collect():
         mixed[r["doc_id"]] += len(r["text"].split())
-    assert mixed == Counter({r["doc_id"]: r["taken"] for r in taken if r["taken"]})
+    by_id = Counter()
+    for r in taken:
+        by_id[r["doc_id"]] += r["taken"]
+    assert mixed == +by_id
 
 
 def test_full_passes_keep_documents_whole(spark):
