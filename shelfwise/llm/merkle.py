@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 #: Last letters of words that end a piece, for lines with little punctuation; common ones in several alphabets.
 LAST_LETTERS = "diyςйяםתةن"
 #: The length limit holds only where no such place is found.
-PIECE = rf"(?s).{{1,256}}?(?:\p{{P}}++|(?<=[{LAST_LETTERS}])\s++|\z)|.{{1,256}}"
+PIECE = rf"(?s)(?!\z).{{0,255}}?(?:\p{{P}}++|[{LAST_LETTERS}]\s++|\z)|.{{1,256}}"
 CHUNK_ROWS = 128
 MAX_CHUNKS = 100_000
 
