@@ -12,7 +12,8 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import language, merkle, mixing, neighbours, packing, pseudonyms, quality, sharding, toxicity
+from shelfwise.llm import (language, merkle, mixing, neighbours, packing, phrases, pseudonyms, quality, rules,
+                           sharding, toxicity, whitening)
 from shelfwise.llm.documents import EMBEDDINGS, LABELS, read_corpus, read_documents
 from shelfwise.llm.jaccard import similar_documents as find_similar
 from shelfwise.llm.tokens import tokenize
@@ -116,3 +117,30 @@ def grade_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     labels = read_corpus(spark, tables, "labels", LABELS)
     model = toxicity.learn_toxicity(docs, labels.select("doc_id", F.col("toxic").alias("grade")))
     return toxicity.grade_toxicity(docs, model).drop("text")
+
+
+def whiten_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """All embeddings along the 16 leading components of their covariance, with unit variance."""
+    vectors = whitening.whole_vectors(read_corpus(spark, tables, "embeddings", EMBEDDINGS))
+    fitted = whitening.fit_whitening(vectors)
+    if fitted is None:
+        none = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+        return spark.createDataFrame([], none)
+    share = F.element_at(F.array(*[F.lit(float(v / fitted.trace)) for v in fitted.values]), F.col("component"))
+    return whitening.whiten(vectors, fitted).select(
+        "vec_id", "component", F.lit(fitted.n).cast("long").alias("n"), "deviation", "whitened",
+        share.cast("double").alias("explained"), F.lit(fitted.identity_error).alias("identity_error"))
+
+
+def mine_phrases(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2000 phrases of each language whose words stick together most."""
+    return phrases.collocations(read_documents(spark, tables))
+
+
+def judge_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Measurements of every document, the rules that it breaks, and whether the standard policy keeps it."""
+    entries = rules.ledger(read_documents(spark, tables).select("doc_id", "text"))
+    return entries.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        rules.breaks(rules.BASE).alias("base_failed"), (~rules.breaks(rules.STANDARD)).alias("kept"),
+        "broken", F.lit(rules.STANDARD.version).alias("policy"))
