@@ -37,8 +37,9 @@ MAP_BITS = 1 << 26
 SPREAD = 16
 
 _BLANK, _BREAK = b" \t", b".,;:!?\n\x0b\x0c\r"
-_WINDOW = 1 << 20
-_GROUP_BYTES = 8 << 20
+_WINDOW = 1 << 18
+_GROUP_BYTES = 1 << 20
+_PRINTS_AT_ONCE = 1 << 22
 _BYTES_PER_MAP_ROW = 4096
 _LOWER = np.array([c + 32 if 65 <= c <= 90 else c for c in range(256)], np.uint8)
 _IN_WORD = ~np.isin(np.arange(256), list(_BLANK + _BREAK))
@@ -121,11 +122,15 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
             row = past
 
 
+def _begins(ranked: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    return np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]])[:len(ranked)])
+
+
 def _grouped(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """An order that puts equal fingerprints together, and where each group begins in it."""
     order = np.argsort(prints, kind="stable")
-    ranked = prints[order]
-    return order, np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]])[:len(ranked)])
+    return order, _begins(prints[order])
 
 
 def _in_language(prints: np.ndarray, salt: np.ndarray, bits: int) -> np.ndarray:
@@ -133,18 +138,27 @@ def _in_language(prints: np.ndarray, salt: np.ndarray, bits: int) -> np.ndarray:
 
 
 def _count_short(bits: int):
-    """Count the fingerprints of words and pairs in each group of texts."""
+    """Count the fingerprints of words and pairs, a few million occurrences at a time."""
+    def counted(waiting: list[np.ndarray]) -> pa.RecordBatch:
+        prints = np.concatenate(waiting)
+        prints.sort()
+        begin = _begins(prints)
+        return pa.record_batch({"print": prints[begin].view(np.int64), "n": np.diff(np.append(begin, len(prints)))})
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = []
         for rows, text, ends in _texts(batches):
             words = Words(text)
             salts = rows.column("salt").to_numpy().view(np.uint64)
             salt = salts[np.searchsorted(ends, words.starts, "right")]
             for n in (1, 2):
                 first = words.runs(n)
-                prints = _in_language(words.prints(first, n, 0), salt[first], bits)
-                order, begin = _grouped(prints)
-                yield pa.record_batch({"print": prints[order[begin]].view(np.int64),
-                                       "n": np.diff(np.append(begin, len(prints)))})
+                waiting.append(_in_language(words.prints(first, n, 0), salt[first], bits))
+            if sum(map(len, waiting)) > _PRINTS_AT_ONCE:
+                yield counted(waiting)
+                waiting = []
+        if waiting:
+            yield counted(waiting)
     return run
 
 
