@@ -35,6 +35,8 @@ LEAST_COUNT = 30
 MAP_BITS = 1 << 26
 #: A single word is part of many phrases, so its count is copied and its phrases are spread over the copies.
 SPREAD = 16
+#: Keys of texts (8 bytes each) that are sent to every executor; more are joined by a shuffle.
+MOST_KEYS_SENT = 1 << 20
 
 _BLANK, _BREAK = b" \t", b".,;:!?\n\x0b\x0c\r"
 _WINDOW = 1 << 18
@@ -261,7 +263,11 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, *, map_bits: int
         .where(F.col("n") >= least), "phrases")
 
     single = found.where(F.col("least") == F.col("most")).select("n", "at.*")
-    sources = texts.select("doc", "text").join(single.select("doc").distinct(), "doc", "left_semi").dropDuplicates(["doc"])
+    # Pointers go to the least key, so they meet in few texts; sending their keys out saves moving all others.
+    wanted = materialize(single.select("doc").distinct(), "pointed-texts")
+    if wanted.count() <= MOST_KEYS_SENT:
+        wanted = F.broadcast(wanted)
+    sources = texts.select("doc", "text").join(wanted, "doc", "left_semi").dropDuplicates(["doc"])
     here = F.substring("text", (F.col("start") + 1).cast("int"), F.col("length").cast("int"))
     phrases = single.join(sources, "doc").select("lang", _spelled(here).alias("phrase"), "words", "n")
 
