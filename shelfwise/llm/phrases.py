@@ -2,12 +2,14 @@
 
 Every run of one to four words has a fingerprint: a polynomial over its words'
 hashes, read off prefix sums, so that a batch of texts is hashed by a few numpy
-operations. Counting goes in two passes over the texts:
+operations. A run can only be frequent where all runs inside it are, so counting
+goes in three passes over the texts:
 
 1. Fingerprints of single words and pairs are counted. Those frequent enough
    set bits in a map of fixed size.
-2. Longer runs can only be frequent where all their pairs are, so only runs that
-   the map lets through are counted, each with a pointer to one occurrence.
+2. Fingerprints of runs of three whose pairs are in the map are counted, and the
+   frequent ones join it.
+3. Runs that the map lets through are counted with a pointer to one occurrence.
 
 Only then are frequent phrases read from the texts at their pointers. A second,
 independent fingerprint tells whether two phrases shared one; those are counted
@@ -139,8 +141,17 @@ def _in_language(prints: np.ndarray, salt: np.ndarray, bits: int) -> np.ndarray:
     return _mixed(prints ^ salt) >> np.uint64(64 - bits)
 
 
-def _count_short(bits: int):
-    """Count the fingerprints of words and pairs, a few million occurrences at a time."""
+def _inner_allowed(first: np.ndarray, allowed: np.ndarray) -> np.ndarray:
+    """Of runs from ``first``, those whose two runs of one word less are ``allowed``."""
+    return first[allowed[first] & allowed[first + 1]]
+
+
+def _count_prints(bits: int, pairs: Broadcast | None = None):
+    """Count fingerprints, a few million occurrences at a time.
+
+    Without a map they are those of words and pairs, else those of runs of three
+    whose pairs are in it.
+    """
     def counted(waiting: list[np.ndarray]) -> pa.RecordBatch:
         prints = np.concatenate(waiting)
         prints.sort()
@@ -153,8 +164,14 @@ def _count_short(bits: int):
             words = Words(text)
             salts = rows.column("salt").to_numpy().view(np.uint64)
             salt = salts[np.searchsorted(ends, words.starts, "right")]
-            for n in (1, 2):
+            for n in (1, 2) if pairs is None else (3,):
                 first = words.runs(n)
+                if pairs is not None:
+                    two = words.runs(2)
+                    allowed = np.zeros(len(salt) + 1, bool)
+                    allowed[two] = _allowed(_in_language(words.prints(two, 2, 0), salt[two], bits),
+                                            np.frombuffer(pairs.value, np.uint8))
+                    first = _inner_allowed(first, allowed)
                 waiting.append(_in_language(words.prints(first, n, 0), salt[first], bits))
             if sum(map(len, waiting)) > _PRINTS_AT_ONCE:
                 yield counted(waiting)
@@ -181,17 +198,17 @@ def _point_out(bitmap: Broadcast, bits: int, spelled: bool):
             words = Words(text)
             row = np.searchsorted(ends, words.starts, "right")
             salt = rows.column("salt").to_numpy().view(np.uint64)[row]
-            pair_allowed = np.zeros(len(row) + 1, bool)
+            inner = np.zeros(len(row) + 1, bool)
             for n in range(1, MOST_WORDS + 1):
                 first = words.runs(n)
                 if n > 2 and not spelled:
-                    first = first[np.all([pair_allowed[first + i] for i in range(n - 1)], axis=0)]
+                    first = _inner_allowed(first, inner)
                 prints = _in_language(words.prints(first, n, 0), salt[first], bits)
-                if n <= 2 or spelled:
+                if n < MOST_WORDS or spelled:
                     allowed = _allowed(prints, allowed_bits)
                     first, prints = first[allowed], prints[allowed]
-                    if n == 2:
-                        pair_allowed[first] = True
+                    inner = np.zeros(len(row) + 1, bool)
+                    inner[first] = True
                 # Halved, so that it sorts alike with and without a sign.
                 check = _in_language(words.prints(first, n, 1), salt[first], 63)
                 order, begin = _grouped(_mixed(prints) ^ check if spelled else prints)
@@ -213,16 +230,21 @@ def _point_out(bitmap: Broadcast, bits: int, spelled: bool):
     return run
 
 
-def _bitmap(prints: DataFrame, map_bits: int) -> Broadcast:
-    """A map of ``map_bits`` bits, 8 MB by default, with those of ``prints`` set; sent to every executor."""
+def _bitmap(prints: DataFrame, map_bits: int, onto: Broadcast | None = None) -> Broadcast:
+    """A map of ``map_bits`` bits, 8 MB by default, with those of ``prints`` set; sent to every executor.
+
+    It also has the bits of the map ``onto``.
+    """
     at = F.pmod("print", F.lit(map_bits))
     # Row numbers of these bitmaps start at 1 for positions from 1, so positions are moved by one.
     rows = (prints.select((at + 1).alias("at")).groupBy(F.bitmap_bucket_number("at").alias("row"))
             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bits")).collect())
-    full = bytearray(max(map_bits // 8, _BYTES_PER_MAP_ROW))
+    full = bytearray(map_bits // 8)
     for row, bits in rows:
         full[(row - 1) * _BYTES_PER_MAP_ROW:row * _BYTES_PER_MAP_ROW] = bits
-    return prints.sparkSession.sparkContext.broadcast(bytes(full[:map_bits // 8]))
+    if onto is not None:
+        full = np.frombuffer(full, np.uint8) | np.frombuffer(onto.value, np.uint8)
+    return prints.sparkSession.sparkContext.broadcast(bytes(full))
 
 
 def _spelled(found: Column) -> Column:
@@ -250,11 +272,15 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, *, map_bits: int
     # The line end keeps phrases from crossing into the next text.
     texts = docs.select(lang.alias("lang"), F.xxhash64(lang).alias("salt"), F.xxhash64("doc_id", whole).alias("doc"),
                         F.concat(whole, F.lit("\n")).cast("binary").alias("text"))
-    short = (texts.select("salt", "text").mapInArrow(_count_short(print_bits), "print long, n long")
-             .groupBy("print").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
-    pairs = _bitmap(short, map_bits)
+
+    def frequent(counting) -> DataFrame:
+        return (texts.select("salt", "text").mapInArrow(counting, "print long, n long")
+                .groupBy("print").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
+
+    pairs = _bitmap(frequent(_count_prints(print_bits)), map_bits)
+    triples = _bitmap(frequent(_count_prints(print_bits, pairs)), map_bits, onto=pairs)
     pointed = texts.mapInArrow(
-        _point_out(pairs, print_bits, spelled=False),
+        _point_out(triples, print_bits, spelled=False),
         "print long, n long, lang string, words int, least long, most long, doc long, start long, length long")
     found = materialize(
         pointed.groupBy("print").agg(
