@@ -118,12 +118,9 @@ def _sized(docs: DataFrame) -> DataFrame:
 def _fragments(sized: DataFrame, block_words: int, seed: int) -> DataFrame:
     """Cut documents at block borders, once all of a source lie end to end.
 
-    Cuts the text as well where the input has one. A document without words
-    gives one row with a null block. ``start`` is a document's place among the
-    words of its source.
+    A document without words gives one row with a null block. ``start`` is a
+    document's place among the words of its source.
     """
-    kept = sized.columns
-    with_text = "text" in kept
     n_chunks = max(1, math.isqrt(sized.count()))
     placed = sized.withColumn("chunk", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(n_chunks)))
     sums = placed.groupBy("name", "chunk").agg(F.sum("size").alias("chunk_size"))
@@ -134,33 +131,56 @@ def _fragments(sized: DataFrame, block_words: int, seed: int) -> DataFrame:
     placed = (placed.withColumn("end", F.sum("size").over(local)).join(sums, ["name", "chunk"])
               .withColumn("end", F.col("carry") + F.col("end"))
               .withColumn("start", F.col("end") - F.col("size")))
-    if with_text:
-        placed = placed.withColumn("words", F.regexp_extract_all("text", F.lit(SPACED_WORD), F.lit(0)))
-        kept = [c for c in kept if c != "text"]
     b = block_words
     covered = F.when(F.col("size") > 0, F.sequence(F.expr(f"start div {b}"), F.expr(f"(end - 1) div {b}")))
 
     def cut(block: Column) -> Column:
         first = F.greatest(F.col("start"), block * b)
         past = F.least(F.col("end"), (block + 1) * b)
-        parts = [block.alias("block"), (first - block * b).alias("from_word"), (past - block * b).alias("to_word")]
-        if with_text:
-            taken = F.slice("words", (first - F.col("start") + 1).cast("int"), (past - first).cast("int"))
-            parts.append(taken.alias("fragment"))
-        return F.struct(*parts)
+        return F.struct(block.alias("block"), (first - block * b).alias("from_word"), (past - block * b).alias("to_word"))
 
-    kept = [*kept, "start"]
+    kept = [*sized.columns, "start"]
     return placed.select(*kept, F.explode_outer(F.transform(covered, cut)).alias("cut")).select(*kept, "cut.*")
 
 
+def _with_keys(docs: DataFrame) -> DataFrame:
+    """Add ``key`` and ``check``, which know a document by its id and text."""
+    return docs.withColumns({"key": F.xxhash64("doc_id", "text"), "check": F.xxhash64(F.lit(1), "text", "doc_id")})
+
+
 def _pieces(docs: DataFrame, block_words: int, shard_slots: int, seed: int) -> DataFrame:
-    """All pieces of documents in slots, with the pass (``turn``) that takes them."""
-    sized = _sized(docs.select("doc_id", "text", "lang", "source"))
+    """All pieces of documents in slots, by their places: ``used`` words after the first ``skipped``.
+
+    ``turn`` is the pass over the source that takes a piece.
+    """
+    sized = materialize(_sized(_with_keys(docs.select("doc_id", "text", "lang", "source"))).drop("text"), "sized")
     slots = _slots(source_targets(_sizes(sized)), block_words, shard_slots, seed)
     used = F.least("to_word", "slot_words") - F.col("from_word")
-    text = F.array_join(F.slice("fragment", F.lit(1), used.cast("int")), "")
+    skipped = F.col("block") * block_words + F.col("from_word") - F.col("start")
     return (_fragments(sized, block_words, seed).join(slots.hint("merge"), ["name", "block"])
-            .where(used > 0).withColumns({"text": text, "used": used}))
+            .where(used > 0).withColumns({"skipped": skipped, "used": used}))
+
+
+def _cut_out(pieces: DataFrame, docs: DataFrame, *keep: str) -> DataFrame:
+    """Cut the ``text`` of every piece out of its document; returns it with the columns ``keep``.
+
+    A document's text is moved once and cut once, whatever the number of its pieces.
+    """
+    places = pieces.groupBy("name", "start", "key", "check", "size").agg(
+        F.collect_list(F.struct("skipped", "used", *keep)).alias("pieces"))
+    texts = _with_keys(docs.select("doc_id", "text")).select("key", "check", "text").dropDuplicates(["key", "check"])
+    whole = F.regexp_replace("text", r"^[\x20\x09-\x0D]+", "")
+    is_cut = F.exists("pieces", lambda piece: piece["used"] < F.col("size"))
+    words = F.when(is_cut, F.regexp_extract_all("text", F.lit(SPACED_WORD), F.lit(0)))
+
+    def cut(words: Column, piece: Column) -> Column:
+        part = F.slice(words, (piece["skipped"] + 1).cast("int"), piece["used"].cast("int"))
+        text = F.when(piece["used"] < F.col("size"), F.array_join(part, "")).otherwise(whole)
+        return F.struct(*[piece[c].alias(c) for c in keep], text.alias("text"))
+
+    # As the one element of an array, the words are found once and not for every piece.
+    all_cut = F.flatten(F.transform(F.array(words), lambda w: F.transform("pieces", lambda piece: cut(w, piece))))
+    return texts.join(places.hint("merge"), ["key", "check"]).select(F.explode(all_cut).alias("cut")).select("cut.*")
 
 
 def mix(docs: DataFrame, *, block_words: int = BLOCK_WORDS, shard_slots: int = SHARD_SLOTS,
@@ -173,8 +193,8 @@ def mix(docs: DataFrame, *, block_words: int = BLOCK_WORDS, shard_slots: int = S
     ``MAX_REPEATS`` times. Null sources form one source; an empty table gives
     no rows.
     """
-    return _pieces(docs, block_words, shard_slots, seed).select(
-        "shard", "slot", "from_word", "doc_id", "source", "lang", "text")
+    return _cut_out(_pieces(docs, block_words, shard_slots, seed), docs,
+                    "shard", "slot", "from_word", "doc_id", "source", "lang")
 
 
 def mix_documents(docs: DataFrame, *, block_words: int = BLOCK_WORDS, shard_slots: int = SHARD_SLOTS,
@@ -186,14 +206,13 @@ def mix_documents(docs: DataFrame, *, block_words: int = BLOCK_WORDS, shard_slot
     each document whole, and only a last, partial pass cuts some.
     """
     document = ["name", "start", "turn"]  # documents with words differ in where they start
-    at = F.col("block") * block_words + F.col("from_word")
-    in_order = Window.partitionBy(*document).orderBy("at")
-    pieces = _pieces(docs, block_words, shard_slots, seed).withColumn("at", at)
-    apart = F.coalesce(F.col("at") != F.lag(F.col("at") + F.col("used")).over(in_order), F.lit(True))
-    runs = pieces.withColumn("apart", apart.cast("int")).withColumn("run", F.sum("apart").over(in_order))
-    texts = F.transform(F.sort_array(F.collect_list(F.struct("at", "text"))), lambda piece: piece["text"])
-    return (runs.groupBy(*document, "run", "doc_id", "source", "lang").agg(F.array_join(texts, "").alias("text"))
-            .select("doc_id", "source", "lang", "text"))
+    in_order = Window.partitionBy(*document).orderBy("skipped")
+    apart = F.coalesce(F.col("skipped") != F.lag(F.col("skipped") + F.col("used")).over(in_order), F.lit(True))
+    pieces = _pieces(docs, block_words, shard_slots, seed).withColumn("apart", apart.cast("int"))
+    runs = (pieces.withColumn("run", F.sum("apart").over(in_order))
+            .groupBy(*document, "run", "key", "check", "size", "doc_id", "source", "lang")
+            .agg(F.min("skipped").alias("skipped"), F.sum("used").alias("used")))
+    return _cut_out(runs, docs, "doc_id", "source", "lang")
 
 
 def words_taken(docs: DataFrame, *, block_words: int = BLOCK_WORDS, shard_slots: int = SHARD_SLOTS,

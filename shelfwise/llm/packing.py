@@ -3,10 +3,10 @@
 Every partition packs its own pieces by best-fit decreasing. Dual feasible
 functions give a lower bound on the sequences that any packing of those pieces
 needs. A partition that meets its bound keeps all sequences but its emptiest; a
-partition with a gap also gives up those it might do without. The pieces given
-up are exchanged and packed anew, together, until a single partition holds what
-is left. Each round passes on a small share of its pieces, so few rounds do for
-any corpus.
+partition with a gap also gives up those it might do without, half of them at
+most. The pieces given up are exchanged and packed anew, together, until a single
+partition holds what is left. So every round settles at least half of its
+sequences, and few rounds do for any corpus.
 """
 
 from __future__ import annotations
@@ -108,7 +108,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
             gap = len(free) - least_sequences(lengths, capacity)
             given_up = np.zeros(len(free), bool)
             if not last:
-                given_up[np.argsort(-free, kind="stable")[:1 + FREED_PER_GAP * gap]] = True
+                emptiest = np.argsort(-free, kind="stable")
+                given_up[emptiest[:min(1 + FREED_PER_GAP * gap, len(free) // 2)]] = True
                 given_up &= free > 0
             base = (round_no << 56) + (TaskContext.get().partitionId() << 32)
             yield rows.assign(sequence_id=base + at, offset=offset, settled=~given_up[at])

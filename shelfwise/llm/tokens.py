@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 #: Words whose ids a worker remembers, about 200 bytes each; beyond that it starts afresh.
-REMEMBERED = 1_500_000
+REMEMBERED = 400_000
 ROWS_AT_ONCE = 500
 
 

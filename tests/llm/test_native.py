@@ -149,3 +149,8 @@ def test_empty_tables(spark):
     assert sharding.interleave(none, 4).count() == 0
     assert mixing.words_taken(none).count() == 0 and mixing.mix(none).count() == 0
     assert merkle.half_edited(none).count() == 0
+
+
+def test_mix_moves_each_text_once(spark, rows):
+    plan = mixing.mix_documents(_docs(spark, rows))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1
