@@ -41,8 +41,9 @@ def ingest_covers(covers: DataFrame, uploads: DataFrame) -> tuple[DataFrame, Dat
     """
     checked = uploads.withColumn("reason", upload_reason(F.col("content"), F.col("content_type")))
     rejects = checked.where(F.col("reason").isNotNull()).select("seq", "isbn", "reason")
-    accepted = first_per(checked.where(F.col("reason").isNull()), ["isbn"], [F.col("seq").desc()])
-    new = accepted.select("isbn", "content_type", "content", F.col("ts").alias("stored_at"))
+    # The latest upload is found without its bytes, which are fetched once it is known.
+    latest = first_per(checked.where(F.col("reason").isNull()).select("isbn", "seq"), ["isbn"], [F.col("seq").desc()])
+    new = uploads.join(latest, ["isbn", "seq"]).select("isbn", "content_type", "content", F.col("ts").alias("stored_at"))
     return replace_covers(covers, new), rejects
 
 
@@ -68,9 +69,10 @@ def lookup_covers(books: DataFrame, covers: DataFrame) -> DataFrame:
 def copy_covers(covers: DataFrame, mapping: DataFrame) -> DataFrame:
     """Copy covers along ``(seq, ts, invalid_isbn, new_isbn)``; the latest mapping with a
     source cover wins per new ISBN, overwriting. Source covers stay."""
-    src = covers.select(F.col("isbn").alias("invalid_isbn"), "content_type", "content")
-    copies = first_per(mapping.join(src, "invalid_isbn"), ["new_isbn"], [F.col("seq").desc()])
-    new = copies.select(F.col("new_isbn").alias("isbn"), "content_type", "content",
+    source = covers.select(F.col("isbn").alias("invalid_isbn"), "content_type", "content")
+    with_cover = mapping.join(source.select("invalid_isbn"), "invalid_isbn", "left_semi")
+    copies = first_per(with_cover, ["new_isbn"], [F.col("seq").desc()])
+    new = copies.join(source, "invalid_isbn").select(F.col("new_isbn").alias("isbn"), "content_type", "content",
                         F.col("ts").alias("stored_at"))
     return replace_covers(covers, new)
 

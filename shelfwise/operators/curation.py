@@ -164,29 +164,36 @@ def _nonempty(content: Column) -> Column:
     return content.isNotNull() & (F.length(content) > 0)
 
 
-def edit_outcomes(edits: DataFrame, books: DataFrame, sources: DataFrame) -> DataFrame:
-    """Outcome of every create, update and delete request, in seq order per ISBN.
+def edit_outcomes(edits: DataFrame, books: DataFrame, sources: DataFrame, order: str = "seq",
+                  written: DataFrame | None = None) -> DataFrame:
+    """Outcome of every create, update and delete request, by ``order`` per ISBN.
 
     Whether a book exists before a request is the last effect of an earlier
     request on that ISBN (an accepted create makes it exist, a delete removes
-    it), else whether it is stored.
+    it), else whether it is stored. ``written`` has the ``isbn`` and ``order``
+    of books that something else than these requests stored. ``has_image``
+    replaces the uploaded bytes.
     """
+    edits = edits.withColumn("has_image", _nonempty(F.col("content"))).drop("content")
+    if written is not None:
+        others = written.select("isbn", order, F.lit("written").alias("action"))
+        edits = edits.unionByName(others, allowMissingColumns=True)
     names = sources.select(F.col("name").alias("source_name"), F.lit(True).alias("_known"))
     stored = books.select("isbn", F.lit(True).alias("_stored"))
     e = edits.join(names, "source_name", "left").join(stored, "isbn", "left")
     act = F.col("action")
     known = F.col("_known").isNotNull()
     good_type = F.coalesce(F.col("content_type").isin(*S.IMAGE_TYPES), F.lit(False))
-    create_fail = (F.when(~_nonempty(F.col("content")), F.lit("empty_image"))
+    create_fail = (F.when(~F.col("has_image"), F.lit("empty_image"))
                     .when(~good_type, F.lit("bad_type"))
                     .when(~known, F.lit("unknown_source")))
     e = e.withColumn("_create_fail", F.when(act == "create", create_fail))
     effect = (F.when(act == "delete", F.lit(False))
-               .when((act == "create") & F.col("_create_fail").isNull(), F.lit(True)))
-    scanned = ordered_scan(e.withColumn("_effect", effect), "seq", keys=("isbn",),
-                           lasts={"_before": F.col("_effect")}, inclusive=False)
+               .when((act == "written") | (act == "create") & F.col("_create_fail").isNull(), F.lit(True)))
+    scanned = ordered_scan(e.withColumn("_effect", effect), order, keys=("isbn",),
+                           lasts={"_before": F.col("_effect")}, inclusive=False).where(act != "written")
     exists = F.coalesce(F.col("_before"), F.col("_stored").isNotNull())
-    update_fail = (F.when(_nonempty(F.col("content")) & ~good_type, F.lit("bad_type"))
+    update_fail = (F.when(F.col("has_image") & ~good_type, F.lit("bad_type"))
                     .when(~known, F.lit("unknown_source")))
     outcome = (F.when(act == "create", F.when(exists, F.lit("exists"))
                       .otherwise(F.coalesce(F.col("_create_fail"), F.lit("created"))))
@@ -210,9 +217,9 @@ def apply_edits(edits: DataFrame, books: DataFrame, barcodes: DataFrame, covers:
     o = edit_outcomes(edits, books, sources)
     out = F.col("outcome")
     fields = F.struct(*[F.col(c) for c in S.BOOK_COLUMNS])
-    cover = F.struct(F.col("outcome").alias("kind"), "content_type", "content", F.col("ts").alias("stored_at"))
+    cover = F.struct(F.col("outcome").alias("kind"), "seq", F.col("ts").alias("stored_at"))
     bcs = F.struct(F.col("outcome").alias("kind"), "source_name", "barcodes")
-    writes_cover = out.isin("created", "deleted") | ((out == "updated") & _nonempty(F.col("content")))
+    writes_cover = out.isin("created", "deleted") | ((out == "updated") & F.col("has_image"))
     final = o.groupBy("isbn").agg(
         F.max_by("_after", "seq").alias("_exists"),
         F.max_by(fields, F.when(out.isin("created", "updated"), F.col("seq"))).alias("fields"),
@@ -232,8 +239,10 @@ def apply_edits(edits: DataFrame, books: DataFrame, barcodes: DataFrame, covers:
                     .select("isbn", "source_name", "value", "type").unionByName(fresh))
 
     covered = final.where("cover IS NOT NULL").select("isbn", "cover.*")
+    stored = covered.where(F.col("kind") != "deleted").join(
+        edits.select("seq", "isbn", "content_type", "content"), ["seq", "isbn"])
     new_covers = (covers.join(covered.select("isbn"), "isbn", "left_anti").select(*C.COVER_COLUMNS)
-                  .unionByName(covered.where(F.col("kind") != "deleted").select(*C.COVER_COLUMNS)))
+                  .unionByName(stored.select(*C.COVER_COLUMNS)))
 
     freed = final.where("any_deleted").select(F.col("isbn").alias("resolved_isbn"), F.lit(True).alias("_freed"))
     new_q = (quarantine.join(freed, "resolved_isbn", "left")

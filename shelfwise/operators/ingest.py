@@ -72,9 +72,13 @@ def _book_candidates(books: DataFrame, sources: DataFrame) -> DataFrame:
 
 def batch_winners(valid: DataFrame, kept_invalid: DataFrame, quarantine: DataFrame, sources: DataFrame) -> DataFrame:
     """The listings that each batch offers to the books: valid ones (phase 0), then promoted ones (phase 1)."""
+    return winners_of(valid, promote_resolved(kept_invalid, quarantine), sources)
+
+
+def winners_of(valid: DataFrame, promoted: DataFrame, sources: DataFrame) -> DataFrame:
+    """``batch_winners`` where the ``promoted`` listings, with their ``resolved_isbn``, are known."""
     phase0 = dedup_by_priority(valid, sources).withColumn("phase", F.lit(0))
-    promoted = (promote_resolved(kept_invalid, quarantine)
-                .drop("isbn").withColumnRenamed("resolved_isbn", "isbn"))
+    promoted = promoted.drop("isbn").withColumnRenamed("resolved_isbn", "isbn")
     phase1 = dedup_by_priority(promoted, sources).withColumn("phase", F.lit(1))
     cols = ["seq", "crawl_id", "batch_id", "phase", "priority", *LISTING_FIELDS]
     return phase0.select(*cols).unionByName(phase1.select(*cols))
