@@ -60,6 +60,13 @@ def stream_job_state(spark: SparkSession, tables_dir: str, state_dir: str | None
     return job_streams.job_states(spark, tables_dir, state_dir)
 
 
+def stream_job_timeouts(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Running jobs that fell silent, after the stream has read the whole log."""
+    state_dir = state_dir or run_folder(spark, "stream_job_timeouts")
+    job_streams.start_job_timeouts(spark, table_path(tables_dir, "crawl_events"), tables_dir, state_dir).awaitTermination()
+    return job_streams.job_timeouts(spark, state_dir)
+
+
 def apply_batches_incrementally(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
                                 max_batches: int | None = None) -> DataFrame:
     """Apply ingest batches one at a time, writing a complete catalog version per batch.

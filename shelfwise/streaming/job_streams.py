@@ -1,6 +1,6 @@
-"""Streams over crawl jobs: running error counts, the notification feed and live job state.
+"""Streams over crawl jobs: running error counts, the notification feed, live job state and time-outs.
 
-All three read the crawler log as a stream with an explicit schema, drop
+All read the crawler log as a stream with an explicit schema, drop
 whole repeated rows with a streaming ``dropDuplicates`` on ``seq`` and keep
 their progress in a checkpoint. The feed and the job state run the batch
 operators on each micro-batch. What earlier events leave behind per job is a
@@ -13,17 +13,18 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfwise import schemas as S
 from shelfwise.operators import events as E
 from shelfwise.operators import jobs as J
 from shelfwise.operators.common import first_per
 from shelfwise.sources import files
 from shelfwise.sources.tables import read_table
 from shelfwise.sources.workspace import materialize
-from shelfwise.streaming.ingest_stream import crawl_event_stream
+from shelfwise.streaming.ingest_stream import crawl_event_stream, table_stream
 
 FEED_SCHEMA = ("seq long, kind string, crawl_id long, status string, books_found int, "
                "error_count long")
@@ -32,6 +33,10 @@ FEED_CARRY = "crawl_id long, books_found int, n_errors long"
 #: The events that decide a job's state, and the latest time seen.
 DECIDING = "seq long, ts timestamp, type string, crawl_id long, books_found int, error string, latest timestamp"
 
+#: Signs of life: stretches of heartbeats without a missed deadline, and the end of a job (``first`` = ``last``).
+SIGNS = "crawl_id long, ended boolean, first timestamp, last timestamp"
+TIMEOUTS = "id long, source_name string, timed_out_at timestamp, last_heartbeat_at timestamp"
+
 
 def _decoded_stream(spark: SparkSession, events_path: str, max_files: int | None) -> DataFrame:
     events, _ = E.decode_events(crawl_event_stream(spark, events_path, max_files), dedup=False)
@@ -166,3 +171,97 @@ def job_states(spark: SparkSession, tables_dir: str, state_dir: str) -> DataFram
     return (states.join(late, "id", "left")
             .select(F.col("id").alias("crawl_id"), *[c for c in states.columns if c != "id"],
                     F.coalesce("late", F.lit(False)).alias("timed_out")))
+
+
+def _stretches(beats: DataFrame) -> DataFrame:
+    """Join heartbeats (``crawl_id``, ``first``, ``last``) that follow each other in time into stretches.
+
+    Those in one slot as long as the limit always do, so at most one row per job
+    and slot is left to sort, however many heartbeats a job sends.
+    """
+    limit = int(J.HEARTBEAT_TIMEOUT.total_seconds() * 1_000_000)
+    slot = F.expr(f"unix_micros(first) div {limit}")
+    slots = beats.groupBy("crawl_id", slot.alias("slot")).agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    in_order = Window.partitionBy("crawl_id").orderBy("first")
+    before = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.coalesce(F.col("first") > before + F.lit(J.HEARTBEAT_TIMEOUT), F.lit(True)).cast("int")
+    return (slots.withColumn("apart", apart).withColumn("stretch", F.sum("apart").over(in_order))
+            .groupBy("crawl_id", "stretch").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("stretch"))
+
+
+def missed_deadlines(jobs: DataFrame, signs: DataFrame, latest: Column) -> DataFrame:
+    """Running jobs that missed a deadline before ``latest``: when, and their last heartbeat by then.
+
+    A first heartbeat is due 5 minutes after the start, each further one 2
+    minutes after the last; on the deadline is in time. Heartbeats from before
+    the start don't count, and a job that ended by its deadline didn't miss it.
+    """
+    running = jobs.where("status = 'RUNNING'")
+    stored = running.where("last_heartbeat_at IS NOT NULL").select(
+        F.col("id").alias("crawl_id"), F.col("last_heartbeat_at").alias("first"), F.col("last_heartbeat_at").alias("last"))
+    alive = _stretches(signs.where("NOT ended").drop("ended").unionByName(stored))
+    # A stretch from before the start goes on within 2 minutes of it, so its first heartbeat was in time.
+    first = (running.select(F.col("id").alias("crawl_id"), "started_at").join(alive, "crawl_id")
+             .where("last >= started_at").groupBy("crawl_id").agg(F.min(F.struct("first", "last")).alias("beats")))
+    ends = signs.where("ended").groupBy("crawl_id").agg(F.min("first").alias("ended_at"))
+    start_by = F.col("started_at") + F.lit(J.START_TIMEOUT)
+    in_time = F.col("beats.first") <= start_by
+    judged = (running.join(first, F.col("id") == first["crawl_id"], "left").drop("crawl_id")
+              .join(ends, F.col("id") == ends["crawl_id"], "left")
+              .withColumn("timed_out_at", F.when(in_time, F.col("beats.last") + F.lit(J.HEARTBEAT_TIMEOUT)).otherwise(start_by)))
+    return (judged.where((F.col("timed_out_at") < latest) & (F.col("ended_at").isNull() | (F.col("ended_at") > F.col("timed_out_at"))))
+            .select("id", "source_name", "timed_out_at", F.when(in_time, F.col("beats.last")).alias("last_heartbeat_at")))
+
+
+def start_job_timeouts(spark: SparkSession, events_path: str, tables_dir: str, state_dir: str,
+                       max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Report silent jobs as event time passes their deadlines, and take back what late events disprove.
+
+    Each micro-batch writes what changed to ``notices``: jobs that timed out,
+    and, with ``taken_back``, those that turn out to have been alive. Only the
+    earliest end and the stretches of heartbeats of a job are kept. Repeated
+    messages change neither, so none are remembered. Jobs that the table doesn't
+    have yet are judged once it does.
+    """
+    state_dir = state_dir.rstrip("/")
+
+    def process(batch: DataFrame, epoch: int) -> None:
+        raw = materialize(batch, "timeout-events")
+        clock = _before(spark, f"{state_dir}/clock", epoch, "latest timestamp")
+        clock = clock.unionByName(raw.select(F.col("ts").alias("latest"))).agg(F.max("latest").alias("latest"))
+        clock.write.mode("overwrite").parquet(_epoch_folder(f"{state_dir}/clock", epoch))
+        latest = clock.first()["latest"]
+
+        events, _ = E.decode_events(raw, dedup=False)
+        ended = F.col("type").isin(*E.TERMINAL_TYPES)
+        here = events.where(ended | (F.col("type") == "heartbeat")).select(
+            "crawl_id", ended.alias("ended"), F.col("ts").alias("first"), F.col("ts").alias("last"))
+        signs = _before(spark, f"{state_dir}/signs", epoch, SIGNS).unionByName(here)
+        beats = _stretches(signs.where("NOT ended").drop("ended")).withColumn("ended", F.lit(False))
+        ends = signs.where("ended").groupBy("crawl_id", "ended").agg(F.min("first").alias("first"), F.min("last").alias("last"))
+        beats.unionByName(ends).write.mode("overwrite").parquet(_epoch_folder(f"{state_dir}/signs", epoch))
+
+        signs = spark.read.schema(SIGNS).parquet(_epoch_folder(f"{state_dir}/signs", epoch))
+        jobs = read_table(spark, tables_dir, "crawl_jobs")
+        (missed_deadlines(jobs, signs, F.lit(latest).cast("timestamp"))
+         .write.mode("overwrite").parquet(_epoch_folder(f"{state_dir}/timeouts", epoch)))
+        now = spark.read.schema(TIMEOUTS).parquet(_epoch_folder(f"{state_dir}/timeouts", epoch))
+        reported = _before(spark, f"{state_dir}/timeouts", epoch, TIMEOUTS)
+        revived = reported.join(now.select("id"), "id", "left_anti")
+        (now.exceptAll(reported).withColumn("taken_back", F.lit(False))
+         .unionByName(revived.withColumn("taken_back", F.lit(True)))
+         .write.mode("overwrite").parquet(_epoch_folder(f"{state_dir}/notices", epoch)))
+
+    return _start(table_stream(spark, events_path, S.CRAWL_EVENTS, max_files_per_trigger), process, state_dir)
+
+
+def job_timeouts(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Jobs that timed out, by all events so far."""
+    return _before(spark, f"{state_dir.rstrip('/')}/timeouts", None, TIMEOUTS)
+
+
+def timeout_notices(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Every time-out reported, and every one taken back, with the number of its micro-batch (``trigger``)."""
+    trigger = F.regexp_extract(F.input_file_name(), r"/notices/(\d+)/", 1).cast("long")
+    return (spark.read.schema(f"{TIMEOUTS}, taken_back boolean").parquet(f"{state_dir.rstrip('/')}/notices/*")
+            .withColumn("trigger", trigger))
