@@ -221,6 +221,7 @@ class IngestResult:
     known_urls: DataFrame
     unknown_source: DataFrame
     winners: DataFrame
+    kept_invalid: DataFrame
 
 
 def _same(df: DataFrame) -> DataFrame:
@@ -229,16 +230,14 @@ def _same(df: DataFrame) -> DataFrame:
 
 def ingest_listings(books: DataFrame, barcodes: DataFrame, quarantine: DataFrame,
                     quarantine_barcodes: DataFrame, sources: DataFrame,
-                    listings: DataFrame, stage=_same, id_shift: int | None = None,
-                    on_shift=None) -> IngestResult:
+                    listings: DataFrame, stage=_same, id_shift: int | None = None) -> IngestResult:
     """Apply validated, batched listings to the catalog.
 
     ``listings`` carries ``seq, ts, batch_id`` (optional), the listing fields
     and ``is_valid``. Listings of unknown sources are returned in
     ``unknown_source`` and take no part. ``stage`` may materialize the
     intermediates (winners, kept invalid listings) that several outputs share.
-    ``id_shift`` goes to ``upsert_quarantine``; where it is None, ``on_shift``
-    is told the shift that this input sets.
+    ``id_shift`` goes to ``upsert_quarantine``.
     """
     listings = with_single_batch(listings)
     unknown = unknown_sources(listings, sources).select("seq", "crawl_id", "source_name", "isbn")
@@ -249,9 +248,6 @@ def ingest_listings(books: DataFrame, barcodes: DataFrame, quarantine: DataFrame
     kept_invalid = stage(dedup_first_seen(invalid))
     winners = stage(batch_winners(valid, kept_invalid, quarantine, sources))
 
-    if id_shift is None and on_shift is not None:
-        id_shift = quarantine_id_shift(quarantine, kept_invalid)
-        on_shift(id_shift)
     new_quarantine = stage(upsert_quarantine(quarantine, kept_invalid, id_shift))
     return IngestResult(
         books=upsert_books(books, winners, sources),
@@ -262,6 +258,7 @@ def ingest_listings(books: DataFrame, barcodes: DataFrame, quarantine: DataFrame
         known_urls=known_urls(books, valid),
         unknown_source=unknown,
         winners=winners,
+        kept_invalid=kept_invalid,
     )
 
 

@@ -3,6 +3,7 @@
 import os
 import time
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -104,3 +105,24 @@ def test_stream_ingest_equals_batch_in_every_table(spark, small_dir, split_log,
     assert counts.get("unknown_source", 0) == ingest_runs.unknown_source_listings(spark, small_dir).count()
     undecodable = sum(n for reason, n in counts.items() if not reason.startswith("unknown_") or reason == "unknown_type")
     assert undecodable == ingest_runs.event_rejects(spark, small_dir).count()
+
+
+def test_a_few_listings_leave_most_partitions_alone(spark, small_dir, tmp_path):
+    """Made-up log: a thousand listings, then ten and the end of their crawl."""
+    log = pq.read_table(os.path.join(small_dir, "crawl_events.parquet")).sort_by("seq")
+    books = [i for i, v in enumerate(log["value"].to_pylist()) if '"type":"book"' in v.replace(" ", "")][:1010]
+    end = log.slice(0, 1).to_pylist()[0] | {"seq": 10**9, "value": '{"type":"completed","crawlId":1,"booksFound":0}'}
+    (tmp_path / "log").mkdir()
+    for i, part in enumerate((log.take(books[:1000]), log.take(books[1000:]))):
+        both = pa.concat_tables([part, pa.Table.from_pylist([end | {"seq": 10**9 + i}], log.schema)]) if i else part
+        pq.write_table(both, tmp_path / "log" / f"part-{i}.parquet")
+        os.utime(tmp_path / "log" / f"part-{i}.parquet", (time.time() - 100 + i,) * 2)
+    query, job = ingest_stream.start_stream_ingest(spark, str(tmp_path / "log"), small_dir, str(tmp_path / "s"),
+                                                   max_files_per_trigger=1)
+    query.awaitTermination()
+    latest, meta = job.committed()
+    open_books = 1000 % 300
+    rewritten = sum(version == latest for version in meta["parts"]["books"].values())
+    assert 0 < rewritten < len(meta["parts"]["books"]) and rewritten <= open_books + 10
+    kept = {version for table in meta["parts"].values() for version in table.values()}
+    assert len(kept) == 2
