@@ -17,6 +17,11 @@ or pending quarantine rows keyed by ``id``) without forming every
   Candidates from those prefixes are checked with the exact similarity, so
   the result is exact. Common trigrams come last in that order, so they
   pair few texts, though at so low a threshold not none.
+
+The first results of a text are found without scoring all its matches. Fuzzy
+matches come with their similarity. For all others the number of trigrams of the
+two texts bounds it from both sides, so those that can't be among the first
+results are left out before trigrams are compared.
 """
 
 from __future__ import annotations
@@ -109,8 +114,10 @@ def _candidates(q: DataFrame, rows: DataFrame, texts: Column, key: str, starts:
                    .join(begins, "part").select("q", key)
                    .union(short.where(F.length("start") == 0).select("q", F.substring("inner", 1, 2).alias("part"))
                           .join(anywhere, "part").select("q", key)))
-    open_q = q.where(F.length("inner") == 0).select("q", F.lit(0).alias("_all"))
-    unkeyed = open_q.join(rows.select(key, F.lit(0).alias("_all")), "_all")
+    # Without a key, each of these few texts goes to every part of the rows, so that no task gets all.
+    parts = _parallelism(rows)
+    open_q = q.where(F.length("inner") == 0).select("q", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
+    unkeyed = open_q.join(rows.select(key, F.pmod(F.hash(key), F.lit(parts)).alias("part")), "part")
     return by_piece.union(by_part.select("q", key)).union(unkeyed.select("q", key))
 
 
@@ -125,30 +132,40 @@ def _after_space_test(q_lq: Column, pat: Column, wild: Column, text: Column) ->
 
 def match_title_prefix(rows: DataFrame, queries: DataFrame, key: str = "isbn") -> DataFrame:
     """(q, key, is_prefix) for titles starting with q or holding it right after a space."""
-    return _prefix_pairs(*prepared(rows, queries, key), key)
+    return _prefix_pairs(*prepared(rows, queries, key), key).select("q", key, "is_prefix")
+
+
+def _size_bound() -> Column:
+    """The most that two texts with ``qn`` and ``rn`` trigrams can be alike."""
+    most = F.greatest("qn", "rn")
+    return F.when(most > 0, F.least("qn", "rn") / most).otherwise(F.lit(0.0))
 
 
 def _prefix_pairs(q: DataFrame, r: DataFrame, key: str) -> DataFrame:
     cand = _candidates(q, r, F.array("lt"), key, _word_starts())
-    c = cand.repartition(_parallelism(cand), "q", key).join(q, "q").join(r.select(key, "lt"), key)
+    c = cand.repartition(_parallelism(cand), "q", key).join(q.withColumn("qn", F.size("qtri")), "q").join(
+        r.select(key, "lt", F.size("ttri").alias("rn")), key)
     is_prefix = _prefix_test(F.col("lq"), F.col("pat"), F.col("wild"), F.col("lt"))
     after = _after_space_test(F.col("lq"), F.col("pat"), F.col("wild"), F.col("lt"))
-    return (c.select("q", key, is_prefix.alias("is_prefix"), after.alias("_after"))
+    # A title that holds the text from the start of a word has all its trigrams but, where the last word goes on, one.
+    least = F.when(F.col("wild"), F.lit(0.0)).otherwise(F.greatest(F.lit(0.0), (F.col("qn") - 1) / (F.col("rn") + 1)))
+    return (c.select("q", key, is_prefix.alias("is_prefix"), after.alias("_after"), least.alias("least"), _size_bound().alias("most"))
             .where(F.col("is_prefix") | F.col("_after")).drop("_after"))
 
 
 def match_authors(rows: DataFrame, queries: DataFrame, key: str = "isbn") -> DataFrame:
     """(q, key) for rows where some author contains q, ignoring case."""
-    return _author_pairs(*prepared(rows, queries, key), key)
+    return _author_pairs(*prepared(rows, queries, key), key).select("q", key)
 
 
 def _author_pairs(q: DataFrame, r: DataFrame, key: str) -> DataFrame:
     cand = _candidates(q, r, F.col("la"), key)
-    c = cand.repartition(_parallelism(cand), "q", key).join(q, "q").join(r.select(key, "la"), key)
+    c = cand.repartition(_parallelism(cand), "q", key).join(q.withColumn("qn", F.size("qtri")), "q").join(
+        r.select(key, "la", F.size("ttri").alias("rn")), key)
     hit = F.exists(F.col("la"), lambda a: F.when(
         F.col("wild"), F.like(a, F.concat(F.lit("%"), F.col("pat"), F.lit("%"))))
         .otherwise(F.contains(a, F.col("lq"))))
-    return c.where(hit).select("q", key)
+    return c.where(hit).select("q", key, _size_bound().alias("most"))
 
 
 def _parallelism(df: DataFrame) -> int:
@@ -225,22 +242,57 @@ def prepared(rows: DataFrame, queries: DataFrame, key: str) -> tuple[DataFrame,
 
 
 def _matched(q: DataFrame, r: DataFrame, key: str) -> DataFrame:
-    """Every (q, key) that prefix, author or fuzzy title match, once each, with ``is_prefix``."""
-    pre = materialize(_prefix_pairs(q, r, key).select("q", key, "is_prefix"), "prefix-matches")
-    auth = materialize(_author_pairs(q, r, key).select("q", key, F.lit(False).alias("is_prefix")),
-                       "author-matches")
-    fuzz = materialize(_fuzzy_pairs(q, r, key).select("q", key, F.lit(False).alias("is_prefix")),
-                       "fuzzy-matches")
-    return pre.unionByName(auth).unionByName(fuzz).groupBy("q", key).agg(F.max("is_prefix").alias("is_prefix"))
+    """Every (q, key) that prefix, author or fuzzy title match, once each, with ``is_prefix``.
+
+    ``similarity`` is known for fuzzy matches only; ``least`` and ``most`` bound it for all.
+    """
+    unknown, zero, no = F.lit(None).cast("double"), F.lit(0.0), F.lit(False)
+    pre = materialize(_prefix_pairs(q, r, key).select(
+        "q", key, "is_prefix", unknown.alias("similarity"), "least", "most"), "prefix-matches")
+    auth = materialize(_author_pairs(q, r, key).select(
+        "q", key, no.alias("is_prefix"), unknown.alias("similarity"), zero.alias("least"), "most"), "author-matches")
+    fuzz = materialize(_fuzzy_pairs(q, r, key).select(
+        "q", key, no.alias("is_prefix"), "similarity", F.col("similarity").alias("least"),
+        F.col("similarity").alias("most")), "fuzzy-matches")
+    # What is no fuzzy match is below the threshold.
+    most = F.when(F.max("similarity").isNull(), F.least(F.min("most"), F.lit(THRESHOLD_TENTHS / 10)))
+    return pre.unionByName(auth).unionByName(fuzz).groupBy("q", key).agg(
+        F.max("is_prefix").alias("is_prefix"), F.max("similarity").alias("similarity"),
+        F.max("least").alias("least"), F.coalesce(most, F.max("similarity")).alias("most"))
+
+
+def _scored(pairs: DataFrame, q: DataFrame, r: DataFrame, key: str) -> DataFrame:
+    """Matches with the similarity of all: compares trigrams only where it isn't known yet."""
+    columns = ["q", key, "is_prefix", "similarity"]
+    rest = pairs.where("similarity IS NULL").select("q", key, "is_prefix").repartition(_parallelism(pairs), "q", key)
+    compared = (rest.join(q.select("q", "qtri"), "q").join(r.select(key, "ttri"), key)
+                .withColumn("similarity", X.similarity(F.col("qtri"), F.col("ttri"))))
+    return pairs.where("similarity IS NOT NULL").select(*columns).unionByName(compared.select(*columns))
+
+
+def contenders(pairs: DataFrame, k: int) -> DataFrame:
+    """Of all matches, those that can still be among the first ``k`` of their text.
+
+    A match is out once ``k`` others surely rank before it: whole-title prefixes
+    first, then by what their similarity is at least.
+    """
+    last = top_per(pairs.select("q", "is_prefix", "least"), ["q"], [F.desc("is_prefix"), F.desc("least")], k).where(
+        F.col("rank") == k).select("q", F.struct("is_prefix", "least").alias("bar"))
+    in_reach = F.col("bar").isNull() | (F.struct(F.col("is_prefix"), F.col("most").alias("least")) >= F.col("bar"))
+    return pairs.join(last, "q", "left").where(in_reach).drop("bar")
 
 
 def matches(rows: DataFrame, queries: DataFrame, key: str = "isbn") -> DataFrame:
     """Every matching (q, key) with ``is_prefix`` (whole-title prefix) and title similarity."""
     q, r = prepared(rows, queries, key)
-    pairs = _matched(q, r, key)
-    pairs = pairs.repartition(_parallelism(pairs), "q", key)
-    return (pairs.join(q.select("q", "qtri"), "q").join(r.select(key, "ttri"), key)
-            .select("q", key, "is_prefix", X.similarity(F.col("qtri"), F.col("ttri")).alias("similarity")))
+    return _scored(materialize(_matched(q, r, key), "matched"), q, r, key)
+
+
+def top_matches(rows: DataFrame, queries: DataFrame, key: str = "isbn", k: int = PAGE_SIZE) -> tuple[DataFrame, DataFrame]:
+    """Matches that hold the first ``k`` of each text, scored; and all (q, key) matches, unscored."""
+    q, r = prepared(rows, queries, key)
+    pairs = materialize(_matched(q, r, key), "matched")
+    return _scored(materialize(contenders(pairs, k), "contenders"), q, r, key), pairs
 
 
 def rank_matches(m: DataFrame, key: str = "isbn", k: int = PAGE_SIZE) -> DataFrame:
@@ -278,7 +330,8 @@ def search(rows: DataFrame, requests: DataFrame, key: str = "isbn", k: int = PAG
     Rankings are computed once per distinct text and joined back to the
     requests; a null or blank text lists the first ``k`` rows by key.
     """
-    return _ranked_requests(matches(rows, search_texts(requests), key), rows, requests, key, k)
+    best, _ = top_matches(rows, search_texts(requests), key, k)
+    return _ranked_requests(best, rows, requests, key, k)
 
 
 def search_count(rows: DataFrame, requests: DataFrame, key: str = "isbn") -> DataFrame:
@@ -321,8 +374,8 @@ def search_pages(rows: DataFrame, requests: DataFrame, sort: Sequence[tuple[str,
 def search_with_totals(rows: DataFrame, requests: DataFrame, key: str = "isbn",
                        k: int = PAGE_SIZE) -> tuple[DataFrame, DataFrame]:
     """The ranked page and the totals of every request from one computed match set."""
-    m = materialize(matches(rows, search_texts(requests), key), "search-matches")
-    return _ranked_requests(m, rows, requests, key, k), _request_totals(m, rows, requests)
+    best, every = top_matches(rows, search_texts(requests), key, k)
+    return _ranked_requests(materialize(best, "search-matches"), rows, requests, key, k), _request_totals(every, rows, requests)
 
 
 def approx_search_count(rows: DataFrame, requests: DataFrame, key: str = "isbn") -> DataFrame:

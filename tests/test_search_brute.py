@@ -81,3 +81,17 @@ def test_wildcard_queries_on_small_rows(spark):
     assert got_a == authors
     assert got_f == set(fuzzy)
     assert S.BOOK_COLUMNS[0] == "isbn"
+
+
+def test_few_matches_are_scored_for_the_first_page(spark, small_dir, brute):
+    from shelfwise.operators import search as Q
+    from shelfwise.plans.inputs import search_args
+    from shelfwise.sources.tables import read_table
+    queries = Q.search_texts(search_args(spark, small_dir, "search"))
+    best, every = Q.top_matches(read_table(spark, small_dir, "books"), queries)
+    unscored = every.where("similarity IS NULL")
+    compared = Q.contenders(every, Q.PAGE_SIZE).where("similarity IS NULL").count()
+    assert every.count() == len(brute[2][3])
+    assert 0 < compared < 0.5 * unscored.count()
+    sims = {(r["q"], r["isbn"]): (r["is_prefix"], r["similarity"]) for r in best.collect()}
+    assert all(brute[2][3][pair] == pytest.approx(found) for pair, found in sims.items())
