@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise import schemas as S
@@ -124,6 +124,47 @@ def book_history(books: DataFrame, winners: DataFrame, sources: DataFrame, stage
                            F.when(listed, F.col("phase") == 1).alias("promoted"), *fields)
 
 
+def listing_outcomes(listings: DataFrame, books: DataFrame, quarantine: DataFrame, sources: DataFrame,
+                     stage=lambda df: df) -> DataFrame:
+    """What became of every batched, validated listing: ``seq, crawl_id, isbn, promoted, outcome, beaten_by``.
+
+    ``outcome`` is ``unknown_source``; ``repeated`` where its batch kept another
+    listing in its place (``beaten_by``); ``quarantined``; ``outranked`` by a
+    stored book of lower priority number; or ``written``. ``isbn`` is the
+    corrected one for promoted listings. Places are compared within a batch, so
+    no window is larger; what was stored before comes from ``ordered_scan``.
+    """
+    def kept(*keys: str, order: list[str]) -> Column:
+        return F.first("seq").over(Window.partitionBy("batch_id", *keys).orderBy(*order))
+
+    fixes = quarantine.where("resolved_isbn IS NOT NULL").select(F.col("invalid_isbn").alias("isbn"), "source_name", "resolved_isbn")
+    rows = (with_priority(known_sources(listings, sources), sources)
+            .withColumn("first_seen", kept("isbn", "source_name", "is_valid", order=["seq"]))
+            .withColumn("is_first", F.col("is_valid") | (F.col("first_seen") == F.col("seq")))
+            .join(fixes, ["isbn", "source_name"], "left"))
+    promoted = ~F.col("is_valid") & F.col("is_first") & F.col("resolved_isbn").isNotNull()
+    rows = (rows.withColumn("promoted", promoted)
+            .withColumn("phase", F.when(F.col("is_valid"), 0).when(F.col("promoted"), 1))
+            .withColumn("isbn", F.when(F.col("promoted"), F.col("resolved_isbn")).otherwise(F.col("isbn"))))
+    rows = stage(rows.withColumn("best", kept("phase", "isbn", order=["priority", "seq"])).select(
+        "seq", "crawl_id", "isbn", "promoted", "phase", "batch_id", "priority", "is_first", "first_seen", "best"))
+
+    offers = _book_candidates(books, sources).select("isbn", "priority", "batch_id", "phase", F.lit(None).cast("long").alias("seq"))
+    offers = offers.unionByName(rows.where("phase IS NOT NULL AND best = seq").select(*offers.columns))
+    ranked = ordered_scan(offers.withColumn("step", F.col("batch_id") * 2 + F.col("phase")), "step", keys=("isbn",),
+                          mins={"least": F.col("priority")})
+    written = ranked.where("seq IS NOT NULL").select("seq", (F.col("priority") == F.col("least")).alias("written"))
+    beaten_by = F.when(~F.col("is_first"), F.col("first_seen")).when(F.col("phase").isNotNull() & (F.col("best") != F.col("seq")), F.col("best"))
+    outcome = (F.when(F.col("beaten_by").isNotNull(), "repeated").when(F.col("phase").isNull(), "quarantined")
+               .when(F.col("written"), "written").otherwise("outranked"))
+    told = rows.withColumn("beaten_by", beaten_by).join(written, "seq", "left").select(
+        "seq", "crawl_id", "isbn", "promoted", outcome.alias("outcome"), "beaten_by")
+    unknown = unknown_sources(listings, sources).select(
+        "seq", "crawl_id", "isbn", F.lit(False).alias("promoted"), F.lit("unknown_source").alias("outcome"),
+        F.lit(None).cast("long").alias("beaten_by"))
+    return told.unionByName(unknown)
+
+
 def replace_barcodes(barcodes: DataFrame, winners: DataFrame) -> DataFrame:
     """Replace the barcode set of every ``(isbn, source_name)`` that has a winner.
 

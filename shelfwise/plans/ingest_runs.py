@@ -108,6 +108,13 @@ def book_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.book_history(read_table(spark, tables_dir, "books"), winners, src, stage=materialize)
 
 
+def listing_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What became of every crawled listing, and why."""
+    listings = materialize(_batched(spark, tables_dir), "batched-listings")
+    return I.listing_outcomes(listings, read_table(spark, tables_dir, "books"), read_table(spark, tables_dir, "quarantine"),
+                              sources(spark, tables_dir), stage=materialize)
+
+
 def replace_barcodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_folder(spark, "replace_barcodes")
     res = _ingest(spark, tables_dir, out)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise import schemas as S
+from shelfwise.operators import ingest as I
 from shelfwise.operators.replay import replay_changes
 from shelfwise.plans.inputs import batched_listings, decode_to, search_args, sources
 from shelfwise.sources.tables import load_catalog, read_table, table_path, write_table
@@ -26,3 +27,29 @@ def replay_catalog_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
         write_table(getattr(res, name), out, name)
     write_table(res.unknown_source.withColumn("reason", F.lit("unknown_source")), out, "listing_rejects")
     return spark.read.schema(S.BOOKS).parquet(table_path(out, "books"))
+
+
+def revert_crawl(spark: SparkSession, tables_dir: str, crawl_id: int = 7) -> DataFrame:
+    """Changes that take one crawl job's listings out of the ingested catalog; writes the tables without it.
+
+    One row per book that differs: ``restored`` with its fields as they are
+    without the job, or ``removed``. Batches are cut with the job's listings in
+    place, so all others stay in theirs.
+    """
+    out = run_folder(spark, "revert_crawl")
+    events, _ = decode_to(spark, tables_dir, out)
+    cat = load_catalog(spark, tables_dir, with_covers=False)
+    listings = materialize(batched_listings(events), "batched-listings")
+
+    def ingested(rows: DataFrame) -> I.IngestResult:
+        return I.ingest_listings(cat.books, cat.barcodes, cat.quarantine, cat.quarantine_barcodes, cat.sources, rows, stage=materialize)
+
+    without = ingested(listings.where(F.col("crawl_id") != crawl_id))
+    for name in ("books", "barcodes", "quarantine", "quarantine_barcodes"):
+        write_table(getattr(without, name), out, name)
+    fields = ["title", "authors", "url", "source_name"]
+    now = ingested(listings).books.select("isbn", F.struct(*fields).alias("now"))
+    then = spark.read.schema(S.BOOKS).parquet(table_path(out, "books")).select("isbn", F.struct(*fields).alias("then"))
+    change = F.when(F.col("then").isNull(), "removed").otherwise("restored")
+    return (now.join(then, "isbn", "full_outer").where(~F.col("now").eqNullSafe(F.col("then")))
+            .select("isbn", change.alias("change"), "then.*"))
