@@ -53,6 +53,14 @@ def is_valid_isbn(col: Column) -> Column:
              .otherwise(F.lit(False)))
 
 
+def unified_isbn(col: Column) -> Column:
+    """One form for each valid ISBN: 13 ASCII digits. Anything else stays as it is."""
+    digits = ascii_digits(col)
+    body = F.concat(F.lit("978"), F.substring(digits, 1, 9))
+    check = F.pmod(-_weighted_sum(body, [1, 3] * 6), F.lit(10)).cast("string")
+    return F.when(~is_valid_isbn(col), col).when(F.length(digits) == 13, digits).otherwise(F.concat(body, check))
+
+
 def intended_isbn(col: Column) -> Column:
     """The 13-digit ISBN that a badly written one stands for, or null.
 

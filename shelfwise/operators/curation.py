@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise import schemas as S
-from shelfwise.functions.isbn import intended_isbn, is_valid_isbn
+from shelfwise.functions.isbn import intended_isbn, is_valid_isbn, unified_isbn
 from shelfwise.functions.text import trigrams
 from shelfwise.operators import covers as C
 from shelfwise.operators.common import distinct_barcodes, first_per, with_priority
@@ -251,6 +251,42 @@ def apply_edits(edits: DataFrame, books: DataFrame, barcodes: DataFrame, covers:
     return Edits(o.select("seq", "isbn", "action", "outcome"), new_books, new_barcodes, new_covers, new_q)
 
 
+@dataclass(frozen=True)
+class Unified:
+    books: DataFrame
+    barcodes: DataFrame
+    quarantine: DataFrame
+    covers: DataFrame
+
+
+def unify_isbn_forms(books: DataFrame, barcodes: DataFrame, quarantine: DataFrame, covers: DataFrame,
+                     sources: DataFrame, stage=lambda df: df) -> Unified:
+    """Merge books that are stored under several forms of one ISBN.
+
+    The lowest source priority supplies the fields, ties to the book already
+    under the 13-digit form, then to the smallest ISBN. ``merged_isbns`` lists
+    the forms. Barcodes and corrections follow; the cover is the chosen book's,
+    else that of the first form with one.
+    """
+    forms = with_priority(books, sources).withColumn("unified", unified_isbn(F.col("isbn")))
+    chosen = first_per(forms, ["unified"], [F.col("priority"), (F.col("isbn") == F.col("unified")).desc(), F.col("isbn")])
+    merged = forms.groupBy("unified").agg(F.sort_array(F.collect_set("isbn")).alias("merged_isbns"))
+    new_books = stage(chosen.withColumnRenamed("isbn", "chosen").join(merged, "unified"))
+    moved = stage(new_books.select(F.explode("merged_isbns").alias("isbn"), "unified", "chosen"))
+
+    to = F.coalesce("unified", "isbn")
+    new_barcodes = barcodes.join(moved, "isbn", "left").select(to.alias("isbn"), "source_name", "value", "type").distinct()
+    resolved = moved.select(F.col("isbn").alias("resolved_isbn"), "unified")
+    new_quarantine = (quarantine.join(resolved, "resolved_isbn", "left")
+                      .withColumn("resolved_isbn", F.coalesce("unified", "resolved_isbn")).select(*S.QUARANTINE.names))
+    # The cover is picked by its ISBN, and its bytes are fetched once.
+    own = first_per(covers.select("isbn").join(moved, "isbn"), ["unified"], [(F.col("isbn") == F.col("chosen")).desc(), F.col("isbn")])
+    picked = covers.join(own.select("isbn", "unified"), "isbn").drop("isbn").withColumnRenamed("unified", "isbn")
+    others = covers.join(moved.select("isbn"), "isbn", "left_anti")
+    return Unified(new_books.select(F.col("unified").alias("isbn"), *S.BOOK_COLUMNS[1:], "merged_isbns"),
+                   new_barcodes, new_quarantine, C.replace_covers(others, picked))
+
+
 @dataclass(frozen=True)
 class Cascade:
     sources: DataFrame

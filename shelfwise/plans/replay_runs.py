@@ -1,4 +1,4 @@
-"""Jobs that rebuild the catalog: from all its logs, or without one crawl job."""
+"""Jobs that rebuild the catalog: from all its logs, without one crawl job, or under one form of each ISBN."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwise import schemas as S
 from shelfwise.operators import ingest as I
+from shelfwise.operators.curation import unify_isbn_forms as unify
 from shelfwise.operators.replay import replay_changes
 from shelfwise.plans.inputs import batched_listings, decode_to, search_args, sources
 from shelfwise.sources.tables import load_catalog, read_table, table_path, write_table
@@ -53,3 +54,18 @@ def revert_crawl(spark: SparkSession, tables_dir: str, crawl_id: int = 7) -> Dat
     change = F.when(F.col("then").isNull(), "removed").otherwise("restored")
     return (now.join(then, "isbn", "full_outer").where(~F.col("now").eqNullSafe(F.col("then")))
             .select("isbn", change.alias("change"), "then.*"))
+
+
+def unify_isbn_forms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ingested books, each once under the 13-digit form of its ISBN; writes the tables that follow."""
+    out = run_folder(spark, "unify_isbn_forms")
+    events, _ = decode_to(spark, tables_dir, out)
+    cat = load_catalog(spark, tables_dir)
+    ingested = I.ingest_listings(cat.books, cat.barcodes, cat.quarantine, cat.quarantine_barcodes, cat.sources,
+                                 materialize(batched_listings(events), "batched-listings"), stage=materialize)
+    res = unify(materialize(ingested.books, "books"), ingested.barcodes, ingested.quarantine, cat.covers, cat.sources,
+                stage=materialize)
+    for name in ("barcodes", "quarantine", "covers"):
+        write_table(getattr(res, name), out, name)
+    write_table(res.books, out, "books")
+    return spark.read.parquet(table_path(out, "books"))
