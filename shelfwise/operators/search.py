@@ -423,6 +423,28 @@ def lookup_codes(codes: DataFrame, books: DataFrame, barcodes: DataFrame) -> Dat
     return res.join(titles, "isbn", "left").select("seq", "code", "matched_by", "isbn", "title")
 
 
+def rank_by_demand(pending: DataFrame, quarantine_barcodes: DataFrame, searches: DataFrame, codes: DataFrame) -> DataFrame:
+    """Rank pending quarantine rows by how many unanswered requests want them: ``id, rank, searches, codes``.
+
+    ``searches`` and ``codes`` hold the requests (``arg``) that found no book. A
+    text wants the rows that it matches as in a search, a code those with that
+    bad ISBN or barcode. Equal requests are counted before anything is joined.
+    """
+    def asked(requests: DataFrame, name: str) -> DataFrame:
+        return requests.groupBy(F.col("arg").alias(name)).agg(F.count("*").alias("n"))
+
+    texts = materialize(asked(searches.where(~X.is_blank(F.col("arg"))), "q"), "unanswered-texts")
+    found = _matched(*prepared(pending, texts.select("q"), "id"), "id")
+    by_text = found.join(texts, "q").groupBy("id").agg(F.sum("n").alias("searches"))
+    carried = pending.select("id", F.col("invalid_isbn").alias("code")).union(
+        quarantine_barcodes.select("quarantine_id", "value")).distinct()
+    by_code = carried.join(asked(codes, "code"), "code").groupBy("id").agg(F.sum("n").alias("codes"))
+    wanted = (pending.select("id").join(by_text, "id", "left").join(by_code, "id", "left")
+              .select("id", F.coalesce("searches", F.lit(0)).alias("searches"), F.coalesce("codes", F.lit(0)).alias("codes")))
+    return number_rows(wanted, [(F.col("searches") + F.col("codes")).desc(), F.col("id")], "rank").select(
+        "id", "rank", "searches", "codes")
+
+
 def barcode_conflicts(barcodes: DataFrame) -> DataFrame:
     """Barcode values carried by two or more distinct ISBNs, with those ISBNs sorted."""
     per = barcodes.select("value", "isbn").distinct()

@@ -107,6 +107,15 @@ def search_quarantine_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.search_count(_pending(spark, tables_dir), search_args(spark, tables_dir, "search"), key="id")
 
 
+def rank_quarantine_by_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pending quarantine rows, those first that would have answered most requests without an answer."""
+    searches = search_args(spark, tables_dir, "search")
+    unanswered = search_count(spark, tables_dir).where("total = 0").select(F.col("query_id").alias("seq"))
+    codes = lookup_codes(spark, tables_dir).where("matched_by = 'none' AND code IS NOT NULL").select(F.col("code").alias("arg"))
+    return Q.rank_by_demand(_pending(spark, tables_dir), read_table(spark, tables_dir, "quarantine_barcodes"),
+                            searches.join(unanswered, "seq", "left_semi"), codes)
+
+
 # DuckDB statements stating what some of these jobs return, over views named
 # after the tables; the test suite compares the jobs with them.
 LOOKUP_CODES_SQL = """
