@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 BUCKETS = 1 << 20
 #: A feature counts only if so many of the graded texts have it.
 LEAST_TEXTS = 5
-#: Features that take part in a fit, by how strongly each alone goes with the grades.
+#: Features that take part in a fit unless its caller says otherwise.
 STRONGEST = 4096
 #: Letters that stand for the stem of a longer word.
 STEM = 5
@@ -81,12 +81,12 @@ def _slopes(scores: np.ndarray, thresholds: np.ndarray, ranks: np.ndarray) -> tu
 
 
 def _fit(rows: list[np.ndarray], ranks: np.ndarray, n_grades: int, penalty: float,
-         steps: int) -> tuple[np.ndarray, np.ndarray]:
+         steps: int, strongest: int | None) -> tuple[np.ndarray, np.ndarray]:
     """Thresholds and sparse weights by accelerated proximal gradient steps.
 
     Features are scaled by how many texts have them, and an absolute penalty
-    leaves weight only on those that tell grades apart. The ``STRONGEST`` ones
-    at the start take part.
+    leaves weight only on those that tell grades apart. The ``strongest`` ones
+    at the start take part; None stands for all.
     """
     n = len(rows)
     buckets, columns = np.unique(np.concatenate(rows), return_inverse=True)
@@ -98,7 +98,7 @@ def _fit(rows: list[np.ndarray], ranks: np.ndarray, n_grades: int, penalty: floa
     by_score, _ = _slopes(np.zeros(n), thresholds, ranks)
     pull = np.where(seen >= LEAST_TEXTS, np.abs(np.bincount(columns, by_score[row_of]) / scale), -1)
     chosen = np.zeros(len(buckets), bool)
-    chosen[np.argsort(-pull, kind="stable")[:STRONGEST]] = True
+    chosen[np.argsort(-pull, kind="stable")[:strongest]] = True
     chosen &= pull >= 0
     if not chosen.any():
         return thresholds, np.zeros(BUCKETS, np.float32)
@@ -132,12 +132,13 @@ def _fit(rows: list[np.ndarray], ranks: np.ndarray, n_grades: int, penalty: floa
 
 
 def fit_ordinal(docs: DataFrame, ratings: DataFrame, *, max_rows: int = 6000, penalty: float = 0.1,
-                steps: int = 500) -> OrdinalModel:
+                steps: int = 500, strongest: int | None = STRONGEST) -> OrdinalModel:
     """Learn from the texts that ``ratings`` (``doc_id``, ``grade``) names.
 
     Fits on at most ``max_rows`` ratings, those with the smallest hashed ids;
     null ids and grades are passed over. Tasks turn texts into features, so the
-    driver holds a few kilobytes for each. If all grades are alike, or there are
+    driver holds a few kilobytes for each. Of the features, those ``strongest``
+    take part that alone go best with the grades (None: all). If all grades are alike, or there are
     none, the model predicts that grade (or 0) for every text.
     """
     sample = (ratings.where("doc_id IS NOT NULL AND grade IS NOT NULL")
@@ -155,7 +156,7 @@ def fit_ordinal(docs: DataFrame, ratings: DataFrame, *, max_rows: int = 6000, pe
         return OrdinalModel(tuple(grades.tolist()) or (0.0,), np.empty(0), np.zeros(BUCKETS, np.float32))
     order = np.lexsort([rows["features"].map(len), rows["features"].map(sum), ranks])  # same sums on each run
     texts = [np.asarray(rows["features"].iloc[i], np.int64) for i in order]
-    thresholds, weights = _fit(texts, ranks[order], len(grades), penalty, steps)
+    thresholds, weights = _fit(texts, ranks[order], len(grades), penalty, steps, strongest)
     return OrdinalModel(tuple(grades.tolist()), thresholds, weights)
 
 
