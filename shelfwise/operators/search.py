@@ -445,6 +445,25 @@ def rank_by_demand(pending: DataFrame, quarantine_barcodes: DataFrame, searches:
         "id", "rank", "searches", "codes")
 
 
+def title_index(books: DataFrame) -> DataFrame:
+    """The trigrams of each title: ``piece``, ``isbn`` and ``title_pieces``, how many different ones the title has."""
+    return books.select("isbn", X.trigrams(F.col("title")).alias("pieces")).select(
+        F.explode("pieces").alias("piece"), "isbn", F.size("pieces").cast("long").alias("title_pieces"))
+
+
+def changed_titles(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Books that are new, gone (null ``title``) or have another title: ``isbn`` and ``title``."""
+    old = before.select("isbn", F.col("title").alias("old"), F.lit(True).alias("was"))
+    both = old.join(after.select("isbn", "title", F.lit(True).alias("is")), "isbn", "full_outer")
+    return both.where("was IS NULL OR is IS NULL OR NOT (old <=> title)").select("isbn", "title")
+
+
+def refresh_title_index(index: DataFrame, changed: DataFrame) -> DataFrame:
+    """``index`` with the pieces of ``changed`` books replaced; only their titles are cut up."""
+    kept = index.join(changed.select("isbn"), "isbn", "left_anti").select("piece", "isbn", "title_pieces")
+    return kept.unionByName(title_index(changed.where("title IS NOT NULL")))
+
+
 def barcode_conflicts(barcodes: DataFrame) -> DataFrame:
     """Barcode values carried by two or more distinct ISBNs, with those ISBNs sorted."""
     per = barcodes.select("value", "isbn").distinct()

@@ -9,6 +9,8 @@ from shelfwise import schemas as S
 from shelfwise.operators import ingest as I
 from shelfwise.operators.curation import unify_isbn_forms as unify
 from shelfwise.operators.replay import replay_changes
+from shelfwise.operators.search import changed_titles, refresh_title_index, title_index
+from shelfwise.plans.ingest_runs import ingest_listings
 from shelfwise.plans.inputs import batched_listings, decode_to, search_args, sources
 from shelfwise.sources.tables import load_catalog, read_table, table_path, write_table
 from shelfwise.sources.workspace import materialize, run_folder
@@ -56,6 +58,24 @@ def revert_crawl(spark: SparkSession, tables_dir: str, crawl_id: int = 7) -> Dat
             .select("isbn", change.alias("change"), "then.*"))
 
 
+def refresh_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the title index of the books as given, then bring it up to date with what the ingest changed.
+
+    The stored index is sorted by piece, so that a search reads only the files
+    and row groups with the pieces it asks for.
+    """
+    out = run_folder(spark, "refresh_search_index")
+    books = read_table(spark, tables_dir, "books")
+
+    def store(index: DataFrame, name: str) -> DataFrame:
+        write_table(index.repartitionByRange("piece").sortWithinPartitions("piece", "isbn"), out, name)
+        return spark.read.schema(index.schema).parquet(table_path(out, name))
+
+    stored = store(title_index(books), "title_index_before")
+    changed = materialize(changed_titles(books, ingest_listings(spark, tables_dir)), "changed-titles")
+    return store(refresh_title_index(stored, changed), "title_index")
+
+
 def unify_isbn_forms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ingested books, each once under the 13-digit form of its ISBN; writes the tables that follow."""
     out = run_folder(spark, "unify_isbn_forms")
