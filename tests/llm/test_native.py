@@ -37,6 +37,28 @@ def test_shards_are_even_and_match_the_mixture(spark, rows):
         assert all(abs(by_source[source, shard] - n / 4) < 2 for shard in sizes)
 
 
+def test_equal_texts_share_a_shard(spark):
+    sizes = [1] * 300 + [2] * 60 + [3] * 20 + [30, 45, 90, 250]  # the last is larger than one of 5 shards
+    made = [(f"text {g}", f"s{(g * 7 + i) % 3}") for g, n in enumerate(sizes) for i in range(n)]
+    dealt = sharding.interleave(_docs(spark, [(i, t, s) for i, (t, s) in enumerate(made)]), 5).collect()
+    assert sorted(r["doc_id"] for r in dealt) == list(range(len(made)))
+    slots = {shard: sorted(r["slot"] for r in dealt if r["shard"] == shard) for shard in range(5)}
+    assert all(got == list(range(len(got))) for got in slots.values())
+    assert max(map(len, slots.values())) - min(map(len, slots.values())) <= 1
+    shards = {}
+    for r in dealt:
+        shards.setdefault(r["text"], set()).add(r["shard"])
+    assert {text for text, of in shards.items() if len(of) > 1} == {f"text {len(sizes) - 1}"}
+    by_source = Counter((r["source"], r["shard"]) for r in dealt)
+    for source, n in Counter(s for _, s in made).items():
+        assert all(abs(by_source[source, shard] - n / 5) < 3 for shard in range(5))
+
+
+def test_shards_of_copies_only_stay_even(spark):
+    dealt = sharding.interleave(_docs(spark, [(i, f"text {i // 4}", "s") for i in range(42)]), 4).collect()
+    assert sorted(Counter(r["shard"] for r in dealt).values()) == [10, 10, 11, 11]
+
+
 def test_permutation_hits_every_index(spark):
     from pyspark.sql import functions as F
     for size in (1, 2, 7, 1000):
