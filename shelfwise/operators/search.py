@@ -174,10 +174,14 @@ def _parallelism(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _prefix_tokens(sets: DataFrame, id_col: str, tri_col: str, freq: DataFrame) -> DataFrame:
-    """Prefix trigrams of each set, rarest first, with their 0-based position and the set size."""
+def prefix_tokens(sets: DataFrame, id_col: str, tri_col: str, freq: DataFrame,
+                  tenths: int = THRESHOLD_TENTHS) -> DataFrame:
+    """Prefix trigrams of each set, rarest first, with their 0-based position and the set size.
+
+    Sets with a similarity of ``tenths / 10`` or more share one of theirs.
+    """
     n = F.size(tri_col)
-    plen = n - F.expr(f"({THRESHOLD_TENTHS} * size({tri_col}) + 9) div 10") + 1
+    plen = n - F.expr(f"({tenths} * size({tri_col}) + 9) div 10") + 1
     ex = (sets.select(id_col, n.alias("_n"), plen.alias("_plen"), F.explode(tri_col).alias("tri"))
           .join(freq, "tri").repartition(_parallelism(sets), id_col))
     w = Window.partitionBy(id_col).orderBy("df", "tri")
@@ -203,8 +207,8 @@ def _fuzzy_pairs(q: DataFrame, r: DataFrame, key: str) -> DataFrame:
     tokens = (r.select(F.explode("ttri").alias("tri"))
               .unionAll(q.select(F.explode("qtri").alias("tri"))))
     freq = tokens.groupBy("tri").agg(F.count("*").alias("df"))
-    qp = _prefix_tokens(q, "q", "qtri", freq).withColumnsRenamed({"_pos": "qpos", "_n": "qn"})
-    rp = _prefix_tokens(r, key, "ttri", freq).withColumnsRenamed({"_pos": "rpos", "_n": "rn"})
+    qp = prefix_tokens(q, "q", "qtri", freq).withColumnsRenamed({"_pos": "qpos", "_n": "qn"})
+    rp = prefix_tokens(r, key, "ttri", freq).withColumnsRenamed({"_pos": "rpos", "_n": "rn"})
     # Two sets reach Jaccard t = 3/10 only if they share at least
     # ceil(3 (|x| + |y|) / 13) trigrams. A query trigram at position p can
     # pair only with set sizes rn where that many fit in the rest of the query

@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.operators import editions as D
 from shelfwise.operators import search as Q
 from shelfwise.operators.curation import pending_quarantine
+from shelfwise.plans.ingest_runs import ingest_listings
 from shelfwise.plans.inputs import search_args
 from shelfwise.sources.tables import read_table
 
@@ -89,6 +91,11 @@ def serve_code_lookups(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("seq", "matched_by", "isbn", "title", "authors", "url", "source_name", "barcodes"))
 
 
+def group_editions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The work of each ingested book, so that a reader finds each work once."""
+    return D.group_editions(ingest_listings(spark, tables_dir))
+
+
 def barcode_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.barcode_conflicts(read_table(spark, tables_dir, "barcodes"))
 
