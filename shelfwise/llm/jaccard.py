@@ -23,8 +23,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.components import connected_components
 from shelfwise.operators.common import first_per
+from shelfwise.operators.components import connected_components
 from shelfwise.sources.workspace import materialize
 
 SHINGLE_WORDS = 5
@@ -255,8 +255,9 @@ def distinct_documents(docs: DataFrame) -> DataFrame:
     chosen = found.groupBy("class").agg(F.min(F.struct("first_id", "copy_of")).alias("kept")).select(
         F.col("kept.first_id").alias("doc_id"), "kept.copy_of")
     key = ["doc_id", "copy_of"]
-    kept = docs.withColumn("copy_of", _copy_of()).join(chosen, key, "left_semi")
-    return first_per(kept, key, [F.col("doc_id")]).select(*docs.columns).union(docs.where("doc_id IS NULL"))
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    kept = docs.select("doc_id", _copy_of().alias("copy_of"), row).join(chosen, key, "left_semi")
+    return first_per(kept, key, [F.col("doc_id")]).select("row.*").union(docs.where("doc_id IS NULL"))
 
 
 def _classes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:

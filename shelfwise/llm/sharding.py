@@ -112,6 +112,7 @@ def interleave(docs: DataFrame, n_shards: int, seed: int = 11,
               .withColumn("ends", ends).withColumn("scale", F.col("size") / F.element_at("ends", -1))
               .select(F.col("stratum").alias("of"), "first", "room",
                       F.transform("ends", lambda end: end * F.col("scale")).alias("ends"), "scale"))
+    strata = materialize(strata, "strata")  # its size is known then, so Spark broadcasts it unless it is large
     rank = F.col("place") - F.col("first") + 0.5
     at = _interval(F.col("ends"), rank)
     fraction = at + 1 - (F.get("ends", at) - rank) / (F.get("room", at) * F.col("scale"))
