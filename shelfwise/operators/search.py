@@ -40,6 +40,7 @@ from shelfwise.sources.workspace import materialize
 PIECE = 3
 THRESHOLD_TENTHS = 3
 PAGE_SIZE = 20
+SHALLOW = 100_000
 
 
 def search_texts(args: DataFrame) -> DataFrame:
@@ -480,9 +481,17 @@ def paginate(rows: DataFrame, sort: Sequence[tuple[str, bool]], page: int, size:
              key: str = "isbn") -> DataFrame:
     """One page (from 0) of rows in the caller's order, with ``position`` from 1.
 
-    ``sort`` holds pairs of a column and whether it ascends; ``key`` breaks ties.
+    ``sort`` holds pairs of a column and whether it ascends; ``key``, unique,
+    breaks ties. Up to ``SHALLOW`` rows are found as the first of the order. For
+    a deeper page, the sorted columns alone are numbered in ranges, and the page
+    fetches its rows, so no task gets all rows before it.
     """
     order = [*in_order(sort), F.col(key)]
+    if (page + 1) * size > SHALLOW:
+        columns = dict.fromkeys([key, *[name for name, _ in sort]])
+        places = number_rows(rows.select(*columns), order).select(key, "position")
+        on_page = places.where((F.col("position") > page * size) & (F.col("position") <= (page + 1) * size))
+        return rows.join(on_page, key).select(*rows.columns, "position")
     page_rows = rows.orderBy(*order).offset(page * size).limit(size)
     w = Window.orderBy(*order)
     return page_rows.withColumn("position", (F.row_number().over(w) + page * size).cast("long"))

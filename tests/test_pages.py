@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import events as E
 from shelfwise.operators import jobs as J
+from shelfwise.operators import search
 from shelfwise.operators.curation import pending_quarantine
 from shelfwise.operators.scan import BUCKET, range_cuts, with_range
 from shelfwise.plans import crawl_runs, curation_runs, ingest_runs, search_runs, stream_runs
@@ -115,3 +116,14 @@ def test_stream_known_urls(spark, tiny_dir, tmp_path, files):
     got = sorted(r["url"] for r in url_stream.known_urls(spark, tiny_dir, state).collect())
     assert got == sorted(r["url"] for r in ingest_runs.known_urls(spark, tiny_dir).collect())
     assert stream_runs.stream_known_urls(spark, tiny_dir).count() == len(got)
+
+
+def test_deep_pages_equal_shallow_ones(spark, monkeypatch):
+    rows = spark.createDataFrame([(f"{i:03}", None if i % 9 == 0 else f"t{i * 7 % 13}") for i in range(200)],
+                                 "isbn string, title string")
+    for sort, page in [((("title", True),), 3), ((("title", False),), 0), ((("isbn", False),), 6), ((), 9)]:
+        monkeypatch.setattr(search, "SHALLOW", 1000)
+        want = search.paginate(rows, sort, page, 30)
+        monkeypatch.setattr(search, "SHALLOW", 0)
+        got = search.paginate(rows, sort, page, 30)
+        assert got.columns == want.columns and sorted(got.collect()) == sorted(want.collect())
