@@ -7,21 +7,6 @@ from pyspark.sql import functions as F
 
 from shelfwise.sources.workspace import materialize
 
-HUBS = 1000
-
-
-def _star(pairs: DataFrame, n_edges: int) -> DataFrame:
-    """Add ``root`` to each row: the smallest of ``a`` and all its neighbours ``b``.
-
-    An ``a`` with more than one in ``HUBS`` of the edges meets its root by
-    broadcast, so its rows stay where they are. There are at most ``2 * HUBS`` of these.
-    """
-    least = pairs.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root"), F.count("*").alias("n"))
-    is_hub = F.col("n") * HUBS > n_edges
-    found = pairs.join(F.broadcast(least.where(is_hub).drop("n")), "a", "left")
-    rest = found.where("root IS NULL").drop("root").join(least.where(~is_hub).drop("n"), "a")
-    return found.where("root IS NOT NULL").unionByName(rest)
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``id`` and ``root``, the smallest id it is connected to, of every id in ``a`` or ``b``.
@@ -30,19 +15,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     smallest neighbour. Paths at least halve, so long chains take few rounds;
     every round is one written table. Edges of an id with itself are allowed.
     """
-    def state(pairs: DataFrame) -> tuple:
-        return tuple(pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+    def star(pairs: DataFrame) -> DataFrame:
+        """Hang the neighbours ``b`` of each ``a``, and ``a``, on the smallest of them all."""
+        least = pairs.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root"))
+        return pairs.join(least, "a")
 
     edges = materialize(edges.select("a", "b").where("a <> b")
                         .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
-    before, now = None, state(edges)
-    while now != before:
+    before = None
+    while True:
         both = edges.union(edges.select("b", "a"))
-        hung = _star(both, now[0]).where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b")).distinct()
-        small = _star(hung, now[0])
+        hung = star(both).where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b")).distinct()
+        small = star(hung)
         hung = (small.select("b", "root").union(small.select("a", "root")).toDF("a", "b")
                 .where("a <> b").distinct())
         edges = materialize(hung, "edges")
-        before, now = now, state(edges)
-    roots = edges.select("b").distinct()
-    return edges.select(F.col("a").alias("id"), F.col("b").alias("root")).union(roots.select("b", "b"))
+        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == before:
+            roots = edges.select("b").distinct()
+            return edges.select(F.col("a").alias("id"), F.col("b").alias("root")).union(roots.select("b", "b"))
+        before = now
