@@ -30,3 +30,10 @@ def test_each_null_column_is_a_violation(spark):
     found = sorted(map(tuple, curation.check_constraints(tables).collect()))
     assert found == [("books", "duplicate_key", "2"), ("books", "missing_parent", "2"),
                      ("books", "not_null", "1"), ("books", "not_null", "1")]
+
+
+def test_each_message_is_parsed_once(spark):
+    raw = _table(spark, [(1, None, '{"type":"heartbeat","crawlId":1}')], S.CRAWL_EVENTS)
+    for part in events.decode_events(raw):
+        plan = part._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("parseJson") + plan.count("parse_json") == 1
