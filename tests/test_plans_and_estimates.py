@@ -73,3 +73,9 @@ def test_per_batch_versions_resume(spark, tiny_dir, tmp_path):
     got = {r["isbn"]: tuple(r) for r in final.collect()}
     want = {r["isbn"]: tuple(r) for r in ingest_runs.ingest_listings(spark, tiny_dir).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("job", [search_runs.match_title_fuzzy, search_runs.match_title_prefix, search_runs.match_authors],
+                         ids=lambda f: f.__name__)
+def test_matches_are_never_broadcast(spark, tiny_dir, job):
+    assert "Broadcast" not in _plan(job(spark, tiny_dir))
