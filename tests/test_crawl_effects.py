@@ -75,3 +75,10 @@ def test_reverted_crawl_never_happened(spark, small_dir, crawl_id):
             assert books[row["isbn"]] != change
             books[row["isbn"]] = change
     assert changes and books == without.books
+
+
+def test_job_facts_are_read_without_storing_the_decoded_log(spark, tiny_dir):
+    from shelfwise.plans import crawl_runs
+    for job in (crawl_runs.latest_heartbeat, crawl_runs.latest_progress):
+        assert all("crawl_events.parquet" in path for path in job(spark, tiny_dir).inputFiles())
+    assert not any("/stages/events-" in path for path in crawl_runs.idle_sources(spark, tiny_dir).inputFiles())
