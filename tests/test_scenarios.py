@@ -178,3 +178,18 @@ def test_feed_announces_opened_jobs(spark):
                  for r in feed.collect())
     assert got == [(1, "crawl-job-progress", 6, None, 2, None), (2, "crawl-job-updated", 6, "SUCCESS", 5, 0),
                    (100, "crawl-job-started", 7, "RUNNING", 0, None)]
+
+
+def test_only_messages_of_wanted_types_are_parsed(spark, monkeypatch):
+    # Made-up messages; one spells its type with an escape.
+    messages = [book("1", "shop_a", title="progress"), done(), '{"type":"progress","crawlId":1,"booksFound":2}',
+                '{"type":"\\u0070rogress","crawlId":1,"booksFound":3}', '{"type":"heartbeat","crawlId":1}', "progress"]
+    parsed, judge = [], E.parse_messages
+    monkeypatch.setattr(E, "parse_messages", lambda raw, dedup=True: parsed.append(raw.count()) or judge(raw, dedup))
+    raw = log(spark, messages + messages[:1])
+    for types, seqs in ((["progress"], [3, 4]), (["book"], [1, 7]), (E.JOB_TYPES, [2, 3, 4, 5])):
+        found = E.events_of(raw, types)
+        every = E.decode_events(raw)[0].where(F.col("type").isin(*types))
+        assert sorted(r["seq"] for r in found.collect()) == seqs
+        assert sorted(map(str, found.collect())) == sorted(map(str, every.collect()))
+    assert parsed[0::2] == [4, 3, 6] and parsed[1::2] == [7, 7, 7]
