@@ -33,7 +33,7 @@ def start_known_urls(spark: SparkSession, events_path: str, tables_dir: str, sta
                      max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Read all messages that are there, then stop; a later start goes on where this one ended."""
     def add(batch: DataFrame, epoch: int) -> None:
-        events, _ = E.decode_events(batch.select("seq", "ts", "value"))
+        events = E.events_of(batch.select("seq", "ts", "value"), ["book"])
         valid = E.validate_listings(E.route_events(events)[0]).where("is_valid")
         urls = known_sources(valid, read_table(spark, tables_dir, "sources")).select("url").distinct()
         seen = known_urls(spark, tables_dir, state_dir, before=epoch).withColumnRenamed("url", "seen")
