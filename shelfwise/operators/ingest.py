@@ -99,29 +99,29 @@ def upsert_books(books: DataFrame, winners: DataFrame, sources: DataFrame) -> Da
     return best.select(*S.BOOK_COLUMNS)
 
 
-def book_history(books: DataFrame, winners: DataFrame, sources: DataFrame, stage=lambda df: df) -> DataFrame:
+def book_history(books: DataFrame, winners: DataFrame, sources: DataFrame) -> DataFrame:
     """Every version that a book had while batches applied, and the listing that supplied it.
 
     A stored book is version 0, without a listing. Each batch that leaves a book
     with another title, authors, URL or source adds a version, counted from 1. A
     listing is written over the book unless an earlier one had a lower priority
-    number. Running values come from ``ordered_scan``, so an ISBN that nearly all
-    batches list is not one task's work. ``stage`` may materialize its inputs.
+    number. A batch offers at most two winners per ISBN, so even an ISBN that all
+    batches list fits one window, and all running values share its sort.
     """
     fields = ["title", "authors", "url", "source_name"]
     stored = _book_candidates(books, sources).select(
         "*", F.lit(None).cast("long").alias("seq"), F.lit(None).cast("long").alias("crawl_id"))
     offers = stored.unionByName(winners.select(*stored.columns)).withColumn("step", F.col("batch_id") * 2 + F.col("phase"))
-    ranked = ordered_scan(stage(offers), "step", keys=("isbn",), mins={"least": F.col("priority")})
-    written = first_per(ranked.where("priority = least"), ["isbn", "batch_id"], [F.col("phase").desc()])
-    content = F.sha2(F.to_json(F.struct(*fields)), 256)
-    seen = ordered_scan(stage(written.withColumn("content", content)), "step", keys=("isbn",),
-                        lasts={"before": F.col("content")}, inclusive=False)
-    changed = stage(seen.where("before IS NULL OR before <> content"))
-    numbered = ordered_scan(changed, "step", keys=("isbn",), sums={"version": (F.col("batch_id") >= 0).cast("long")})
+    steps = Window.partitionBy("isbn").orderBy("step")
+    so_far = steps.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    written = offers.withColumn("least", F.min("priority").over(so_far)).where("priority = least")
+    left = written.withColumn("next_batch", F.lead("batch_id").over(steps)).where("next_batch IS NULL OR next_batch <> batch_id")
+    content = F.struct(*fields)
+    changed = left.withColumn("before", F.lag(content).over(steps)).where(F.col("before").isNull() | (F.col("before") != content))
     listed = F.col("batch_id") >= 0
-    return numbered.select("isbn", "version", F.when(listed, F.col("batch_id")).alias("batch_id"), "seq", "crawl_id",
-                           F.when(listed, F.col("phase") == 1).alias("promoted"), *fields)
+    return changed.select("isbn", F.sum(listed.cast("long")).over(so_far).alias("version"),
+                          F.when(listed, F.col("batch_id")).alias("batch_id"), "seq", "crawl_id",
+                          F.when(listed, F.col("phase") == 1).alias("promoted"), *fields)
 
 
 def listing_outcomes(listings: DataFrame, books: DataFrame, quarantine: DataFrame, sources: DataFrame,

@@ -2,6 +2,7 @@
 
 from shelfwise import schemas as S
 from shelfwise.operators.curation import suggest_corrections
+from shelfwise.operators.ingest import book_history
 from shelfwise.plans import curation_runs, ingest_runs
 from shelfwise.sources.tables import read_table
 from tests import search_model
@@ -56,6 +57,17 @@ def test_book_history(spark, small_dir):
     assert any(version > 1 for _, version in want) and any(row[3] for row in want.values())
 
 
+def test_history_deals_books_out_once(spark):
+    sources = spark.createDataFrame([("s", 1)], "name string, priority int")
+    books = spark.createDataFrame([("1", "River", ["Ann"], "u", "s")], S.BOOKS)
+    winners = spark.createDataFrame([(5, 1, 0, 0, 1, "1", "Rivers", ["Ann"], "u", "s")],
+                                    "seq long, crawl_id long, batch_id long, phase int, priority int, isbn string, title string, "
+                                    "authors array<string>, url string, source_name string")
+    history = book_history(books, winners, sources)
+    assert history._jdf.queryExecution().executedPlan().toString().count("hashpartitioning(isbn") == 1
+    assert [(r["version"], r["title"], r["seq"]) for r in history.orderBy("version").collect()] == [(0, "River", None), (1, "Rivers", 5)]
+
+
 def _intended(text):
     kept = "".join(c for c in text.replace("x", "X") if c in "0123456789X")
     if len(kept) == 13 and "X" not in kept:
