@@ -3,8 +3,10 @@
 import random
 import re
 
+from shelfwise.operators import editions
 from shelfwise.operators.components import connected_components
 from shelfwise.operators.editions import group_editions
+from shelfwise.operators.search import prefix_tokens
 from shelfwise.plans import ingest_runs
 from tests import search_model as M
 
@@ -60,6 +62,21 @@ def test_works_of_many_near_titles(spark):
     assert group_editions(books.limit(0)).count() == 0
 
 
+def test_titles_alone_with_their_author_are_not_compared(spark, monkeypatch):
+    compared = []
+
+    def counted(titles, *args):
+        compared.append(titles.count())
+        return prefix_tokens(titles, *args)
+
+    monkeypatch.setattr(editions, "prefix_tokens", counted)
+    rows = [(str(i), "winter garden", [f"Author {i}"], "u", "s") for i in range(5)]
+    rows += [("8", "winter gardens", ["Bo"], "u", "s"), ("9", "winter garden", ["bo"], "u", "s")]
+    books = spark.createDataFrame(rows, "isbn string, title string, authors array<string>, url string, source_name string")
+    assert set(map(tuple, group_editions(books).collect())) == _works(books.collect())
+    assert compared == [2]
+
+
 def test_components_of_a_hub_a_chain_and_loops(spark):
     edges = [(5000, i) for i in range(3000)] + [(i, i + 1) for i in range(6000, 6100)] + [(7000, 7000), (7001, 7002), (7002, 7001)]
     got = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
